@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 from pricewise.operators import competitors, forecast
 from pricewise.plans.repricing import PricingRun
 from pricewise.plans.workspace import new_run_id
-from pricewise.sources.schemas import DERIVED_SCHEMAS
+from pricewise.sources.schemas import DERIVED_SCHEMAS, columns
 
-SPLIT_SCHEMA = StructType(DERIVED_SCHEMAS["training_dataset"].fields + StructType.fromDDL("split string").fields)
-PREDICTION_SCHEMA = StructType.fromDDL(
+SPLIT_SCHEMA = StructType(DERIVED_SCHEMAS["training_dataset"].fields + columns("split string").fields)
+PREDICTION_SCHEMA = columns(
     "product_id string, date date, units_sold_next_7_days bigint, prediction double"
 )
 

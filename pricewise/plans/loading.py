@@ -12,27 +12,27 @@ from pricewise.operators import audits, catalog, competitors, orders, sales
 from pricewise.plans.repricing import PricingRun
 from pricewise.plans.workspace import Workspace
 from pricewise.settings import DEFAULT_RULES
-from pricewise.sources.schemas import DERIVED_SCHEMAS, INPUT_SCHEMAS
+from pricewise.sources.schemas import DERIVED_SCHEMAS, INPUT_SCHEMAS, columns
 from pricewise.sources.tables import read_inputs
 
 log = logging.getLogger(__name__)
 
 ORDER_INPUTS = ["order_lines", "purchase_orders"]
 PROFILE_INPUTS = ["order_lines", "purchase_orders", "catalog_products", "category_names"]
-LINE_CHECKS = StructType.fromDDL(
+LINE_CHECKS = columns(
     "order_id string, order_item_id bigint, product_id string, price double, copies bigint, "
     "date date, reason string"
 )
-QUARANTINE = StructType.fromDDL(
+QUARANTINE = columns(
     "order_id string, order_item_id bigint, product_id string, price double, copies bigint, reason string"
 )
-ACCEPTED_LINES = StructType.fromDDL(
+ACCEPTED_LINES = columns(
     "order_id string, order_item_id bigint, product_id string, price double, date date"
 )
-COMPETITOR_CHECKS = StructType.fromDDL(
+COMPETITOR_CHECKS = columns(
     "intel_id bigint, product_id string, competitor_price double, timestamp timestamp_ntz, reason string"
 )
-PROFILES = StructType.fromDDL(
+PROFILES = columns(
     "product_id string, real_avg_price double, real_price_std double, real_min_price double, "
     "real_max_price double, total_orders bigint, category string"
 )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pricewise.operators import competitors, curves, features, impact, pricing, sales, signals
 from pricewise.plans.workspace import Workspace
 from pricewise.settings import DEFAULT_RULES, PricingRules
-from pricewise.sources.schemas import DERIVED_SCHEMAS
+from pricewise.sources.schemas import DERIVED_SCHEMAS, columns
 from pricewise.sources.tables import read_inputs
 
 log = logging.getLogger(__name__)
@@ -177,7 +177,7 @@ def price_quote_batch(spark: SparkSession, root: str) -> DataFrame:
     quotes = pricing.price_quotes(run.inputs.price_requests, run.latest(), run.demand_curves())
     from pyspark.sql.types import StructType
 
-    return run.workspace.write("price_quotes", quotes, StructType.fromDDL(QUOTE_SCHEMA_DDL))
+    return run.workspace.write("price_quotes", quotes, columns(QUOTE_SCHEMA_DDL))
 
 
 def unknown_requests(spark: SparkSession, root: str) -> DataFrame:
