@@ -97,6 +97,10 @@ class Workspace:
             self._fingerprint = hashlib.sha1(f"{base}|{self._rules!r}".encode()).hexdigest()
         return self._fingerprint
 
+    def path(self, name: str) -> str:
+        """A folder under this workspace for state the jobs own (streams, merges, models)."""
+        return f"{self.folder}/{name}"
+
     def _commits(self, name: str) -> str:
         return f"{self.folder}/_commits/{name}"
 

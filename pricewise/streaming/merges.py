@@ -1,6 +1,139 @@
-def order_status_upsert(spark, root):
-    raise NotImplementedError
+"""Merges of newly arrived rows into current-state tables.
 
+``order_status_upsert`` keeps one current row per order from a stream of
+order versions. ``sales_history_merge`` replays the order feed in batches cut
+by ``recorded_at`` and merges each into the sales history, keeping every
+assigned ``sale_id``.
+"""
 
-def sales_history_merge(spark, root):
-    raise NotImplementedError
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from pricewise.operators.orders import ORDER_COLUMNS, normalise_status
+from pricewise.operators.ordering import with_global_position
+from pricewise.operators.sales import epoch_day
+from pricewise.plans.workspace import Workspace
+from pricewise.sources.schemas import DERIVED_SCHEMAS, INPUT_SCHEMAS, columns
+from pricewise.sources.tables import read_inputs
+from pricewise.streaming.incremental import DAILY, LINE_STORE, ORDER_STORE, apply_batch
+from pricewise.streaming.state import TableSet
+from pricewise.streaming.streams import _run, stream_source
+
+ORDERS = INPUT_SCHEMAS["purchase_orders"]
+PRODUCT_IDS = columns("product_id string, product_seq bigint")
+SALES_HISTORY = DERIVED_SCHEMAS["sales_history"]
+
+
+def merge_order_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Current-state orders after applying a batch of versions.
+
+    Only orders named in the batch are recomputed; the latest ``recorded_at``
+    wins, so applying versions in any order, in any batching or twice gives
+    the same table, and an older version never replaces a newer one.
+    """
+    batch = batch.select(*ORDER_COLUMNS).withColumn("order_status", normalise_status(F.col("order_status")))
+    ids = batch.select("order_id").distinct()
+    others = [c for c in ORDER_COLUMNS if c not in ("order_id", "recorded_at")]
+    touched = current.join(ids, "order_id", "left_semi").unionByName(batch)
+    latest = touched.groupBy("order_id").agg(F.max(F.struct("recorded_at", *others)).alias("v")).select(
+        "order_id", *[F.col(f"v.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"]
+    )
+    return current.join(ids, "order_id", "left_anti").unionByName(latest.select(*ORDER_COLUMNS))
+
+
+def maintain_orders(source: DataFrame, tables: TableSet, checkpoint: str) -> DataFrame:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= tables.committed_batch():
+            return
+        tables.commit(batch_id, {"orders": merge_order_versions(tables.read()["orders"], batch)})
+
+    _run(source.writeStream.foreachBatch(upsert), checkpoint)
+    return tables.read()["orders"]
+
+
+def order_status_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Current-state orders table merged from the stream of recorded order versions."""
+    ws = Workspace(spark, root, ["purchase_orders"])
+    tables = TableSet(spark, ws.path("streams/orders"), {"orders": ORDERS})
+    return maintain_orders(stream_source(spark, root, "purchase_orders"), tables, ws.path("streams/orders_checkpoint"))
+
+
+def new_product_seq(registry: DataFrame, products: DataFrame) -> DataFrame:
+    """A sequence number for each product of ``products`` not yet in the registry.
+
+    New products are numbered after the current maximum in product-id order,
+    using distributed positions; existing numbers never change.
+    """
+    fresh = products.select("product_id").distinct().join(registry, "product_id", "left_anti")
+    top = registry.agg(F.coalesce(F.max("product_seq"), F.lit(0)).alias("m")).first()["m"]
+    numbered = with_global_position(fresh, [F.col("product_id").asc()], "_pos").select(
+        "product_id", (F.col("_pos") + F.lit(int(top))).alias("product_seq")
+    )
+    return numbered
+
+
+def with_sale_ids(daily: DataFrame, registry: DataFrame) -> DataFrame:
+    """``sale_id = product_seq * 2^17 + days since 1970``: unique per key and fixed once assigned."""
+    return daily.join(registry, "product_id").select(
+        (F.col("product_seq") * F.lit(1 << 17) + epoch_day(F.col("date"))).alias("sale_id"),
+        "date", "product_id", "units_sold", "price", "promotion_status",
+    )
+
+
+def recorded_cuts(purchase_orders: DataFrame, unit: str = "quarter") -> list:
+    """Ends of the ``recorded_at`` intervals the feed is replayed in (one per calendar ``unit``)."""
+    starts = (
+        purchase_orders.select(F.date_trunc(unit, "recorded_at").alias("s"))
+        .distinct()
+        .orderBy("s")
+        .collect()
+    )
+    return [r["s"] for r in starts]
+
+
+def sales_history_merge(spark: SparkSession, root: str, unit: str = "year") -> DataFrame:
+    """Sales history built by merging the order feed batch by batch, cut by ``recorded_at``.
+
+    Batch ``k`` holds the order versions recorded before the ``k+1``-th cut
+    and after the previous one, with all lines of those orders. The commit
+    note records the last merged cut, so a rerun resumes after it.
+    """
+    i = read_inputs(spark, root)
+    ws = Workspace(spark, root, ["order_lines", "purchase_orders"])
+    tables = TableSet(
+        spark,
+        ws.path("merges/sales_history"),
+        {"line_store": LINE_STORE, "order_store": ORDER_STORE, "daily_sales": DAILY, "product_ids": PRODUCT_IDS},
+    )
+    cuts = recorded_cuts(i.purchase_orders, unit)
+    versions = i.purchase_orders.select(
+        "order_id", "recorded_at", F.col("order_purchase_timestamp").alias("purchase_ts")
+    )
+    done = tables.committed_batch()
+    for k, start in enumerate(cuts):
+        if k <= done:
+            continue
+        end = cuts[k + 1] if k + 1 < len(cuts) else None
+        in_batch = F.col("recorded_at") >= F.lit(start)
+        if end is not None:
+            in_batch = in_batch & (F.col("recorded_at") < F.lit(end))
+        batch_versions = versions.filter(in_batch)
+        batch_lines = i.order_lines.join(batch_versions.select("order_id").distinct(), "order_id", "left_semi")
+        state = tables.read()
+        result = apply_batch(
+            state["line_store"], state["order_store"], state["daily_sales"], batch_lines, batch_versions
+        )
+        tables.commit(
+            k,
+            {"order_store": result.order_store, "daily_sales": result.daily},
+            note=str(end if end is not None else "end"),
+            appends={
+                "line_store": result.added_lines,
+                "product_ids": new_product_seq(state["product_ids"], result.added_lines),
+            },
+        )
+        result.release()
+    state = tables.read()
+    return with_sale_ids(state["daily_sales"], state["product_ids"])
