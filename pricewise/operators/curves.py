@@ -8,8 +8,8 @@ For each product the fit minimises ``sum((y - a * x^b)^2)`` over ``a >= 0`` and
     u = (x / xbar)^b,  a' = max(0, sum(y u) / sum(u^2)),  a = a' * xbar^(-b)
     SSres(b) = sum(y^2) - sum(y u)^2 / sum(u^2)
 
-A coarse grid over ``b`` brackets the global minimum and a golden-section
-search refines it. Products are solved many at a time: a product's history is
+A coarse grid over ``b`` brackets the global minimum and bisection on the
+sign of the exact derivative refines it to near machine precision. Products are solved many at a time: a product's history is
 bounded by its number of sales days (one row per day), and a batch of
 products is solved with NumPy over flat arrays in one vectorised call.
 """
@@ -29,9 +29,8 @@ from pricewise.functions import round_exact, stable_avg
 from pricewise.settings import DEFAULT_RULES, PricingRules
 
 _GRID_POINTS = 199
-_GOLDEN_STEPS = 48
+_BISECTION_STEPS = 64
 _MAX_CELLS = 2_000_000
-_INV_PHI = (np.sqrt(5.0) - 1.0) / 2.0
 
 FIT_SCHEMA = "a double, b double, r2 double"
 
@@ -40,13 +39,16 @@ FIT_SCHEMA = "a double, b double, r2 double"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _projected_gain(lx: np.ndarray, y: np.ndarray, group: np.ndarray, b: np.ndarray, n_groups: int):
-    """sum(y u)^2 / sum(u^2) per group at one b per group (larger is a better fit)."""
+def _improves_upward(lx: np.ndarray, y: np.ndarray, group: np.ndarray, b: np.ndarray, n_groups: int):
+    """Per group: does the projected fit improve as b increases from this b?"""
     u = np.exp(lx * b[group])
-    syu = np.bincount(group, weights=y * u, minlength=n_groups)
-    suu = np.bincount(group, weights=u * u, minlength=n_groups)
-    syu = np.maximum(syu, 0.0)
-    return syu * syu / suu
+    yu = y * u
+    uu = u * u
+    s_yu = np.bincount(group, weights=yu, minlength=n_groups)
+    s_yux = np.bincount(group, weights=yu * lx, minlength=n_groups)
+    s_uu = np.bincount(group, weights=uu, minlength=n_groups)
+    s_uux = np.bincount(group, weights=uu * lx, minlength=n_groups)
+    return s_yux * s_uu > s_yu * s_uux
 
 
 def fit_power_curves(
@@ -85,26 +87,18 @@ def fit_power_curves(
         best_gain[p0:p1] = gain[np.arange(len(k)), k]
         p0 = p1
 
-    # Golden-section refinement inside the bracket around the best grid point.
+    # Bisection inside the bracket around the best grid point, on the sign of the
+    # exact derivative: the fit improves as b rises iff
+    # sum(y u ln x) * sum(u^2) > sum(y u) * sum(u^2 ln x).
     step = grid[1] - grid[0]
     lo = np.maximum(grid[best_k] - step, b_min)
     hi = np.minimum(grid[best_k] + step, b_max)
-    c = hi - _INV_PHI * (hi - lo)
-    d = lo + _INV_PHI * (hi - lo)
-    fc = _projected_gain(lx, y, group, c, n)
-    fd = _projected_gain(lx, y, group, d, n)
-    for _ in range(_GOLDEN_STEPS):
-        left = fc >= fd
-        hi = np.where(left, d, hi)
-        lo = np.where(left, lo, c)
-        c_next = np.where(left, hi - _INV_PHI * (hi - lo), d)
-        d_next = np.where(left, c, lo + _INV_PHI * (hi - lo))
-        fp = _projected_gain(lx, y, group, np.where(left, c_next, d_next), n)
-        fc, fd = np.where(left, fp, fd), np.where(left, fc, fp)
-        c, d = c_next, d_next
+    for _ in range(_BISECTION_STEPS):
+        mid = (lo + hi) / 2.0
+        rising = _improves_upward(lx, y, group, mid, n)
+        lo = np.where(rising, mid, lo)
+        hi = np.where(rising, hi, mid)
     b = (lo + hi) / 2.0
-    refined = _projected_gain(lx, y, group, b, n)
-    b = np.where(refined >= best_gain, b, grid[best_k])
 
     u = np.exp(lx * b[group])
     syu = np.maximum(np.bincount(group, weights=y * u, minlength=n), 0.0)

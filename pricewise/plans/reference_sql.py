@@ -452,3 +452,299 @@ SELECT p.col_a, p.col_b,
 FROM pairs p JOIN vals x ON x.c = p.col_a JOIN vals y ON y.c = p.col_b AND y.rid = x.rid
 GROUP BY p.col_a, p.col_b
 """
+
+# Demand curves: the bounded least-squares fit. A 0.01 grid on b picks the best point
+# by the projected fit; then passes of 201 points, each 100 times finer, keep the last
+# b at which the fit still improves upward (sign of the exact derivative), down to 1e-12.
+_MULTIPLIERS = "(0.80::DOUBLE), (0.85::DOUBLE), (0.90::DOUBLE), (0.95::DOUBLE), (1.00::DOUBLE), " \
+    "(1.05::DOUBLE), (1.10::DOUBLE), (1.15::DOUBLE), (1.20::DOUBLE)"
+
+
+def _coarse_pass() -> str:
+    return """
+pass0_grid AS (
+    SELECT s.product_id, -5.0 + i * 0.01 AS b FROM curve_stats s, range(0, 500) t(i)
+    WHERE s.fittable AND -5.0 + i * 0.01 <= -0.01 + 1e-12
+),
+pass0_eval AS (
+    SELECT o.product_id, g.b,
+           greatest(sum(o.y * pow(o.x / s.xbar, g.b)), 0) AS syu, sum(pow(o.x / s.xbar, 2 * g.b)) AS suu
+    FROM curve_obs o JOIN curve_stats s USING (product_id) JOIN pass0_grid g USING (product_id)
+    GROUP BY 1, 2
+),
+pass0 AS (
+    SELECT product_id, greatest(-5.0, arg_max(b, syu * syu / suu) - 0.01) AS lo,
+           least(-0.01, arg_max(b, syu * syu / suu) + 0.01) AS hi
+    FROM pass0_eval GROUP BY 1
+)"""
+
+
+def _sign_pass(k: int) -> str:
+    prev = f"pass{k - 1}"
+    return f"""
+pass{k}_grid AS (
+    SELECT product_id, lo + i * (hi - lo) / 200 AS b, (hi - lo) / 200 AS step FROM {prev}, range(0, 201) t(i)
+),
+pass{k}_eval AS (
+    SELECT o.product_id, g.b, g.step,
+           sum(o.y * pow(o.x / s.xbar, g.b) * ln(o.x / s.xbar)) * sum(pow(o.x / s.xbar, 2 * g.b))
+             > sum(o.y * pow(o.x / s.xbar, g.b)) * sum(pow(o.x / s.xbar, 2 * g.b) * ln(o.x / s.xbar)) AS rising
+    FROM curve_obs o JOIN curve_stats s USING (product_id) JOIN pass{k}_grid g USING (product_id)
+    GROUP BY 1, 2, 3
+),
+pass{k} AS (
+    SELECT e.product_id,
+           coalesce(max(e.b) FILTER (WHERE e.rising), min(e.b)) AS lo,
+           least(coalesce(max(e.b) FILTER (WHERE e.rising), min(e.b)) + max(e.step), max(e.b)) AS hi
+    FROM pass{k}_eval e GROUP BY 1
+)"""
+
+
+_SIGN_PASSES = 5
+
+DEMAND_CURVES_CTE = PRICING_BASE_CTE + """,
+curve_obs AS (SELECT product_id, price AS x, units_sold::DOUBLE AS y FROM pricing_base),
+curve_stats AS (
+    SELECT product_id, fsum(x ORDER BY x) / count(*) AS xbar, avg(y) AS ybar, min(x) < max(x) AS fittable
+    FROM curve_obs GROUP BY 1
+),""" + _coarse_pass() + "".join("," + _sign_pass(k) for k in range(1, _SIGN_PASSES + 1)) + f""",
+solved AS (SELECT product_id, (lo + hi) / 2 AS b FROM pass{_SIGN_PASSES}),
+fitted AS (
+    SELECT v.product_id, v.b,
+           greatest(sum(o.y * pow(o.x / s.xbar, v.b)), 0) / sum(pow(o.x / s.xbar, 2 * v.b)) * pow(s.xbar, -v.b) AS a
+    FROM solved v JOIN curve_obs o USING (product_id) JOIN curve_stats s USING (product_id)
+    GROUP BY v.product_id, v.b, s.xbar
+),""" + """
+fit_quality AS (
+    SELECT o.product_id, sum((o.y - f.a * pow(o.x, f.b)) ^ 2) AS ss_res, sum((o.y - s.ybar) ^ 2) AS ss_tot
+    FROM curve_obs o JOIN fitted f USING (product_id) JOIN curve_stats s USING (product_id)
+    GROUP BY 1
+),
+demand_curves AS (
+    SELECT s.product_id,
+           CASE WHEN s.fittable THEN printf('%.4f', f.a)::DOUBLE ELSE s.ybar * s.xbar END AS a,
+           CASE WHEN s.fittable THEN printf('%.4f', f.b)::DOUBLE ELSE -1.0 END AS b,
+           CASE WHEN NOT s.fittable THEN 0.0
+                ELSE printf('%.4f', CASE WHEN q.ss_tot > 0 THEN 1 - q.ss_res / q.ss_tot
+                                         WHEN q.ss_res = 0 THEN 1.0 ELSE 0.0 END)::DOUBLE END AS r2,
+           CASE WHEN s.fittable THEN printf('%.4f', s.xbar)::DOUBLE ELSE s.xbar END AS avg_price,
+           CASE WHEN s.fittable THEN printf('%.4f', s.ybar)::DOUBLE ELSE s.ybar END AS base_demand,
+           NOT s.fittable AS is_fallback
+    FROM curve_stats s LEFT JOIN fitted f USING (product_id) LEFT JOIN fit_quality q USING (product_id)
+)"""
+
+DEMAND_CURVES_SQL = "WITH " + DEMAND_CURVES_CTE + "\nSELECT * FROM demand_curves"
+
+CURVE_FIT_SUMMARY_SQL = "WITH " + DEMAND_CURVES_CTE + """
+SELECT count(*)::BIGINT AS products, count_if(NOT is_fallback)::BIGINT AS fitted,
+       count_if(is_fallback)::BIGINT AS failed, avg(r2) AS mean_r2, min(r2) AS min_r2, max(r2) AS max_r2,
+       avg(b) AS mean_b, min(b) AS min_b, max(b) AS max_b
+FROM demand_curves
+"""
+
+_SIGNALS_BODY = SIGNAL_AUDIT_SQL.split("WITH " + LATEST_FEATURES_CTE + ",", 1)[1].split("\nSELECT product_id, base_demand", 1)[0]
+
+RECOMMENDATIONS_CTE = LATEST_FEATURES_CTE + "," + DEMAND_CURVES_CTE.split(PRICING_BASE_CTE + ",", 1)[1] + "," + _SIGNALS_BODY + """,
+audited AS (
+    SELECT r.product_id, r.demand_signal, r.inventory_signal, r.competition_signal, r.risk_signal,
+           CASE WHEN r.lo0 >= r.hi0 THEN 0.97::DOUBLE ELSE printf('%.2f', r.lo0)::DOUBLE END AS lo,
+           CASE WHEN r.lo0 >= r.hi0 THEN 1.03::DOUBLE ELSE printf('%.2f', r.hi0)::DOUBLE END AS hi,
+           l.price, l.cost_price, c.a, c.b
+    FROM ranges r JOIN latest_features l USING (product_id) LEFT JOIN demand_curves c USING (product_id)
+),
+mults AS (SELECT * FROM (VALUES """ + _MULTIPLIERS + """) m(mult)),
+in_range AS (SELECT a.product_id, m.mult FROM audited a JOIN mults m ON m.mult >= a.lo AND m.mult <= a.hi),
+tried AS (
+    SELECT product_id, mult FROM in_range
+    UNION ALL
+    SELECT product_id, 1.0::DOUBLE FROM audited WHERE product_id NOT IN (SELECT product_id FROM in_range)
+),
+scored AS (
+    SELECT a.product_id, t.mult, c.cand,
+           coalesce(greatest(0.0, a.a * pow(c.cand, a.b)), 0.0) * 7.0 AS demand,
+           c.cand * (coalesce(greatest(0.0, a.a * pow(c.cand, a.b)), 0.0) * 7.0) AS revenue,
+           a.price * (coalesce(greatest(0.0, a.a * pow(a.price, a.b)), 0.0) * 7.0) AS inc_revenue,
+           c.cand >= greatest(a.cost_price * 1.08::DOUBLE, a.price * 0.9::DOUBLE) AND c.cand <= a.price * 1.2::DOUBLE AS allowed
+    FROM audited a JOIN tried t USING (product_id),
+         LATERAL (SELECT printf('%.2f', a.price * t.mult)::DOUBLE AS cand) c
+),
+winners AS (
+    SELECT product_id, cand, demand, revenue FROM scored
+    WHERE allowed AND revenue > inc_revenue AND revenue - inc_revenue > 1e-12 * abs(inc_revenue)
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY revenue DESC, mult) = 1
+),
+recommendations AS (
+    SELECT a.product_id,
+           printf('%.2f', a.price)::DOUBLE AS current_price,
+           printf('%.2f', coalesce(w.cand, a.price))::DOUBLE AS optimal_price,
+           printf('%.2f', coalesce(w.demand, coalesce(greatest(0.0, a.a * pow(a.price, a.b)), 0.0) * 7.0))::DOUBLE
+               AS predicted_demand,
+           printf('%.2f', coalesce(w.revenue,
+                  a.price * (coalesce(greatest(0.0, a.a * pow(a.price, a.b)), 0.0) * 7.0)))::DOUBLE AS optimal_revenue,
+           CASE WHEN coalesce(w.cand, a.price) > a.price THEN 'increase'
+                WHEN coalesce(w.cand, a.price) < a.price THEN 'decrease' ELSE 'hold' END AS decision,
+           a.demand_signal, a.inventory_signal, a.competition_signal, a.risk_signal
+    FROM audited a LEFT JOIN winners w USING (product_id)
+)"""
+
+PRICE_RECOMMENDATIONS_SQL = "WITH " + RECOMMENDATIONS_CTE + "\nSELECT * FROM recommendations"
+
+IMPACT_CTE = RECOMMENDATIONS_CTE + """,
+revenue_impact AS (
+    SELECT r.*, l.base_demand,
+           CASE WHEN c.product_id IS NOT NULL
+                THEN r.current_price * (coalesce(greatest(0.0, c.a * pow(r.current_price, c.b)), 0.0) * 7.0)
+                ELSE r.current_price * l.base_demand * 7.0 END AS old_revenue,
+           r.optimal_price * r.predicted_demand AS new_revenue
+    FROM recommendations r JOIN latest_features l USING (product_id) LEFT JOIN demand_curves c USING (product_id)
+),
+impact AS (
+    SELECT product_id, current_price, optimal_price, predicted_demand, optimal_revenue, decision,
+           demand_signal, inventory_signal, competition_signal, risk_signal, base_demand, old_revenue, new_revenue,
+           new_revenue - old_revenue AS revenue_change,
+           round_even((new_revenue - old_revenue) / (CASE WHEN old_revenue = 0 THEN 1.0 ELSE old_revenue END) * 100 * 100, 0)
+               / 100 AS revenue_change_pct,
+           round_even((optimal_price - current_price) / current_price * 100 * 100, 0) / 100 AS price_change_pct
+    FROM revenue_impact
+)"""
+
+REVENUE_IMPACT_SQL = "WITH " + IMPACT_CTE + "\nSELECT * FROM impact"
+
+REVENUE_KPIS_SQL = "WITH " + IMPACT_CTE + """,
+sums AS (
+    SELECT count(*)::BIGINT AS products, fsum(old_revenue ORDER BY old_revenue) AS old_revenue,
+           fsum(new_revenue ORDER BY new_revenue) AS new_revenue,
+           count_if(decision = 'increase')::BIGINT AS increases, count_if(decision = 'decrease')::BIGINT AS decreases,
+           count_if(decision = 'hold')::BIGINT AS holds
+    FROM impact
+)
+SELECT products, old_revenue, new_revenue, new_revenue - old_revenue AS revenue_change,
+       CASE WHEN old_revenue <> 0 THEN (new_revenue - old_revenue) / old_revenue * 100 END AS lift_pct,
+       increases, decreases, holds
+FROM sums
+"""
+
+DECISION_DISTRIBUTION_SQL = "WITH " + RECOMMENDATIONS_CTE + """
+SELECT decision, count(*)::BIGINT AS products, count(*) / sum(count(*)) OVER () AS share
+FROM recommendations GROUP BY decision ORDER BY products DESC, decision
+"""
+
+RECOMMENDATION_SUMMARY_SQL = "WITH " + RECOMMENDATIONS_CTE + """
+SELECT count(*)::BIGINT AS products, round_even(avg(predicted_demand) * 100, 0) / 100 AS avg_predicted_demand,
+       avg(CASE WHEN current_price <> 0 THEN (optimal_price - current_price) / current_price * 100 END)
+           AS avg_price_change_pct
+FROM recommendations
+"""
+
+REVENUE_MOVERS_SQL = "WITH " + IMPACT_CTE + """,
+gains AS (SELECT 'gain' AS side, CAST(row_number() OVER (ORDER BY revenue_change DESC, product_id) AS INTEGER) AS rank, *
+          FROM impact QUALIFY rank <= 5),
+losses AS (SELECT 'loss' AS side, CAST(row_number() OVER (ORDER BY revenue_change, product_id) AS INTEGER) AS rank, *
+           FROM impact QUALIFY rank <= 5)
+SELECT side, rank, product_id, current_price, optimal_price, price_change_pct, revenue_change FROM gains
+UNION ALL
+SELECT side, rank, product_id, current_price, optimal_price, price_change_pct, revenue_change FROM losses
+"""
+
+DEMAND_EXTREMES_SQL = "WITH " + RECOMMENDATIONS_CTE + """,
+high AS (SELECT 'high' AS side, CAST(row_number() OVER (ORDER BY predicted_demand DESC, product_id) AS INTEGER) AS rank, *
+         FROM recommendations QUALIFY rank <= 5),
+low AS (SELECT 'low' AS side, CAST(row_number() OVER (ORDER BY predicted_demand, product_id) AS INTEGER) AS rank, *
+        FROM recommendations QUALIFY rank <= 5)
+SELECT side, rank, product_id, predicted_demand FROM high
+UNION ALL SELECT side, rank, product_id, predicted_demand FROM low
+"""
+
+PRICE_CHANGE_RANKING_SQL = "WITH " + IMPACT_CTE + """
+SELECT row_number() OVER (ORDER BY price_change_pct, product_id)::BIGINT AS position, product_id, price_change_pct,
+       CASE WHEN price_change_pct > 0 THEN 'up' WHEN price_change_pct < 0 THEN 'down' ELSE 'flat' END AS direction
+FROM impact
+"""
+
+IMPACT_REPORT_SQL = "WITH " + IMPACT_CTE + """
+SELECT row_number() OVER (ORDER BY revenue_change DESC, product_id)::BIGINT AS position, product_id, current_price,
+       optimal_price, price_change_pct, predicted_demand, optimal_revenue, old_revenue, new_revenue, revenue_change,
+       revenue_change_pct, decision, demand_signal, inventory_signal, competition_signal, risk_signal,
+       CASE WHEN revenue_change >= 0 THEN 'gain' ELSE 'loss' END AS outcome
+FROM impact
+"""
+
+REVENUE_LOSS_CHECK_SQL = "WITH " + IMPACT_CTE + """
+SELECT product_id, current_price, optimal_price, revenue_change FROM impact WHERE revenue_change < -1
+"""
+
+PRODUCT_DETAIL_SQL = "WITH " + IMPACT_CTE + """
+SELECT product_id, current_price, optimal_price, price_change_pct, predicted_demand, optimal_revenue,
+       revenue_change, revenue_change_pct, demand_signal, inventory_signal, competition_signal, risk_signal
+FROM impact WHERE product_id IN (SELECT product_id FROM price_requests WHERE product_id IS NOT NULL)
+"""
+
+END_TO_END_REPRICING_SQL = REVENUE_KPIS_SQL
+
+PRICE_LADDER_SQL = "WITH " + LATEST_FEATURES_CTE + "," + DEMAND_CURVES_CTE.split(PRICING_BASE_CTE + ",", 1)[1] + """,
+mults AS (SELECT * FROM (VALUES """ + _MULTIPLIERS + """) m(multiplier)),
+priced AS (
+    SELECT l.product_id, m.multiplier, printf('%.2f', l.price * m.multiplier)::DOUBLE AS price, c.a, c.b
+    FROM latest_features l CROSS JOIN mults m LEFT JOIN demand_curves c USING (product_id)
+)
+SELECT product_id, multiplier, price, coalesce(greatest(0.0, a * pow(price, b)), 0.0) * 7.0 AS weekly_demand,
+       price * (coalesce(greatest(0.0, a * pow(price, b)), 0.0) * 7.0) AS revenue
+FROM priced
+"""
+
+DEMAND_CURVE_POINTS_SQL = "WITH " + RECOMMENDATIONS_CTE + """,
+points AS (
+    SELECT r.product_id, i AS point_index,
+           CASE WHEN i < 200 THEN 'curve' WHEN i = 200 THEN 'current' ELSE 'optimal' END AS point_kind,
+           CASE WHEN i < 200 THEN 0.7 * r.current_price + i * (0.6 * r.current_price) / 199.0
+                WHEN i = 200 THEN r.current_price ELSE r.optimal_price END AS price,
+           c.a, c.b
+    FROM recommendations r JOIN demand_curves c USING (product_id), range(0, 202) t(i)
+)
+SELECT product_id, point_kind, point_index::INTEGER AS point_index, price,
+       coalesce(greatest(0.0, a * pow(price, b)), 0.0) * 7.0 AS weekly_demand,
+       price * (coalesce(greatest(0.0, a * pow(price, b)), 0.0) * 7.0) AS revenue
+FROM points
+"""
+
+PRICE_QUOTE_BATCH_SQL = "WITH " + LATEST_FEATURES_CTE + "," + DEMAND_CURVES_CTE.split(PRICING_BASE_CTE + ",", 1)[1] + """,
+requests AS (
+    SELECT r.request_id, r.product_id, r.current_price AS override, l.price AS latest_price, l.cost_price,
+           l.product_id IS NOT NULL AS known, c.a, c.b,
+           CASE WHEN r.current_price IS NULL OR r.current_price = 0 THEN l.price ELSE r.current_price END AS p
+    FROM price_requests r LEFT JOIN latest_features l USING (product_id) LEFT JOIN demand_curves c USING (product_id)
+),
+mults AS (SELECT * FROM (VALUES """ + _MULTIPLIERS + """) m(mult)),
+scored AS (
+    SELECT q.request_id, m.mult, c.cand,
+           coalesce(greatest(0.0, q.a * pow(c.cand, q.b)), 0.0) * 7.0 AS demand,
+           c.cand * (coalesce(greatest(0.0, q.a * pow(c.cand, q.b)), 0.0) * 7.0) AS revenue,
+           q.p * (coalesce(greatest(0.0, q.a * pow(q.p, q.b)), 0.0) * 7.0) AS inc_revenue,
+           c.cand >= greatest(q.cost_price * 1.08::DOUBLE, q.p * 0.9::DOUBLE) AND c.cand <= q.p * 1.2::DOUBLE AS allowed
+    FROM requests q CROSS JOIN mults m, LATERAL (SELECT printf('%.2f', q.p * m.mult)::DOUBLE AS cand) c
+    WHERE q.known AND NOT coalesce(q.override < 0, false)
+),
+winners AS (
+    SELECT request_id, cand, demand, revenue FROM scored
+    WHERE allowed AND revenue > inc_revenue AND revenue - inc_revenue > 1e-12 * abs(inc_revenue)
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY revenue DESC, mult) = 1
+),
+answered AS (
+    SELECT q.*, coalesce(w.cand, q.p) AS best,
+           coalesce(w.demand, coalesce(greatest(0.0, q.a * pow(q.p, q.b)), 0.0) * 7.0) AS best_demand,
+           coalesce(w.revenue, q.p * (coalesce(greatest(0.0, q.a * pow(q.p, q.b)), 0.0) * 7.0)) AS best_revenue,
+           CASE WHEN NOT q.known THEN 'unknown_product' WHEN q.override < 0 THEN 'invalid_price' ELSE 'ok' END AS status
+    FROM requests q LEFT JOIN winners w USING (request_id)
+)
+SELECT request_id, product_id, status,
+       CASE WHEN status = 'ok' THEN printf('%.2f', p)::DOUBLE END AS current_price,
+       CASE WHEN status = 'ok' THEN printf('%.2f', best)::DOUBLE END AS optimal_price,
+       CASE WHEN status = 'ok' THEN printf('%.2f', best_demand)::DOUBLE END AS predicted_demand,
+       CASE WHEN status = 'ok' THEN printf('%.2f', best_revenue)::DOUBLE END AS optimal_revenue,
+       CASE WHEN status = 'ok' THEN CASE WHEN best > p THEN 'increase' WHEN best < p THEN 'decrease' ELSE 'hold' END END
+           AS decision,
+       CASE WHEN status = 'ok' THEN printf('%.2f', (printf('%.2f', best)::DOUBLE - p) / p * 100)::DOUBLE END
+           AS price_change_pct,
+       CASE WHEN status = 'ok' THEN printf('%.4f', b)::DOUBLE END AS elasticity
+FROM answered
+"""
