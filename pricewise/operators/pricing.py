@@ -1,15 +1,13 @@
 """Margin limits, demand prediction and the revenue-maximising price search.
 
 The search scores each product's candidate prices inside one row: the nine
-multipliers are unrolled into column expressions, so pricing a catalogue is a
-single narrow projection after one join to the curves, kept in whole-stage
-code generation, with no shuffle and no Python.
+multipliers form a small array that is priced and folded in place, so pricing
+a catalogue is a single narrow projection after one join to the curves, with
+no shuffle and no Python.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,72 +73,60 @@ def search_optimal_price(
     higher revenue, and the current price loses only to a relative gain above
     ``min_relative_gain``. The decision compares the winner with the current
     price.
+
+    The candidates of a row are a small array: ``transform`` prices them and
+    ``aggregate`` folds them in multiplier order, all inside one projection.
     """
-    p, c, ca, cb = F.col(price), F.col(cost), F.col(a), F.col(b)
-    mults = list(rules.multipliers)
+    p, ca, cb = F.col(price), F.col(a), F.col(b)
+    mults = F.array(*[F.lit(float(m)) for m in rules.multipliers])
     if lo is not None:
-        in_range = [(F.lit(m) >= F.col(lo)) & (F.lit(m) <= F.col(hi)) for m in mults]
-        none_in_range = ~reduce(lambda x, y: x | y, in_range)
+        in_range = F.filter(mults, lambda m: (m >= F.col(lo)) & (m <= F.col(hi)))
+        tried = F.when(F.size(in_range) > 0, in_range).otherwise(F.array(F.lit(1.0)))
     else:
-        in_range = [F.lit(True) for _ in mults]
-        none_in_range = F.lit(False)
+        tried = mults
+
+    def priced(x: Column) -> Column:
+        demand = weekly_demand(x, ca, cb, rules)
+        return F.struct(x.alias("price"), demand.alias("demand"), (x * demand).alias("revenue"))
 
-    out = df.withColumns(
+    staged = df.withColumns(
         {
-            "_floor": floor_price(p, c, rules),
+            "_floor": floor_price(p, F.col(cost), rules),
             "_ceiling": ceiling_price(p, rules),
-            "_inc_demand": weekly_demand(p, ca, cb, rules),
-        }
-    ).withColumns(
-        {
-            "_best_price": p,
-            "_best_demand": F.col("_inc_demand"),
-            "_inc_revenue": p * F.col("_inc_demand"),
+            "_current": priced(p),
+            "_candidates": F.transform(tried, lambda m: round_exact(p * m, 2)),
         }
-    ).withColumn("_best_revenue", F.col("_inc_revenue"))
-
-    def step(frame: DataFrame, multiplier: float, allowed: Column) -> DataFrame:
-        frame = frame.withColumn("_cand", round_exact(p * F.lit(multiplier), 2))
-        frame = frame.withColumn("_cand_demand", weekly_demand(F.col("_cand"), ca, cb, rules))
-        frame = frame.withColumn("_cand_revenue", F.col("_cand") * F.col("_cand_demand"))
-        better = (
-            allowed
-            & (F.col("_cand") >= F.col("_floor"))
-            & (F.col("_cand") <= F.col("_ceiling"))
-            & (F.col("_cand_revenue") > F.col("_best_revenue"))
-            & (
-                (F.col("_cand_revenue") - F.col("_inc_revenue"))
-                > F.lit(rules.min_relative_gain) * F.abs(F.col("_inc_revenue"))
-            )
-        )
-        return frame.withColumns(
-            {
-                "_best_price": F.when(better, F.col("_cand")).otherwise(F.col("_best_price")),
-                "_best_demand": F.when(better, F.col("_cand_demand")).otherwise(F.col("_best_demand")),
-                "_best_revenue": F.when(better, F.col("_cand_revenue")).otherwise(F.col("_best_revenue")),
-            }
+    )
+    inc_revenue = F.col("_current.revenue")
+    gain_floor = F.lit(rules.min_relative_gain) * F.abs(inc_revenue)
+
+    def better(best: Column, cand: Column) -> Column:
+        scored = priced(cand)
+        wins = (
+            (cand >= F.col("_floor"))
+            & (cand <= F.col("_ceiling"))
+            & (scored["revenue"] > best["revenue"])
+            & ((scored["revenue"] - inc_revenue) > gain_floor)
         )
+        return F.when(wins, scored).otherwise(best)
 
-    for m, allowed in zip(mults, in_range):
-        out = step(out, m, allowed)
-    if lo is not None:
-        out = step(out, 1.0, none_in_range)
-
+    best = F.aggregate(F.col("_candidates"), F.col("_current"), better)
     decision = (
-        F.when(F.col("_best_price") > p, "increase")
-        .when(F.col("_best_price") < p, "decrease")
+        F.when(F.col("_best.price") > p, "increase")
+        .when(F.col("_best.price") < p, "decrease")
         .otherwise("hold")
     )
-    return out.withColumns(
-        {
-            "optimal_price": F.col("_best_price"),
-            "predicted_demand": F.col("_best_demand"),
-            "optimal_revenue": F.col("_best_revenue"),
-            "decision": decision,
-        }
-    ).drop(
-        "_floor", "_ceiling", "_inc_demand", "_inc_revenue", "_best_price", "_best_demand",
-        "_best_revenue", "_cand", "_cand_demand", "_cand_revenue",
+    return (
+        staged.withColumn("_best", best)
+        .withColumns(
+            {
+                "optimal_price": F.col("_best.price"),
+                "predicted_demand": F.col("_best.demand"),
+                "optimal_revenue": F.col("_best.revenue"),
+                "decision": decision,
+            }
+        )
+        .drop("_floor", "_ceiling", "_current", "_candidates", "_best")
     )
 
 
@@ -152,9 +138,7 @@ def price_recommendations(
     Current price, optimal price, revenue and demand are rounded to cents.
     A product without a curve is held with zero demand and revenue.
     """
-    audited = signal_audit(latest, rules).join(
-        latest.select("product_id", "price", "cost_price"), "product_id"
-    )
+    audited = signal_audit(latest, rules, keep=["price", "cost_price"])
     with_curves = audited.join(curves.select("product_id", "a", "b"), "product_id", "left")
     searched = search_optimal_price(with_curves, "price", "cost_price", "a", "b", "lo", "hi", rules)
     return searched.select(

@@ -77,10 +77,14 @@ def multiplier_range(demand, inventory, competition, risk, rules: PricingRules =
     return lo_out, hi_out
 
 
-def signal_audit(latest: DataFrame, rules: PricingRules = DEFAULT_RULES) -> DataFrame:
-    """Per product: the four rule inputs, the four signals and the allowed range."""
+def signal_audit(latest: DataFrame, rules: PricingRules = DEFAULT_RULES, keep: list[str] | None = None) -> DataFrame:
+    """Per product: the four rule inputs, the four signals and the allowed range.
+
+    ``keep`` names further snapshot columns to carry along (for pricing).
+    """
     signals = latest.select(
         "product_id",
+        *(keep or []),
         "base_demand",
         "price_ratio",
         "price_gap",
