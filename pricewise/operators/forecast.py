@@ -144,9 +144,19 @@ def linear_forecast_model(train: DataFrame, features: list[str] = FEATURES):
 def forest_forecast_model(
     train: DataFrame, features: list[str] = FEATURES, trees: int = 100, seed: int = 42, max_depth: int = 12
 ):
-    """A seeded regression forest; every split considers all features."""
+    """A seeded regression forest; every split considers all features.
+
+    Bagging draws per row in partition order, so the rows are first spread by
+    a hash of their key with a fixed order inside each partition: the same
+    data then gives the same forest on any run, and every core takes part
+    in each tree level's statistics pass.
+    """
     from pyspark.ml.regression import RandomForestRegressor
 
+    spark = train.sparkSession
+    parts = max(train.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    train = train.repartition(parts, "product_id", "date").sortWithinPartitions("product_id", "date")
+
     rf = RandomForestRegressor(
         featuresCol="features",
         labelCol=LABEL,

@@ -92,15 +92,13 @@ def validated_lines(order_lines: DataFrame, purchase_orders: DataFrame) -> DataF
     once by ``order_id``; the copy count and the join to the order versions
     both run on that partitioning.
     """
+    # Copies of a line are identical, so grouping on all four columns is the
+    # per-key dedupe, with only a count buffer (a hash aggregate).
     lines = (
         order_lines.select("order_id", "order_item_id", "product_id", "price")
         .repartition("order_id")
-        .groupBy("order_id", "order_item_id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.first("product_id").alias("product_id"),
-            F.first("price").alias("price"),
-        )
+        .groupBy("order_id", "order_item_id", "product_id", "price")
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
     times = order_purchase_times(purchase_orders).withColumn("has_order", F.lit(True))
     joined = lines.join(times, "order_id", "left")
@@ -134,14 +132,14 @@ def counted_lines(order_lines: DataFrame, purchase_orders: DataFrame) -> DataFra
     """``order_id, order_item_id, product_id, price, date`` of the lines daily sales count.
 
     Line checks run before the shuffle, so they reach the Parquet scan as
-    pushed filters; copies collapse on the ``order_id`` partitioning that the
-    join to order versions reuses.
+    pushed filters; copies (identical rows) collapse in a hash aggregate on
+    the ``order_id`` partitioning that the join to order versions reuses.
     """
     lines = (
         order_lines.select("order_id", "order_item_id", "product_id", "price")
         .filter(F.col("product_id").isNotNull() & F.col("price").isNotNull() & (F.col("price") > 0))
         .repartition("order_id")
-        .dropDuplicates(["order_id", "order_item_id"])
+        .distinct()
     )
     times = order_purchase_times(purchase_orders).filter(F.col("purchase_ts").isNotNull())
     return lines.join(times, "order_id", "inner").select(
