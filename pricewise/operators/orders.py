@@ -88,15 +88,15 @@ def dated_order_items(order_lines: DataFrame, purchase_orders: DataFrame) -> Dat
 def validated_lines(order_lines: DataFrame, purchase_orders: DataFrame) -> DataFrame:
     """One row per distinct line key with its copy count, purchase date and reject reason.
 
-    ``reason`` is NULL for lines the daily build counts. Lines are shuffled
-    once by ``order_id``; the copy count and the join to the order versions
-    both run on that partitioning.
+    ``reason`` is NULL for lines the daily build counts. Copies of a line are
+    identical, so grouping on all four columns is the per-key dedupe; it is a
+    hash aggregate with map-side partial counts, so even a line copied
+    millions of times is combined before the shuffle. The join to the order
+    versions then runs on ``order_id``, where adaptive execution splits any
+    oversized order.
     """
-    # Copies of a line are identical, so grouping on all four columns is the
-    # per-key dedupe, with only a count buffer (a hash aggregate).
     lines = (
         order_lines.select("order_id", "order_item_id", "product_id", "price")
-        .repartition("order_id")
         .groupBy("order_id", "order_item_id", "product_id", "price")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
@@ -131,14 +131,13 @@ def order_line_quarantine(order_lines: DataFrame, purchase_orders: DataFrame) ->
 def counted_lines(order_lines: DataFrame, purchase_orders: DataFrame) -> DataFrame:
     """``order_id, order_item_id, product_id, price, date`` of the lines daily sales count.
 
-    Line checks run before the shuffle, so they reach the Parquet scan as
-    pushed filters; copies (identical rows) collapse in a hash aggregate on
-    the ``order_id`` partitioning that the join to order versions reuses.
+    Line checks reach the Parquet scan as pushed filters; copies (identical
+    rows) collapse in a partially aggregated ``distinct`` before any shuffle,
+    then lines meet their order's current version in a join on ``order_id``.
     """
     lines = (
         order_lines.select("order_id", "order_item_id", "product_id", "price")
         .filter(F.col("product_id").isNotNull() & F.col("price").isNotNull() & (F.col("price") > 0))
-        .repartition("order_id")
         .distinct()
     )
     times = order_purchase_times(purchase_orders).filter(F.col("purchase_ts").isNotNull())

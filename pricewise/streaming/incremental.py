@@ -26,11 +26,11 @@ DAILY = DERIVED_SCHEMAS["daily_sales"]
 
 
 def countable_lines(lines: DataFrame) -> DataFrame:
-    """Lines daily sales can count, one per line key (copies collapse)."""
+    """Lines daily sales can count, one per line key (copies are identical rows and collapse)."""
     return (
         lines.select("order_id", "order_item_id", "product_id", "price")
         .filter(F.col("product_id").isNotNull() & F.col("price").isNotNull() & (F.col("price") > 0))
-        .dropDuplicates(["order_id", "order_item_id"])
+        .distinct()
     )
 
 
