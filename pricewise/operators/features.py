@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewise.functions import clip_nullsafe, safe_div, stable_avg
+from pricewise.functions import clip_nullsafe, round_float, safe_div, stable_avg
 from pricewise.settings import DEFAULT_RULES, PricingRules
 
 FEATURE_COLUMNS = [
@@ -117,3 +117,24 @@ def latest_features(features: DataFrame) -> DataFrame:
 def product_catalog(features: DataFrame) -> DataFrame:
     """Distinct priceable product ids in ascending byte order."""
     return features.select("product_id").distinct().orderBy("product_id")
+
+
+def price_gap_percentage(daily: DataFrame, competitor_avg: DataFrame) -> DataFrame:
+    """Per product and day: the gap to the mean competitor price, in currency and percent.
+
+    ``price_gap_percentage = (price - competitor) / competitor * 100``, rounded
+    NumPy-style to 2 decimals; both are NULL without a competitor average, and
+    the percentage is NULL when that average is 0.
+    """
+    comp = F.col("competitor_price")
+    rows = daily.select("product_id", "date", "price").join(
+        competitor_avg.select("product_id", "competitor_price"), "product_id", "left"
+    )
+    return rows.select(
+        "product_id",
+        "date",
+        "price",
+        "competitor_price",
+        (F.col("price") - comp).alias("price_gap"),
+        round_float(safe_div(F.col("price") - comp, comp) * F.lit(100.0), 2).alias("price_gap_percentage"),
+    )

@@ -748,3 +748,10 @@ SELECT request_id, product_id, status,
        CASE WHEN status = 'ok' THEN printf('%.4f', b)::DOUBLE END AS elasticity
 FROM answered
 """
+
+PRICE_GAP_PERCENTAGE_SQL = "WITH " + DAILY_SALES_CTE + "," + COMPETITOR_AVERAGE_CTE + """
+SELECT d.product_id, d.date, d.price, c.competitor_price, d.price - c.competitor_price AS price_gap,
+       round_even((d.price - c.competitor_price) / nullif(c.competitor_price, 0) * 100 * 100, 0) / 100
+           AS price_gap_percentage
+FROM daily_sales d LEFT JOIN competitor_average c USING (product_id)
+"""

@@ -107,6 +107,12 @@ def pricing_base(spark: SparkSession, root: str) -> DataFrame:
     return features.pricing_base(daily, competitors.competitor_average(i.competitor_prices), i.stock_levels)
 
 
+def price_gap_percentage(spark: SparkSession, root: str) -> DataFrame:
+    """Daily gap to the mean competitor price, in currency and as a percentage."""
+    run = PricingRun(spark, root)
+    return features.price_gap_percentage(run.daily_sales(), run.competitor_average())
+
+
 def pricing_features_build(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the per-product, per-day pricing features."""
     return PricingRun(spark, root).pricing_features()
