@@ -50,6 +50,13 @@ def pricing_base(
     )
 
 
+def with_default_cost(df: DataFrame, rules: PricingRules = DEFAULT_RULES) -> DataFrame:
+    """Add ``cost_price = price * default_cost_ratio`` when the frame has no cost column."""
+    if "cost_price" in df.columns:
+        return df
+    return df.withColumn("cost_price", F.col("price") * F.lit(rules.default_cost_ratio))
+
+
 def day_on_day_elasticity(units, price, prev_units, prev_price, clip: float | None) -> F.Column:
     """((u - u0) / u0) / ((p - p0) / p0); NULL without a previous row, u0 = 0 or p = p0."""
     rel_units = safe_div(units - prev_units, prev_units)

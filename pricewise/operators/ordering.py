@@ -48,3 +48,9 @@ def ranked_top(df: DataFrame, order: list[Column], k: int, rank_name: str = "ran
     """The first ``k`` rows in ``order`` with their rank 1..k (a top-k, not a full sort)."""
     top = df.orderBy(*order).limit(k)
     return top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def ordered_history(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """Rows by product and date for display; ``limit`` gives a preview of the first rows."""
+    ordered = df.orderBy("product_id", "date")
+    return ordered.limit(limit) if limit is not None else ordered

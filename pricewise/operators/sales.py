@@ -10,21 +10,33 @@ from pricewise.operators.orders import counted_lines
 from pricewise.settings import DEFAULT_RULES, PricingRules
 
 
-def daily_from_lines(lines: DataFrame) -> DataFrame:
+def daily_from_lines(lines: DataFrame, quantity: str | None = None) -> DataFrame:
     """Aggregate counted lines to one row per product and day.
 
-    ``units_sold`` counts lines; ``price`` is their unweighted mean, summed
-    exactly so the result does not depend on row order. The (product, day)
-    key spreads even a very hot product over its days, and partial
-    aggregation combines lines before the shuffle.
+    ``units_sold`` counts lines, or sums the ``quantity`` column when one is
+    named (for feeds where a line carries several units); ``price`` is the
+    unweighted mean line price, summed exactly so the result does not depend
+    on row order. The (product, day) key spreads even a very hot product over
+    its days, and partial aggregation combines lines before the shuffle.
     """
+    units = F.count(F.lit(1)) if quantity is None else F.sum(F.col(quantity)).cast("long")
     return lines.groupBy("product_id", "date").agg(
-        F.count(F.lit(1)).alias("units_sold"),
+        units.alias("units_sold"),
         stable_avg("price").alias("price"),
         F.lit("no").alias("promotion_status"),
     )
 
 
+def first_per_product_day(df: DataFrame, order: list) -> DataFrame:
+    """Keep the first row of each (product, day) in ``order`` (a deterministic dedupe).
+
+    ``dropDuplicates`` would keep an arbitrary row; the ranking window is
+    planned with a per-group limit, so each group keeps one candidate early.
+    """
+    w = Window.partitionBy("product_id", "date").orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+
 def daily_sales(order_lines: DataFrame, purchase_orders: DataFrame) -> DataFrame:
     """``product_id, date, units_sold, price, promotion_status`` from raw order feeds."""
     return daily_from_lines(counted_lines(order_lines, purchase_orders))

@@ -58,18 +58,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def input_fingerprint(spark: SparkSession, root: str, tables: list[str]) -> str:
-    """Hash of the input files' paths, sizes and modification times (file contents are not read)."""
+    """Hash of the input files' paths, sizes and modification times (file contents are not read).
+
+    Each file's metadata is hashed on the executors and the hashes are summed
+    exactly, so only one row comes back however many files the tables have.
+    """
     paths = [table_path(root, t) for t in tables]
-    listing = (
-        spark.read.format("binaryFile")
-        .load(paths)
-        .select("path", "length", "modificationTime")
-        .orderBy("path")
-        .collect()
-    )
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    row = files.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.hash("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h2"),
+    ).first()
     h = hashlib.sha1(LIBRARY_VERSION.encode())
-    for row in listing:
-        h.update(f"{row['path']}|{row['length']}|{row['modificationTime']}".encode())
+    h.update(f"{row['files']}|{row['h1']}|{row['h2']}".encode())
     return h.hexdigest()
 
 

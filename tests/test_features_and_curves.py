@@ -131,3 +131,21 @@ def test_demand_curves_fallback_and_rounding(spark):
     assert not fitted["is_fallback"]
     assert fitted["b"] == round(fitted["b"], 4)
     assert -1.6 < fitted["b"] < -1.4
+
+
+def test_default_cost_only_when_absent(spark):
+    df = spark.createDataFrame([("p", 10.0)], "product_id string, price double")
+    assert features.with_default_cost(df).first()["cost_price"] == 6.0
+    with_cost = df.withColumn("cost_price", F.lit(1.0))
+    assert features.with_default_cost(with_cost).first()["cost_price"] == 1.0
+
+
+def test_quantity_option_and_first_row_per_day(spark):
+    lines = spark.createDataFrame(
+        [("p", D0, 10.0, 3), ("p", D0, 12.0, 2), ("q", D0, 5.0, 1)], "product_id string, date date, price double, qty bigint"
+    )
+    counted = {r["product_id"]: r for r in sales.daily_from_lines(lines).collect()}
+    summed = {r["product_id"]: r for r in sales.daily_from_lines(lines, "qty").collect()}
+    assert (counted["p"]["units_sold"], summed["p"]["units_sold"], summed["p"]["price"]) == (2, 5, 11.0)
+    first = sales.first_per_product_day(lines, [F.col("price").desc()]).collect()
+    assert sorted((r["product_id"], r["price"]) for r in first) == [("p", 12.0), ("q", 5.0)]
