@@ -149,13 +149,16 @@ def forest_forecast_model(
     Bagging draws per row in partition order, so the rows are first spread by
     a hash of their key with a fixed order inside each partition: the same
     data then gives the same forest on any run, and every core takes part
-    in each tree level's statistics pass.
+    in each tree level's statistics pass. The prepared rows are cached for
+    the training passes and released afterwards.
     """
     from pyspark.ml.regression import RandomForestRegressor
 
     spark = train.sparkSession
     parts = max(train.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    train = train.repartition(parts, "product_id", "date").sortWithinPartitions("product_id", "date")
+    prepared = assembled(
+        train.repartition(parts, "product_id", "date").sortWithinPartitions("product_id", "date"), features
+    ).persist()
 
     rf = RandomForestRegressor(
         featuresCol="features",
@@ -164,8 +167,12 @@ def forest_forecast_model(
         featureSubsetStrategy="all",
         maxDepth=max_depth,
         seed=seed,
+        cacheNodeIds=True,
     )
-    return rf.fit(assembled(train, features))
+    try:
+        return rf.fit(prepared)
+    finally:
+        prepared.unpersist()
 
 
 def coefficient_ranking(spark, coefficients: list[float], features: list[str] = FEATURES) -> DataFrame:
