@@ -1,6 +1,6 @@
 """Where jobs write their tables, and resumable stages keyed by their inputs.
 
-Tables go under ``<spark.checkpoint.dir>/pricewise/<input key>/``: the shared
+Tables go under ``<spark.checkpoint.dir>/pricewise/v<code>/<input key>/``: the shared
 folder the cluster names for reliable checkpoints, so written stages survive
 the loss of any executor. On a local master without that setting a fresh
 temporary folder is configured for the session; on a cluster the setting is
@@ -9,8 +9,10 @@ required.
 Writes are append-only. Each write of table ``name`` goes to a new folder
 ``<name>/run=<id>`` and is then committed by a one-row marker file under
 ``_commits/<name>/`` holding the folder and a fingerprint of the inputs (file
-paths, sizes, modification times), the library version and the rules. The
-current table is the latest commit, so a reader never sees a half-written
+paths, sizes, modification times) and the rules. The folder is keyed by a
+hash of the library's source, so a new version of the code never reads
+tables or stream state written by an old one. The current table is the
+latest commit, so a reader never sees a half-written
 table and nothing is ever deleted. A later run with the same fingerprint
 reads the committed table instead of recomputing it, so a stopped job
 restarts at its first unfinished stage; ``spark.pricewise.reuseStages=false``
@@ -24,6 +26,7 @@ import tempfile
 import time
 import uuid
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +37,20 @@ from pricewise.settings import DEFAULT_RULES, PricingRules
 from pricewise.sources.files import read_written, write_new_table
 from pricewise.sources.tables import table_path
 
-LIBRARY_VERSION = "1"
 REUSE_CONF = "spark.pricewise.reuseStages"
+
+
+def _code_version() -> str:
+    """Hash of the package's source files: outputs of other code are never reused."""
+    package = Path(__file__).resolve().parent.parent
+    h = hashlib.sha1()
+    for path in sorted(package.rglob("*.py")):
+        h.update(str(path.relative_to(package)).encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()[:12]
+
+
+LIBRARY_VERSION = _code_version()
 _COMMIT_SCHEMA = "run_id string, fingerprint string, path string"
 
 
@@ -86,7 +101,7 @@ class Workspace:
         self.spark = spark
         self.root = root
         key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
-        self.folder = f"{checkpoint_root(spark)}/pricewise/{key}"
+        self.folder = f"{checkpoint_root(spark)}/pricewise/v{LIBRARY_VERSION}/{key}"
         self.reuse = spark.conf.get(REUSE_CONF, "true").lower() == "true"
         self._tables = tables
         self._rules = rules
