@@ -82,23 +82,22 @@ def with_sale_ids(daily: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def recorded_cuts(purchase_orders: DataFrame, unit: str = "quarter") -> list:
-    """Ends of the ``recorded_at`` intervals the feed is replayed in (one per calendar ``unit``)."""
-    starts = (
-        purchase_orders.select(F.date_trunc(unit, "recorded_at").alias("s"))
-        .distinct()
-        .orderBy("s")
-        .collect()
-    )
-    return [r["s"] for r in starts]
+def recorded_cuts(versions: DataFrame, unit: str = "year") -> list:
+    """Starts of the calendar ``unit`` intervals of ``recorded_at`` present in ``versions``."""
+    starts = versions.select(F.date_trunc(unit, "recorded_at").alias("s")).distinct().orderBy("s").collect()
+    return [r["s"] for r in starts if r["s"] is not None]
 
 
 def sales_history_merge(spark: SparkSession, root: str, unit: str = "year") -> DataFrame:
-    """Sales history built by merging the order feed batch by batch, cut by ``recorded_at``.
-
-    Batch ``k`` holds the order versions recorded before the ``k+1``-th cut
-    and after the previous one, with all lines of those orders. The commit
-    note records the last merged cut, so a rerun resumes after it.
+    """Sales history kept up to date by merging newly recorded orders, batch by batch.
+
+    Each run merges the order versions recorded after the last merged
+    ``recorded_at`` (kept in the commit note), cut into calendar ``unit``
+    batches; a batch brings the lines of its orders. The first batch of a run
+    also brings lines that arrived for orders merged earlier. Every batch
+    recomputes only the (product, day) rows it touches, and ``sale_id`` is
+    fixed once a key exists, so reruns and restarts neither lose nor double
+    count anything.
     """
     i = read_inputs(spark, root)
     ws = Workspace(spark, root, ["order_lines", "purchase_orders"])
@@ -107,28 +106,33 @@ def sales_history_merge(spark: SparkSession, root: str, unit: str = "year") -> D
         ws.path("merges/sales_history"),
         {"line_store": LINE_STORE, "order_store": ORDER_STORE, "daily_sales": DAILY, "product_ids": PRODUCT_IDS},
     )
-    cuts = recorded_cuts(i.purchase_orders, unit)
     versions = i.purchase_orders.select(
         "order_id", "recorded_at", F.col("order_purchase_timestamp").alias("purchase_ts")
     )
-    done = tables.committed_batch()
+    merged_until = tables.note()
+    pending = versions if not merged_until else versions.filter(F.col("recorded_at") > F.lit(merged_until).cast("timestamp_ntz"))
+    cuts = recorded_cuts(pending, unit)
+    batch_id = tables.committed_batch()
     for k, start in enumerate(cuts):
-        if k <= done:
-            continue
         end = cuts[k + 1] if k + 1 < len(cuts) else None
         in_batch = F.col("recorded_at") >= F.lit(start)
         if end is not None:
             in_batch = in_batch & (F.col("recorded_at") < F.lit(end))
-        batch_versions = versions.filter(in_batch)
-        batch_lines = i.order_lines.join(batch_versions.select("order_id").distinct(), "order_id", "left_semi")
+        batch_versions = pending.filter(in_batch)
         state = tables.read()
+        batch_lines = i.order_lines.join(batch_versions.select("order_id").distinct(), "order_id", "left_semi")
+        if k == 0:
+            known = state["order_store"].select("order_id")
+            batch_lines = batch_lines.unionByName(i.order_lines.join(known, "order_id", "left_semi"))
+        last = batch_versions.agg(F.max("recorded_at")).first()[0]
         result = apply_batch(
             state["line_store"], state["order_store"], state["daily_sales"], batch_lines, batch_versions
         )
+        batch_id += 1
         tables.commit(
-            k,
+            batch_id,
             {"order_store": result.order_store, "daily_sales": result.daily},
-            note=str(end if end is not None else "end"),
+            note=last.isoformat(sep=" "),
             appends={
                 "line_store": result.added_lines,
                 "product_ids": new_product_seq(state["product_ids"], result.added_lines),
