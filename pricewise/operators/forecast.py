@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pricewise.functions import round_float, safe_div, stable_avg
 from pricewise.operators.features import day_on_day_elasticity
 from pricewise.operators.ordering import with_global_position
+from pricewise.sources.checkpoints import checkpoint_root
 
 FEATURES = ["units_sold", "price", "price_elasticity", "inventory_velocity", "price_gap", "demand_trend"]
 LABEL = "units_sold_next_7_days"
@@ -155,6 +156,7 @@ def forest_forecast_model(
     from pyspark.ml.regression import RandomForestRegressor
 
     spark = train.sparkSession
+    checkpoint_root(spark)
     parts = max(train.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     prepared = assembled(
         train.repartition(parts, "product_id", "date").sortWithinPartitions("product_id", "date"), features

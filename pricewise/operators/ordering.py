@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewise.sources.checkpoints import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -22,6 +24,7 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
 
     ``order`` should end with a unique key so the order is total.
     """
+    checkpoint_root(df.sparkSession)
     tagged = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)

@@ -22,7 +22,6 @@ turns that reuse off.
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import time
 import uuid
 from collections.abc import Callable
@@ -34,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricewise.settings import DEFAULT_RULES, PricingRules
+from pricewise.sources.checkpoints import checkpoint_root
 from pricewise.sources.files import read_written, write_new_table
 from pricewise.sources.tables import table_path
 
@@ -54,24 +54,6 @@ LIBRARY_VERSION = _code_version()
 _COMMIT_SCHEMA = "run_id string, fingerprint string, path string"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder, configuring one only on a local master."""
-    sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="pricewise-checkpoints-")
-    sc.setCheckpointDir(folder)
-    return folder
-
-
 def input_fingerprint(spark: SparkSession, root: str, tables: list[str]) -> str:
     """Hash of the input files' paths, sizes and modification times (file contents are not read).
 
