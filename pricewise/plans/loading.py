@@ -6,7 +6,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pricewise.operators import audits, catalog, competitors, orders, sales
 from pricewise.plans.repricing import PricingRun

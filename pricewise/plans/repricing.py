@@ -26,7 +26,7 @@ from pricewise.sources.tables import read_inputs
 log = logging.getLogger(__name__)
 
 PRICING_INPUTS = ["order_lines", "purchase_orders", "competitor_prices", "stock_levels"]
-QUOTE_SCHEMA_DDL = (
+QUOTE_COLUMNS = (
     "request_id bigint, product_id string, status string, current_price double, optimal_price double, "
     "predicted_demand double, optimal_revenue double, decision string, price_change_pct double, "
     "elasticity double"
@@ -181,9 +181,7 @@ def price_quote_batch(spark: SparkSession, root: str) -> DataFrame:
     """Answer the batch of price-quote requests and write the quotes table."""
     run = PricingRun(spark, root)
     quotes = pricing.price_quotes(run.inputs.price_requests, run.latest(), run.demand_curves())
-    from pyspark.sql.types import StructType
-
-    return run.workspace.write("price_quotes", quotes, columns(QUOTE_SCHEMA_DDL))
+    return run.workspace.write("price_quotes", quotes, columns(QUOTE_COLUMNS))
 
 
 def unknown_requests(spark: SparkSession, root: str) -> DataFrame:

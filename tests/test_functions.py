@@ -6,8 +6,6 @@ import math
 import random
 from fractions import Fraction
 
-from pyspark.sql import functions as F
-
 from pricewise.functions import clip_nullsafe, round_exact, round_float, safe_corr, stable_avg, stable_sum
 
 
