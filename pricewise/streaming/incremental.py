@@ -76,7 +76,7 @@ def apply_batch(
     touched_ids = new_versions.select("order_id").distinct()
     touched_old = order_store.join(touched_ids, "order_id", "left_semi").persist()
     touched_new = latest_versions(touched_old.unionByName(new_versions.select(*ORDER_STORE.fieldNames()))).persist()
-    orders_next = order_store.join(touched_ids, "order_id", "left_anti").unionByName(touched_new)
+    orders_next = order_store.join(touched_ids, "order_id", "left_anti").unionByName(touched_new).persist()
 
     moved = touched_new.alias("n").join(touched_old.alias("o"), "order_id", "left").filter(
         ~F.col("n.purchase_ts").eqNullSafe(F.col("o.purchase_ts"))
@@ -99,4 +99,6 @@ def apply_batch(
     )
     recomputed = daily_from_lines(dated.join(keys, ["product_id", "date"], "left_semi"))
     daily_next = daily.join(keys, ["product_id", "date"], "left_anti").unionByName(recomputed)
-    return BatchResult(added_lines, orders_next, daily_next, keys, [added_lines, touched_old, touched_new, keys])
+    return BatchResult(
+        added_lines, orders_next, daily_next, keys, [added_lines, touched_old, touched_new, keys, orders_next]
+    )
