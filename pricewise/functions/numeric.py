@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricewise.functions.rounding import _col
 
 _TWO_30 = float(2 ** 30)
+_TWO_43 = float(2 ** 43)
 _TWO_60 = float(2 ** 60)
 
 
@@ -39,19 +40,35 @@ def stable_sum(x, window: WindowSpec | None = None) -> Column:
     partitioning and file layout. Here each value is split into an integer part
     and two 30-bit fraction parts held as longs; long sums are exact and
     associative, and the parts are recombined once as a decimal and converted
-    to the nearest double. Exact for values whose magnitude is at least 2^-8
-    and below 2^43 (finer bits below 2^-60 are dropped, still deterministically).
+    to the nearest double. Exact for magnitudes from 2^-8 up to 2^43 (finer bits
+    below 2^-60 are dropped, still deterministically). Larger magnitudes are
+    added as a plain double sum, and NaN or infinite values give NaN or
+    infinity as ordinary floating-point addition would.
     """
     x = _col(x)
-    whole = F.floor(x)
-    frac = (x - whole) * F.lit(_TWO_30)
+    infinite = F.abs(x) == F.lit(float("inf"))
+    exact_range = ~F.isnan(x) & (F.abs(x) < F.lit(_TWO_43))
+    v = F.when(exact_range, x)
+    whole = F.floor(v)
+    frac = (v - whole) * F.lit(_TWO_30)
     hi = F.floor(frac)
     lo = F.floor((frac - hi) * F.lit(_TWO_30))
     s_whole = _over(F.sum(whole), window).cast("decimal(38,0)")
     s_hi = _over(F.sum(hi), window).cast("decimal(38,0)")
     s_lo = _over(F.sum(lo), window).cast("decimal(38,0)")
     total = s_whole * F.lit(2 ** 60).cast("decimal(38,0)") + s_hi * F.lit(2 ** 30).cast("decimal(38,0)") + s_lo
-    return total.cast("double") / F.lit(_TWO_60)
+    exact = F.coalesce(total.cast("double") / F.lit(_TWO_60), F.lit(0.0))
+    large = F.coalesce(_over(F.sum(F.when(~exact_range & ~F.isnan(x) & ~infinite, x)), window), F.lit(0.0))
+    nans = _over(F.count_if(F.isnan(x)), window)
+    pos_inf = _over(F.count_if(infinite & (x > 0)), window)
+    neg_inf = _over(F.count_if(infinite & (x < 0)), window)
+    return (
+        F.when(_over(F.count(x), window) == 0, F.lit(None).cast("double"))
+        .when((nans > 0) | ((pos_inf > 0) & (neg_inf > 0)), F.lit(float("nan")))
+        .when(pos_inf > 0, F.lit(float("inf")))
+        .when(neg_inf > 0, F.lit(float("-inf")))
+        .otherwise(exact + large)
+    )
 
 
 def stable_avg(x, window: WindowSpec | None = None) -> Column:

@@ -66,3 +66,13 @@ def test_stable_sum_handles_negative_values(spark):
     values = [-1.25, 3.5, -0.01, 2.675]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     assert math.isclose(df.agg(stable_sum("x")).first()[0], float(sum(Fraction(v) for v in values)), rel_tol=0, abs_tol=0)
+
+
+def test_stable_sum_follows_float_rules_outside_the_exact_range(spark):
+    rows = [("nan", float("nan")), ("nan", 1.0), ("inf", float("inf")), ("inf", 2.0),
+            ("both", float("inf")), ("both", float("-inf")), ("big", 2.0 ** 60), ("big", 1.5)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    got = {r["k"]: r["s"] for r in df.groupBy("k").agg(stable_sum("x").alias("s")).collect()}
+    assert math.isnan(got["nan"]) and math.isnan(got["both"])
+    assert got["inf"] == float("inf")
+    assert got["big"] == 2.0 ** 60 + 1.5
