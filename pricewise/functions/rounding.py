@@ -34,22 +34,38 @@ def round_float(x, decimals: int) -> Column:
     return F.rint(_col(x) * F.lit(scale)) / F.lit(scale)
 
 
-def round_exact(x, decimals: int) -> Column:
-    """Round the exact value of double ``x`` to ``decimals`` places, ties to even.
-
-    Apply it to a column reference rather than a large expression: the argument
-    appears several times in the generated expression.
-    """
-    x = _col(x)
-    scale = F.lit(float(10 ** decimals))
+def _round_scaled(x: Column, scale: Column) -> Column:
     y = x * scale
     c = x * F.lit(_SPLITTER)
     high = c - (c - x)
     err = (high * scale - y) + (x - high) * scale
-    tie = (y - F.floor(y)) == F.lit(0.5)
+    # An exact half lies 0.5 from the even integer rint picks; rint stays a
+    # double, so nothing here can overflow.
+    tie = F.abs(y - F.rint(y)) == F.lit(0.5)
     rounded = (
         F.when(tie & (err > 0), y + F.lit(0.5))
         .when(tie & (err < 0), y - F.lit(0.5))
         .otherwise(F.rint(y))
     )
     return rounded / scale
+
+
+def round_exact(x, decimals: int) -> Column:
+    """Round the exact value of double ``x`` to ``decimals`` places, ties to even.
+
+    Apply it to a column reference rather than a large expression: the argument
+    appears several times in the generated expression. Where ``x * 10^d`` would
+    leave the range of exactly representable integers, the nearest integer is
+    split off first and only the remainder is scaled, so huge values (such as
+    curve coefficients) round like small ones.
+    """
+    x = _col(x)
+    scale = F.lit(float(10 ** decimals))
+    large = F.abs(x) >= F.lit(float(2 ** 52) / float(10 ** decimals))
+    whole = F.rint(x)
+    infinite = F.abs(x) == F.lit(float("inf"))
+    return (
+        F.when(infinite, x)
+        .when(large, whole + _round_scaled(x - whole, scale))
+        .otherwise(_round_scaled(x, scale))
+    )

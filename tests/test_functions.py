@@ -76,3 +76,14 @@ def test_stable_sum_follows_float_rules_outside_the_exact_range(spark):
     assert math.isnan(got["nan"]) and math.isnan(got["both"])
     assert got["inf"] == float("inf")
     assert got["big"] == 2.0 ** 60 + 1.5
+
+
+def test_round_exact_handles_huge_and_special_values(spark):
+    values = [2.7e23, -9.3e18, 1.2345e17, float("inf"), float("nan")]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    rows = df.select("x", round_exact("x", 4).alias("r")).collect()
+    for r in rows:
+        if math.isnan(r["x"]):
+            assert math.isnan(r["r"])
+        else:
+            assert r["r"] == round(r["x"], 4)
