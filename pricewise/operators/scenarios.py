@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewise.functions import round_exact
+from pricewise.functions import round_exact, safe_div
 
 # Competitor price factors of the notional competitors 1, 2 and 3.
 DEFAULT_COMPETITOR_FACTORS = (0.90, 1.00, 1.10)
@@ -91,7 +91,8 @@ def linear_price_scenarios(
 
     base = max(min_base, floor(lines / days_per_year * lines_to_units));
     price = mean * m rounded to cents, clamped to [0.9 * min, 1.1 * max];
-    units = max(1, floor(base * (1 + e * (price - mean) / mean))).
+    units = max(1, floor(base * (1 + e * (price - mean) / mean))), and 1 when
+    the mean is 0 (the relative change is undefined).
     """
     avg = F.col("real_avg_price")
     rows = profiles.filter(
@@ -113,7 +114,7 @@ def linear_price_scenarios(
         F.col("real_min_price") * F.lit(0.90), F.least(F.col("real_max_price") * F.lit(1.10), F.col("_rounded"))
     )
     priced = rounded.withColumn("price", price)
-    change = (F.col("price") - avg) / avg
+    change = safe_div(F.col("price") - avg, avg)
     units = F.greatest(
         F.lit(1).cast("long"),
         F.floor(F.col("_base") * (F.lit(1.0) + F.col("elasticity") * change)).cast("long"),

@@ -347,7 +347,7 @@ rows AS (
     WHERE p.real_avg_price IS NOT NULL
 )
 SELECT product_id, multiplier, elasticity, price,
-       greatest(1, floor(base * (1.0 + elasticity * ((price - avg) / avg))))::BIGINT AS units_sold
+       greatest(1, floor(base * (1.0 + elasticity * ((price - avg) / nullif(avg, 0)))))::BIGINT AS units_sold
 FROM rows
 """
 
