@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewise.llm.decontamination import find_benchmark_items
 from pricewise.llm.licences import find_licences
 from pricewise.llm.line_dedup import drop_common_lines
 from pricewise.llm.main_text import extract_main_text
@@ -94,3 +95,9 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group of near-duplicate texts each document belongs to, by shared four-word shingles."""
     docs = read_text_table(spark, root, "documents").select("doc_id", "text")
     return link_near_duplicates(docs, size=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold the question and answer of a benchmark item."""
+    docs = read_text_table(spark, root, "documents").select("doc_id", "text")
+    return find_benchmark_items(docs, read_text_table(spark, root, "benchmark"))
