@@ -105,19 +105,20 @@ def ranked_rules(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
 
 
 def apply_quality_rules(
-    docs: DataFrame, rules: dict[str, Column] | None = None, sample_rows: int = 1000, seed: int = 7
+    docs: DataFrame, rules: dict[str, Column] | None = None, sample_rows: int = 2000, seed: int = 7
 ) -> DataFrame:
     """Add the text counts, ``base_failed`` and ``kept`` to every document.
 
     ``base_failed`` marks texts under 50 words or with more than half of their words in
-    repeated windows. The other rules are ordered on a sample of at most
+    repeated windows. The other rules are ordered on a sample of about
     ``sample_rows`` documents and tested in that order until one rejects, so a costly
     rule runs only on documents that the earlier ones let pass. The order changes the
     time taken, never ``kept``. An empty table gives an empty result.
     """
     rules = default_rules() if rules is None else rules
     counted = with_text_counts(docs)
-    sample = with_text_counts(docs.sample(0.1, seed).limit(sample_rows)).persist()
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = with_text_counts(docs.sample(share, seed)).persist()
     order = ranked_rules(sample, rules)
     sample.unpersist()
     base_failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)

@@ -18,6 +18,7 @@ from pricewise.llm.quality_model import fit_quality_model, score_quality
 from pricewise.llm.quality_rules import apply_quality_rules
 from pricewise.llm.secrets import find_secrets
 from pricewise.llm.source_mixing import mix_sources, source_rates
+from pricewise.llm.substring_dedup import remove_repeated_passages
 from pricewise.llm.text import read_text_table
 
 
@@ -101,3 +102,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold the question and answer of a benchmark item."""
     docs = read_text_table(spark, root, "documents").select("doc_id", "text")
     return find_benchmark_items(docs, read_text_table(spark, root, "benchmark"))
+
+
+def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 200-byte passages that occur twice or more, as counts and a digest."""
+    cut = remove_repeated_passages(read_text_table(spark, root, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
