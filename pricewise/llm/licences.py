@@ -30,7 +30,7 @@ SENTENCES = {
     "gpl_version_3": r".*free software foundation either version 3 of the licen[sc]e .*",
     "gpl_version_2": r".*free software foundation either version 2 of the licen[sc]e .*",
     "bsd_redistribute": r"redistribution and use in source and binary forms with or without modification are permitted .*",
-    "bsd_endorse": r".*neither the name of .* may be used to endorse or promote products .*",
+    "bsd_endorse": r".*neither the name of .* may be used to endorse or promote products.*",
     "as_is": r"(the|this) software is provided (by .* )?as is .*",
     "cc_by": r".*(licensed|released|available) under (a |the )?(cc by|creative commons attribution)( licen[sc]e)?( \d \d)?( .*licen[sc]e)?",
     "cc_by_sa": r".*(licensed|released|available) under (a |the )?(cc by sa|creative commons attribution sharealike)( \d \d)?( .*licen[sc]e)?",
@@ -65,7 +65,7 @@ RULES = (
     LicenceRule("MPL-2.0", ("mpl_name",)),
 )
 # A sentence without any of these is not looked up.
-_HINT = r"licen[sc]|permi|redistribut|copyright|as is|law"
+_HINT = r"licen[sc]|permi|redistribut|copyright|as is|law|endorse"
 
 
 def _identifier(sentence: Column) -> Column:

@@ -111,7 +111,8 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.5) -> s
     Each line's ratio of text to tags is smoothed over its neighbours, and lines above
     ``threshold`` times the mean form the content cluster. The article element holding
     most of the cluster's text is returned whole, so short paragraphs stay. On pages
-    without one, the lines from the cluster's first to its last are, but for link lists.
+    without one, the lines from the cluster's first to its last are, but for link lists,
+    with the lines before and after as far as they hold no links.
     """
     parser = _Lines()
     parser.feed(html or "")
@@ -130,9 +131,12 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.5) -> s
     if best:
         return " ".join(text for text, _, _, article in lines if article == best)
     inside = np.flatnonzero(content)
-    return " ".join(
-        text for text, _, linked, _ in lines[inside[0]:inside[-1] + 1] if 2 * linked <= len(text)
-    )
+    first, last = inside[0], inside[-1]
+    while first > 0 and not lines[first - 1][2]:
+        first -= 1
+    while last < len(lines) - 1 and not lines[last + 1][2]:
+        last += 1
+    return " ".join(text for text, _, linked, _ in lines[first:last + 1] if 2 * linked <= len(text))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

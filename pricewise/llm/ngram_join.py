@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.llm.components import connected_components
@@ -82,8 +82,12 @@ def _fingerprint(grams: np.ndarray) -> int:
     return int(mixed(np.array([total], np.uint64)).view(np.int64)[0])
 
 
+def _text_key() -> Column:
+    return F.xxhash64("doc_id", "text").alias("text_key")
+
+
 def _rows(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, row): the fingerprint of each text's n-grams, NULL without any."""
+    """(doc_id, text_key, n_shingles, row): ``row`` fingerprints the n-grams, NULL without any."""
 
     @F.pandas_udf("struct<n:long,row:long>")
     def describe(texts: pd.Series) -> pd.DataFrame:
@@ -91,8 +95,8 @@ def _rows(docs: DataFrame, size: int) -> DataFrame:
         rows = pd.array([_fingerprint(g) if len(g) else None for g in grams], dtype="Int64")
         return pd.DataFrame({"n": [len(g) for g in grams], "row": rows})
 
-    return docs.select("doc_id", describe("text").alias("d")).select(
-        "doc_id", F.col("d.n").alias("n_shingles"), F.col("d.row").alias("row")
+    return docs.select("doc_id", _text_key(), describe("text").alias("d")).select(
+        "doc_id", "text_key", F.col("d.n").alias("n_shingles"), F.col("d.row").alias("row")
     )
 
 
@@ -117,29 +121,27 @@ def _blocks(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _linked(docs: DataFrame, rows: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) of rows whose overlap reaches the threshold."""
-    wanted = pairs.select(F.col("a").alias("row")).unionByName(pairs.select(F.col("b").alias("row"))).distinct()
-    texts = rows.join(wanted, "row").groupBy("row").agg(F.min("doc_id").alias("doc_id")).checkpoint()
-    if texts.count() <= BROADCAST_ROWS:
-        texts = F.broadcast(texts)
+    """The ``pairs`` (a, b) of rows whose overlap reaches the threshold.
 
-    @F.pandas_udf("binary")
-    def grams(batch: pd.Series) -> pd.Series:
-        return pd.Series([shingles(text, size).tobytes() for text in batch], dtype=object)
+    Texts travel rather than their n-grams, which are larger and can't be compressed.
+    """
+    wanted = pairs.select(F.col("a").alias("row")).unionByName(pairs.select(F.col("b").alias("row"))).distinct()
+    chosen = rows.join(wanted, "row").groupBy("row").agg(F.min("text_key").alias("text_key")).checkpoint()
+    if chosen.count() <= BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
 
     @F.pandas_udf("boolean")
     def links(left: pd.Series, right: pd.Series) -> pd.Series:
         out = []
         for a, b in zip(left, right):
-            x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            x, y = shingles(a, size), shingles(b, size)
             overlap = len(np.intersect1d(x, y, assume_unique=True))
             out.append(100 * overlap >= percent * (len(x) + len(y) - overlap))
         return pd.Series(out, dtype=bool)
 
-    sets = docs.select("doc_id", "text").join(texts, "doc_id").select("row", grams("text").alias("grams"))
-    sets = sets.dropDuplicates(["row"]).checkpoint()
-    left = sets.select(F.col("row").alias("a"), F.col("grams").alias("left"))
-    right = sets.select(F.col("row").alias("b"), F.col("grams").alias("right"))
+    texts = docs.select(_text_key(), "text").join(chosen, "text_key").select("row", "text").dropDuplicates(["row"])
+    left = texts.select(F.col("row").alias("a"), F.col("text").alias("left"))
+    right = texts.select(F.col("row").alias("b"), F.col("text").alias("right"))
     return pairs.join(left, "a").join(right, "b").where(links("left", "right")).select("a", "b")
 
 
