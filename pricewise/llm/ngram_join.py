@@ -152,9 +152,9 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     union; ``component_id`` is the smallest doc_id that links reach. Documents without
     words link with nothing. Rows of equal doc_id count as one document with several texts.
 
-    Copies share a row of the matrix. Within each block key all rows are compared with
-    the smallest first; groups of near copies fall together here in one step. Rows of a
-    key that are still apart are then compared with each other, so no link is lost.
+    Copies share a row of the matrix. Each row is first compared with one other, the
+    smallest it shares a block with, which brings most groups of near copies together.
+    Rows of a block that are still apart are then all compared, so no link is lost.
     """
     checkpoint_root(docs.sparkSession)
     rows = _rows(docs, size).checkpoint()
@@ -162,7 +162,7 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
         "key", "row", "min(row) OVER (PARTITION BY key) AS first", "max(row) OVER (PARTITION BY key) AS last"
     )
     shared = by_key.where("first < last").select("key", "row", "first").distinct().checkpoint()
-    stars = shared.where("row != first").select(F.col("first").alias("a"), F.col("row").alias("b")).distinct()
+    stars = shared.where("row != first").groupBy(F.col("row").alias("b")).agg(F.min("first").alias("a")).select("a", "b")
     links = _linked(docs, rows, stars, size, percent).checkpoint()
 
     found = connected_components(links)
@@ -173,7 +173,7 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     apart = placed.join(firsts, "key").where("component != main")
     others = placed.select("key", F.col("row").alias("b"), F.col("component").alias("other"))
     rest = (
-        apart.join(others, "key").where("component != other AND b != first AND (other = main OR row < b)")
+        apart.join(others, "key").where("component != other AND (other = main OR row < b)")
         .select(F.least("row", "b").alias("a"), F.greatest("row", "b").alias("b")).distinct().checkpoint()
     )
     links = links.unionByName(_linked(docs, rows, rest, size, percent))
