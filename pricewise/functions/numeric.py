@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricewise.functions.rounding import _col
 
-_TWO_30 = float(2 ** 30)
+_TWO_15 = float(2 ** 15)
 _TWO_43 = float(2 ** 43)
 _TWO_60 = float(2 ** 60)
 
@@ -38,8 +38,8 @@ def stable_sum(x, window: WindowSpec | None = None) -> Column:
 
     A plain floating-point sum depends on the order rows meet, which varies with
     partitioning and file layout. Here each value is split into an integer part
-    and two 30-bit fraction parts held as longs; long sums are exact and
-    associative, and the parts are recombined once as a decimal and converted
+    and four 15-bit fraction parts held as longs; long sums are exact and
+    associative, hold 10^13 rows, and the parts are recombined once as a decimal and converted
     to the nearest double. Exact for magnitudes from 2^-8 up to 2^43 (finer bits
     below 2^-60 are dropped, still deterministically). Larger magnitudes are
     added as a plain double sum, and NaN or infinite values give NaN or
@@ -50,13 +50,12 @@ def stable_sum(x, window: WindowSpec | None = None) -> Column:
     exact_range = ~F.isnan(x) & (F.abs(x) < F.lit(_TWO_43))
     v = F.when(exact_range, x)
     whole = F.floor(v)
-    frac = (v - whole) * F.lit(_TWO_30)
-    hi = F.floor(frac)
-    lo = F.floor((frac - hi) * F.lit(_TWO_30))
-    s_whole = _over(F.sum(whole), window).cast("decimal(38,0)")
-    s_hi = _over(F.sum(hi), window).cast("decimal(38,0)")
-    s_lo = _over(F.sum(lo), window).cast("decimal(38,0)")
-    total = s_whole * F.lit(2 ** 60).cast("decimal(38,0)") + s_hi * F.lit(2 ** 30).cast("decimal(38,0)") + s_lo
+    rest, total = v - whole, _over(F.sum(whole), window).cast("decimal(38,0)")
+    for _ in range(4):
+        rest = rest * F.lit(_TWO_15)
+        part = F.floor(rest)
+        rest = rest - part
+        total = (total * F.lit(2 ** 15).cast("decimal(5,0)") + _over(F.sum(part), window)).cast("decimal(38,0)")
     exact = F.coalesce(total.cast("double") / F.lit(_TWO_60), F.lit(0.0))
     large = F.coalesce(_over(F.sum(F.when(~exact_range & ~F.isnan(x) & ~infinite, x)), window), F.lit(0.0))
     nans = _over(F.count_if(F.isnan(x)), window)
@@ -72,7 +71,12 @@ def stable_sum(x, window: WindowSpec | None = None) -> Column:
 
 
 def stable_avg(x, window: WindowSpec | None = None) -> Column:
-    """Mean of doubles from ``stable_sum``; NULL when there are no non-NULL values."""
+    """Mean of doubles from ``stable_sum``; NULL when there are no non-NULL values.
+
+    Dividing the rounded sum can leave the range of the values by a last digit, so the
+    mean is kept within it: equal values have exactly their own value as mean.
+    """
     x = _col(x)
     n = _over(F.count(x), window)
-    return F.when(n > 0, stable_sum(x, window) / n)
+    low, high = _over(F.min(x), window), _over(F.max(x), window)
+    return F.when(n > 0, F.greatest(low, F.least(high, stable_sum(x, window) / n)))

@@ -22,6 +22,8 @@ FEATURES = ["units_sold", "price", "price_elasticity", "inventory_velocity", "pr
 LABEL = "units_sold_next_7_days"
 DESCRIBED = ["price", "price_elasticity", "inventory_velocity", "price_gap", "demand_trend"]
 CORRELATED = DESCRIBED + [LABEL]
+# Fixed, since the trees depend on how rows are dealt out and must not change with the cluster.
+FOREST_PARTITIONS = 32
 
 
 def training_dataset(
@@ -157,9 +159,8 @@ def forest_forecast_model(
 
     spark = train.sparkSession
     checkpoint_root(spark)
-    parts = max(train.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     prepared = assembled(
-        train.repartition(parts, "product_id", "date").sortWithinPartitions("product_id", "date"), features
+        train.repartition(FOREST_PARTITIONS, "product_id", "date").sortWithinPartitions("product_id", "date"), features
     ).persist()
 
     rf = RandomForestRegressor(

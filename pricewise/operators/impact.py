@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewise.functions import round_float, safe_div, stable_sum
+from pricewise.functions import round_exact, round_float, safe_div, stable_avg, stable_sum
 from pricewise.operators.ordering import ranked_top, with_global_position
 from pricewise.operators.pricing import weekly_demand
 from pricewise.settings import DEFAULT_RULES, PricingRules
@@ -94,7 +94,7 @@ def recommendation_summary(recs: DataFrame) -> DataFrame:
     change = safe_div(F.col("optimal_price") - F.col("current_price"), F.col("current_price")) * F.lit(100.0)
     return recs.agg(
         F.count(F.lit(1)).alias("products"),
-        round_float(F.avg("predicted_demand"), 2).alias("avg_predicted_demand"),
+        round_exact(stable_avg("predicted_demand"), 2).alias("avg_predicted_demand"),
         F.avg(change).alias("avg_price_change_pct"),
     )
 

@@ -25,7 +25,7 @@ counted_lines AS (
 ),
 daily_sales AS (
     SELECT l.product_id, CAST(c.purchase_ts AS DATE) AS date,
-           count(*)::BIGINT AS units_sold, fsum(l.price ORDER BY l.price) / count(*) AS price, 'no' AS promotion_status
+           count(*)::BIGINT AS units_sold, greatest(min(l.price), least(max(l.price), fsum(l.price ORDER BY l.price) / count(*))) AS price, 'no' AS promotion_status
     FROM counted_lines l JOIN current_orders c USING (order_id)
     WHERE c.purchase_ts IS NOT NULL
     GROUP BY 1, 2
@@ -37,7 +37,7 @@ COMPETITOR_AVERAGE_CTE = """
 competitor_average AS (
     SELECT product_id,
            CASE WHEN count(competitor_price) > 0
-                THEN fsum(competitor_price ORDER BY competitor_price) / count(competitor_price) END AS competitor_price
+                THEN greatest(min(competitor_price), least(max(competitor_price), fsum(competitor_price ORDER BY competitor_price) / count(competitor_price))) END AS competitor_price
     FROM competitor_prices GROUP BY product_id
 )"""
 
@@ -53,7 +53,7 @@ pricing_base AS (
 
 PRICING_FEATURES_CTE = PRICING_BASE_CTE + """,
 base_means AS (
-    SELECT product_id, fsum(price ORDER BY price) / count(price) AS avg_price, avg(units_sold) AS base_demand
+    SELECT product_id, greatest(min(price), least(max(price), fsum(price ORDER BY price) / count(price))) AS avg_price, avg(units_sold) AS base_demand
     FROM pricing_base GROUP BY product_id
 ),
 base_windows AS (
@@ -91,7 +91,7 @@ FROM order_lines l JOIN current_orders c USING (order_id)
 DAILY_SALES_SQL = "WITH " + DAILY_SALES_CTE + "\nSELECT * FROM daily_sales"
 
 PRODUCT_BASELINES_SQL = "WITH " + DAILY_SALES_CTE + """
-SELECT product_id, avg(units_sold) AS base_demand, fsum(price ORDER BY price) / count(price) AS avg_price
+SELECT product_id, avg(units_sold) AS base_demand, greatest(min(price), least(max(price), fsum(price ORDER BY price) / count(price))) AS avg_price
 FROM daily_sales GROUP BY product_id
 """
 
@@ -237,9 +237,9 @@ CATEGORISED_LINES_CTE = CURRENT_ORDER_TIMES + "," + CATEGORISED_LINES_BODY
 PRODUCT_PROFILES_BODY = """
 product_profiles AS (
     SELECT product_id,
-           CASE WHEN count(price) > 0 THEN fsum(price ORDER BY price) / count(price) END AS real_avg_price,
+           CASE WHEN count(price) > 0 THEN greatest(min(price), least(max(price), fsum(price ORDER BY price) / count(price))) END AS real_avg_price,
            coalesce(stddev_samp(price),
-                    CASE WHEN count(price) > 0 THEN fsum(price ORDER BY price) / count(price) END * 0.10::DOUBLE) AS real_price_std,
+                    CASE WHEN count(price) > 0 THEN greatest(min(price), least(max(price), fsum(price ORDER BY price) / count(price))) END * 0.10::DOUBLE) AS real_price_std,
            min(price) AS real_min_price, max(price) AS real_max_price,
            count(*)::BIGINT AS total_orders, max(product_category_name_english) AS category
     FROM categorised_order_lines GROUP BY product_id
@@ -314,7 +314,7 @@ LEFT JOIN stock_levels s USING (product_id)
 """
 
 COMPETITOR_PANEL_SQL = "WITH " + DAILY_SALES_CTE + """,
-baselines AS (SELECT product_id, fsum(price ORDER BY price) / count(price) AS avg_price FROM daily_sales GROUP BY 1),
+baselines AS (SELECT product_id, greatest(min(price), least(max(price), fsum(price ORDER BY price) / count(price))) AS avg_price FROM daily_sales GROUP BY 1),
 bounds AS (SELECT min(date) AS d0, max(date) AS d1 FROM daily_sales),
 weeks AS (
     SELECT CAST(w AS DATE) AS week_start
@@ -408,7 +408,7 @@ long AS (
     UNPIVOT (SELECT price, price_elasticity, inventory_velocity, price_gap, demand_trend FROM training_dataset)
     ON price, price_elasticity, inventory_velocity, price_gap, demand_trend INTO NAME feature VALUE value
 )
-SELECT feature, count(*)::BIGINT AS count, fsum(value ORDER BY value) / count(value) AS mean, stddev_samp(value) AS std,
+SELECT feature, count(*)::BIGINT AS count, greatest(min(value), least(max(value), fsum(value ORDER BY value) / count(value))) AS mean, stddev_samp(value) AS std,
        min(value) AS min, quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
        quantile_cont(value, 0.75) AS p75, max(value) AS max
 FROM long GROUP BY feature
@@ -505,7 +505,7 @@ _SIGN_PASSES = 5
 DEMAND_CURVES_CTE = PRICING_BASE_CTE + """,
 curve_obs AS (SELECT product_id, price AS x, units_sold::DOUBLE AS y FROM pricing_base),
 curve_stats AS (
-    SELECT product_id, fsum(x ORDER BY x) / count(*) AS xbar, avg(y) AS ybar, min(x) < max(x) AS fittable
+    SELECT product_id, greatest(min(x), least(max(x), fsum(x ORDER BY x) / count(*))) AS xbar, avg(y) AS ybar, min(x) < max(x) AS fittable
     FROM curve_obs GROUP BY 1
 ),""" + _coarse_pass() + "".join("," + _sign_pass(k) for k in range(1, _SIGN_PASSES + 1)) + f""",
 solved AS (SELECT product_id, (lo + hi) / 2 AS b FROM pass{_SIGN_PASSES}),

@@ -113,9 +113,11 @@ def sales_history_merge(spark: SparkSession, root: str, unit: str = "year") -> D
     pending = versions if not merged_until else versions.filter(F.col("recorded_at") > F.lit(merged_until).cast("timestamp_ntz"))
     cuts = recorded_cuts(pending, unit)
     batch_id = tables.committed_batch()
+    if not cuts and merged_until:
+        cuts = [None]  # no new order versions, but lines of known orders may have arrived
     for k, start in enumerate(cuts):
         end = cuts[k + 1] if k + 1 < len(cuts) else None
-        in_batch = F.col("recorded_at") >= F.lit(start)
+        in_batch = F.col("recorded_at") >= F.lit(start) if start is not None else F.lit(False)
         if end is not None:
             in_batch = in_batch & (F.col("recorded_at") < F.lit(end))
         batch_versions = pending.filter(in_batch)
@@ -132,7 +134,7 @@ def sales_history_merge(spark: SparkSession, root: str, unit: str = "year") -> D
         tables.commit(
             batch_id,
             {"order_store": result.order_store, "daily_sales": result.daily},
-            note=last.isoformat(sep=" "),
+            note=last.isoformat(sep=" ") if last else merged_until,
             appends={
                 "line_store": result.added_lines,
                 "product_ids": new_product_seq(state["product_ids"], result.added_lines),

@@ -6,6 +6,8 @@ import math
 import random
 from fractions import Fraction
 
+from pyspark.sql import functions as F
+
 from pricewise.functions import clip_nullsafe, round_exact, round_float, safe_corr, stable_avg, stable_sum
 
 
@@ -87,3 +89,13 @@ def test_round_exact_handles_huge_and_special_values(spark):
             assert math.isnan(r["r"])
         else:
             assert r["r"] == round(r["x"], 4)
+
+
+def test_mean_of_equal_prices_is_that_price(spark):
+    prices = [24.40, 0.1, 19.99, 1234.56]
+    rows = [(n, p) for n in range(1, 200, 7) for p in prices for _ in range(n)]
+    means = (
+        spark.createDataFrame(rows, "n int, price double")
+        .groupBy("n", F.col("price").alias("p")).agg(stable_avg("price").alias("mean"))
+    )
+    assert means.where("mean != p").count() == 0
