@@ -76,6 +76,22 @@ def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def least_agreement(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Fewest keys that rows of these sizes share if they link.
+
+    The blocks are cut for the largest rows of a class; smaller rows may differ in fewer
+    columns, so more of their blocks agree.
+    """
+    bounds = size_classes(percent)
+    low = np.searchsorted(bounds, np.minimum(left, right), side="right") - 1
+    high = np.searchsorted(bounds, np.maximum(left, right), side="right") - 1
+    group = np.where(low == high, high + 1, high)
+    largest_sum = bounds[group] + bounds[group + 1] - 2
+    may_differ = (left + right) * (100 - percent) // (100 + percent)
+    needed = largest_sum * (100 - percent) // (100 + percent) + 1 - may_differ
+    return np.where(100 * np.minimum(left, right) >= percent * np.maximum(left, right), needed, np.iinfo(np.int64).max)
+
+
 def _fingerprint(grams: np.ndarray) -> int:
     """One number for a set of n-grams; equal sets share it."""
     total = mixed(grams).sum(dtype=np.uint64) + np.uint64(len(grams))
@@ -152,9 +168,11 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     union; ``component_id`` is the smallest doc_id that links reach. Documents without
     words link with nothing. Rows of equal doc_id count as one document with several texts.
 
-    Copies share a row of the matrix. Each row is first compared with one other, the
-    smallest it shares a block with, which brings most groups of near copies together.
-    Rows of a block that are still apart are then all compared, so no link is lost.
+    Copies share a row of the matrix. Each row is first compared with one other, of
+    the smallest rows of its blocks the one found in most, which brings most groups of
+    near copies together.
+    Rows that are still apart are then compared if as many of their blocks agree as
+    their sizes demand, so no link is lost.
     """
     checkpoint_root(docs.sparkSession)
     rows = _rows(docs, size).checkpoint()
@@ -162,7 +180,21 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
         "key", "row", "min(row) OVER (PARTITION BY key) AS first", "max(row) OVER (PARTITION BY key) AS last"
     )
     shared = by_key.where("first < last").select("key", "row", "first").distinct().checkpoint()
-    stars = shared.where("row != first").groupBy(F.col("row").alias("b")).agg(F.min("first").alias("a")).select("a", "b")
+    @F.pandas_udf("boolean")
+    def reachable(agreeing: pd.Series, left: pd.Series, right: pd.Series) -> pd.Series:
+        return agreeing >= least_agreement(left.to_numpy(), right.to_numpy(), percent)
+
+    def promising(pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` (a, b, agreeing) whose sizes allow a link."""
+        sized = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
+        return sized.where(reachable("agreeing", "n_a", "n_b")).select("a", "b").checkpoint()
+
+    sizes = rows.where("row IS NOT NULL").select("row", F.col("n_shingles").alias("n")).distinct()
+    nearest = (
+        shared.where("row != first").groupBy("row", "first").agg(F.count("*").alias("agreeing"))
+        .groupBy(F.col("row").alias("b")).agg(F.max(F.struct("agreeing", "first")).alias("best"))
+    )
+    stars = promising(nearest.select(F.col("best.first").alias("a"), "b", "best.agreeing"))
     links = _linked(docs, rows, stars, size, percent).checkpoint()
 
     found = connected_components(links)
@@ -172,9 +204,10 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     firsts = placed.where("row = first").select("key", F.col("component").alias("main"))
     apart = placed.join(firsts, "key").where("component != main")
     others = placed.select("key", F.col("row").alias("b"), F.col("component").alias("other"))
-    rest = (
+    rest = promising(
         apart.join(others, "key").where("component != other AND (other = main OR row < b)")
-        .select(F.least("row", "b").alias("a"), F.greatest("row", "b").alias("b")).distinct().checkpoint()
+        .groupBy(F.least("row", "b").alias("a"), F.greatest("row", "b").alias("b"))
+        .agg(F.count("*").alias("agreeing"))
     )
     links = links.unionByName(_linked(docs, rows, rest, size, percent))
 
