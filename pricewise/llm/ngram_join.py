@@ -194,7 +194,7 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
         shared.where("row != first").groupBy("row", "first").agg(F.count("*").alias("agreeing"))
         .groupBy(F.col("row").alias("b")).agg(F.max(F.struct("agreeing", "first")).alias("best"))
     )
-    stars = promising(nearest.select(F.col("best.first").alias("a"), "b", "best.agreeing"))
+    stars = nearest.select(F.col("best.first").alias("a"), "b").checkpoint()
     links = _linked(docs, rows, stars, size, percent).checkpoint()
 
     found = connected_components(links)
