@@ -1,7 +1,8 @@
 """Recognise licences from the sentences that grant them.
 
-Texts are cut into sentences, each normalised sentence is mapped to the identifier of
-a known licence sentence, and the sequence of identifiers is matched against rules.
+A text is reduced to its words, so that line ends and punctuation don't part a sentence.
+Known sentences are looked up in it, and the sequence of their identifiers is matched
+against rules.
 """
 
 from __future__ import annotations
@@ -13,30 +14,52 @@ from pyspark.sql import functions as F
 
 from pricewise.llm.text import ascii_lower
 
-# Identifier -> pattern over a whole normalised sentence (lower case, words divided by one space).
+# What stands before the name of a licence that is granted; \G lets a second name follow the first ("MIT or Apache").
+_UNDER = (
+    r"(?:(?:(?:released|licen[sc]ed|distributed|available|provided) |licen[sc]es this file )(?:to you )?(?:under|with) "
+    r"(?:the terms of )?(?:either )?(?:of )?|\G (?:and|or) )(?:the |an? )?"
+)
+_GPL = r"gnu general public licen[sc]e "
+_CC = _UNDER + r"(?:cc|creative commons) (?:by|attribution)"
+_NC, _SA, _ND = r" (?:nc|non ?commercial)", r" (?:sa|share ?alike)", r" (?:nd|no ?deriv(?:ative)?s?(?: works)?)"
+
+
+def _gpl_notice(version: int) -> str:
+    return (
+        rf"under the terms of the {_GPL}(?:version {version} as published by the free software foundation"
+        rf"|as published by the free software foundation (?:either )?version {version})"
+    )
+
+
+# Identifier -> pattern in a text of lower-case words divided by one space; of two that fit, the first counts.
 SENTENCES = {
-    "mit_name": r"(released|licensed|distributed|available|provided)?( under| with)?( the| an)? ?(mit|expat) licen[sc]e",
-    "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy .*",
-    "mit_condition": r"the above copyright notice and this permission notice .*shall be included in all copies .*",
-    "apache_name": r"(this .* is )?(released|licensed) under the apache licen[sc]e,? version 2 0( the license)?",
-    "apache_comply": r"you may not use this (file|work) except in compliance with the licen[sc]e",
-    "apache_as_is": r"unless required by applicable law or agreed to in writing .*",
-    "gpl3_name": r".*(licensed|released|distributed) under the (terms of the )?gnu general public licen[sc]e,? "
-                 r"(version|v) ?3( 0)?( only| or later)?",
-    "gpl2_name": r".*(licensed|released|distributed) under the (terms of the )?gnu general public licen[sc]e,? "
-                 r"(version|v) ?2( 0)?( only| or later)?",
-    "gpl_redistribute": r"(this program|.*) is free software you can redistribute it and or modify it under the terms "
-                        r"of the gnu general public licen[sc]e as published by the free software foundation .*",
-    "gpl_version_3": r".*free software foundation either version 3 of the licen[sc]e .*",
-    "gpl_version_2": r".*free software foundation either version 2 of the licen[sc]e .*",
-    "bsd_redistribute": r"redistribution and use in source and binary forms with or without modification are permitted .*",
-    "bsd_endorse": r".*neither the name of .* may be used to endorse or promote products.*",
-    "as_is": r"(the|this) software is provided (by .* )?as is .*",
-    "cc_by": r".*(licensed|released|available) under (a |the )?(cc by|creative commons attribution)( licen[sc]e)?( \d \d)?( .*licen[sc]e)?",
-    "cc_by_sa": r".*(licensed|released|available) under (a |the )?(cc by sa|creative commons attribution sharealike)( \d \d)?( .*licen[sc]e)?",
-    "cc_by_nc": r".*(licensed|released|available) under (a |the )?(cc by nc|creative commons attribution noncommercial)( \d \d)?( .*licen[sc]e)?",
-    "mpl_name": r".*subject to the terms of the mozilla public licen[sc]e v(ersion)? ?2 0",
+    "mit_name": _UNDER + r"(?:mit|expat) licen[sc]e",
+    "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
+    "mit_condition": r"the above copyright notice and this permission notice (?:\S+ ){0,9}?shall be included in all copies",
+    "apache_name": _UNDER + r"apache licen[sc]e (?:version |v ?)?2 0",
+    "apache_comply": r"you may not use this (?:file|work) except in compliance with the licen[sc]e",
+    "apache_as_is": r"unless required by applicable law or agreed to in writing",
+    "gpl_version_3": _gpl_notice(3),
+    "gpl_version_2": _gpl_notice(2),
+    "gpl3_name": _UNDER + _GPL + r"(?:version |v ?)3",
+    "gpl2_name": _UNDER + _GPL + r"(?:version |v ?)2",
+    "gpl_redistribute": rf"under the terms of the {_GPL}as published by the free software foundation",
+    "bsd_redistribute": r"redistribution and use in source and binary forms with or without modification are permitted",
+    "bsd_endorse": r"neither the names? of (?:\S+ ){1,40}?may be used to endorse or promote products",
+    "as_is": r"software is provided (?:by (?:\S+ ){1,40}?)?as is",
+    "cc_by_nc_sa": _CC + _NC + _SA,
+    "cc_by_nc_nd": _CC + _NC + _ND,
+    "cc_by_nc": _CC + _NC,
+    "cc_by_sa": _CC + _SA,
+    "cc_by_nd": _CC + _ND,
+    "cc_by": _CC,
+    "mpl_name": r"subject to the terms of the mozilla public licen[sc]e v(?:ersion)? ?2 0",
 }
+# A line or sentence that only names the licence, as above its text.
+_MIT_TITLE = (
+    r"(?m)(?:^|[.!?;]\s)[^\p{L}\p{N}\n]*(?:(?:under|with) )?(?:the |an )?(?:mit|expat) licen[sc]e(?: \(mit\))?"
+    r"[^\p{L}\p{N}\n]*(?:$|[.!?;]\s)"
+)
 
 
 @dataclass(frozen=True)
@@ -59,54 +82,50 @@ RULES = (
     LicenceRule("GPL-2.0", ("gpl_version_2",)),
     LicenceRule("BSD-3-Clause", ("bsd_redistribute", "bsd_endorse", "as_is")),
     LicenceRule("BSD-2-Clause", ("bsd_redistribute", "as_is")),
+    LicenceRule("CC-BY-NC-SA", ("cc_by_nc_sa",)),
+    LicenceRule("CC-BY-NC-ND", ("cc_by_nc_nd",)),
     LicenceRule("CC-BY-SA", ("cc_by_sa",)),
     LicenceRule("CC-BY-NC", ("cc_by_nc",)),
+    LicenceRule("CC-BY-ND", ("cc_by_nd",)),
     LicenceRule("CC-BY", ("cc_by",)),
     LicenceRule("MPL-2.0", ("mpl_name",)),
 )
-# A sentence without any of these is not looked up.
-_HINT = r"licen[sc]|permi|redistribut|copyright|as is|law|endorse"
+# Every known sentence holds one of these; texts without any are not searched.
+_HINT = r"licen[sc]|permission|redistribut|applicable|endorse|software|creative|cc.by"
 
 
 def _identifier(sentence: Column) -> Column:
-    """Identifier of a normalised sentence; NULL for an unknown one."""
-    known = F.when(~sentence.rlike(_HINT), F.lit(None))
-    for name, pattern in SENTENCES.items():
-        known = known.when(sentence.rlike(f"^(?:{pattern})$"), F.lit(name))
+    """Identifier of a sentence that one of the patterns has found."""
+    known = F.lit(None).cast("string")
+    for name, pattern in reversed(SENTENCES.items()):
+        known = F.when(sentence.rlike(f"^(?:{pattern})$"), F.lit(name)).otherwise(known)
     return known
 
 
-def _identifiers(text: Column, ends: str) -> Column:
-    """Known sentences of ``text`` in order, cut at ``ends``."""
-    normal = F.transform(
-        F.filter(F.split(text, ends), lambda x: ascii_lower(x).rlike(_HINT)),
-        lambda x: F.btrim(F.regexp_replace(ascii_lower(x), r"[^\p{L}\p{N}]+", " ")),
-    )
-    return F.filter(F.transform(normal, _identifier), lambda x: x.isNotNull())
+def _identifiers(text: Column) -> Column:
+    """Known sentences of the lower-case ``text`` in order; a title comes first."""
+    words = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
+    any_known = "|".join(SENTENCES.values())
+    found = F.transform(F.regexp_extract_all(words, F.lit(rf"(?:\b|\G)(?:{any_known})\b"), F.lit(0)), _identifier)
+    title = F.when(text.rlike(_MIT_TITLE), F.array(F.lit("mit_name"))).otherwise(F.array().cast("array<string>"))
+    return F.when(text.rlike(_HINT), F.concat(title, found)).otherwise(F.array().cast("array<string>"))
 
 
 def find_licences(docs: DataFrame, rules: tuple[LicenceRule, ...] = RULES) -> DataFrame:
     """Add ``licence_sentences`` and ``licences`` (arrays of strings) to every document.
 
-    A text is cut at sentence ends twice, once with every line on its own (notices in
-    prose) and once with lines joined (wrapped licence texts), and rules are matched
-    against either sequence. BSD-2-Clause is left out where BSD-3-Clause holds. A NULL
-    or empty text has neither; columns of these names are replaced.
+    Sentences are found wrapped or on one line, and several in one sentence of the text.
+    BSD-2-Clause is left out where BSD-3-Clause holds. A NULL or empty text has neither;
+    columns of these names are replaced.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    by_line = F.concat(F.lit(" "), F.array_join(_identifiers(text, r"[.!?;](?=\s|$)|\n"), " "), F.lit(" "))
-    joined = F.concat(F.lit(" "), F.array_join(_identifiers(text, r"[.!?;](?=\s|$)"), " "), F.lit(" "))
-    found = docs.withColumns({"by_line": by_line, "joined": joined})
+    text = ascii_lower(F.coalesce(F.col("text"), F.lit("")))
+    found = docs.withColumn("licence_sentences", _identifiers(text))
+    sequence = F.concat(F.lit(" "), F.array_join("licence_sentences", " "), F.lit(" "))
     licences = [
-        F.when(F.col("by_line").rlike(pattern) | F.col("joined").rlike(pattern), F.lit(rule.licence))
-        for rule in rules
-        for pattern in [" " + " (?:.* )?".join(rule.sentences) + " "]
+        F.when(sequence.rlike(" " + " (?:.* )?".join(rule.sentences) + " "), F.lit(rule.licence)) for rule in rules
     ]
     names = F.array_distinct(F.array_compact(F.array(*licences)))
-    both = F.filter(
-        F.array_distinct(F.split(F.concat("by_line", "joined"), " ")), lambda x: x != ""
-    )
-    return found.withColumns({
-        "licence_sentences": both,
-        "licences": F.when(F.array_contains(names, "BSD-3-Clause"), F.array_remove(names, "BSD-2-Clause")).otherwise(names),
-    }).drop("by_line", "joined")
+    return found.withColumn(
+        "licences",
+        F.when(F.array_contains(names, "BSD-3-Clause"), F.array_remove(names, "BSD-2-Clause")).otherwise(names),
+    ).withColumn("licence_sentences", F.array_distinct("licence_sentences"))
