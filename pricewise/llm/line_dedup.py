@@ -14,7 +14,9 @@ def _line_hash(line: Column, min_chars: int) -> Column:
     return F.when(F.length(key) >= min_chars, F.struct(F.xxhash64(key), F.xxhash64(F.lit(1), key)))
 
 
-def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -> DataFrame:
+def drop_common_lines(
+    docs: DataFrame, min_docs: int = 10, min_chars: int = 1, copies_count: bool = True
+) -> DataFrame:
     """Drop every line whose key occurs in at least ``min_docs`` documents, in all of them.
 
     Lines are exploded to one hash per distinct line and document, counted, and the
@@ -24,14 +26,18 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -
 
     ``text`` is replaced; ``n_lines`` (before dropping) and ``n_dropped`` are added,
     replacing columns of these names. A NULL or empty text is one empty line. Each row
-    counts as a document, repeated rows included. Other columns pass through.
+    counts as a document, repeated rows included; without ``copies_count``, texts of the
+    same lines count once, so that copies alone don't make their lines common. Other
+    columns pass through.
     """
     lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n", -1)
-    hashes = docs.select(
-        F.col("doc_id").alias("id"),
-        F.explode(F.array_distinct(F.transform(lines, lambda x: _line_hash(x, min_chars)))).alias("h"),
-    ).where("h IS NOT NULL")
-    common = hashes.groupBy("h").agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs)
+    distinct_lines = F.array_distinct(F.transform(lines, lambda x: _line_hash(x, min_chars)))
+    hashes = docs.select(F.col("doc_id").alias("id"), F.explode(distinct_lines).alias("h")).where("h IS NOT NULL")
+    counted = hashes
+    if not copies_count:
+        texts = docs.select(distinct_lines.alias("lines")).distinct()
+        counted = texts.select(F.explode("lines").alias("h")).where("h IS NOT NULL")
+    common = counted.groupBy("h").agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs)
     drops = (
         hashes.join(common.select("h"), "h")
         .groupBy(F.col("id").alias("drop_id"))
