@@ -1,4 +1,4 @@
-"""Find credentials in texts, linking the parts of a login that stand near each other.
+"""Find credentials in texts, linking the parts of a login that stand together.
 
 Strong patterns are reported wherever they occur. Weak ones (a user name, a short
 password, a host) mean little alone, so they are reported only when complementary
@@ -22,17 +22,21 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
+# No letter or digit before the name, but prefixes such as DB_ may stand there.
+_NAME = r"(?<![A-Za-z0-9])"
 IDENTIFIER = re.compile(
-    r"""\b(?:user(?:_?name)?|login|account|client_?id|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""",
+    _NAME + r"""(?:user(?:_?name)?|login|account|client_?id|(?<!secret[_-])access[_-]?key(?:[_-]?id)?)"""
+    r"""["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""",
     re.I | re.A,
 )
 SECRET = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase)?|pwd|secret(?:_?key)?|private_?key|auth)["']?\x20*[:=]\x20*["']?[^\s"']{6,}""",
+    _NAME + r"""(?:pass(?:word|wd|phrase)?|pwd|secret(?:(?:[_-]?access)?[_-]?key)?|private_?key|auth)"""
+    r"""["']?\x20*[:=]\x20*["']?[^\s"']{6,}""",
     re.I | re.A,
 )
 ENDPOINT = re.compile(
-    r"""\b(?:https?|ftp|ssh|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+"""
-    r"""|\b(?:host(?:name)?|endpoint|server)["']?\x20*[:=]\x20*["']?[\w.-]{4,}(?::\d+)?""",
+    r"""\b(?:https?|ftp|ssh|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+|"""
+    + _NAME + r"""(?:host(?:name)?|endpoint|server)["']?\x20*[:=]\x20*["']?[\w.-]{4,}(?::\d+)?""",
     re.I | re.A,
 )
 SCOPE_END = re.compile(r"\n[\x20\t\r]*\n")
@@ -49,19 +53,12 @@ def strong_spans(text: str) -> list[Span]:
     return found
 
 
-def _near(spans: list[Span], parts: list[Span], reach: int) -> list[bool]:
-    """For each of ``spans`` whether one of the start-ordered ``parts`` begins within ``reach`` of it."""
-    starts = [start for _, start, _ in parts]
-    return [bisect_left(starts, s - reach) < bisect_right(starts, e + reach) for _, s, e in spans]
-
-
-def linked_spans(text: str, strong: list[Span], reach: int) -> list[Span]:
+def linked_spans(text: str, strong: list[Span]) -> list[Span]:
     """Weak identifiers, secrets and endpoints whose complement lies in the same scope.
 
-    A scope is a stretch between blank lines, and parts are at most ``reach`` characters
-    apart. An identifier needs a secret, a secret needs an identifier, and an endpoint
-    needs both; strong finds count as parts. Each part looks up its neighbours in the
-    ordered list of the other kind, so no pairs are formed.
+    A scope is a stretch between blank lines. An identifier needs a secret, a secret needs
+    an identifier, and an endpoint needs both; strong finds count as parts. Parts are
+    gathered by scope, so no pairs are formed.
     """
     taken: list[list[int]] = []  # stretches that strong finds cover, in order
     for start, end in sorted((s, e) for _, s, e in strong):
@@ -78,8 +75,8 @@ def linked_spans(text: str, strong: list[Span], reach: int) -> list[Span]:
         return [(kind, *m.span()) for m in pattern.finditer(text) if free(*m.span())]
 
     ids, keys = weak("identifier", IDENTIFIER), weak("secret", SECRET)
-    ids_all = sorted(ids + [x for x in strong if x[0] == "access"], key=lambda x: x[1])
-    keys_all = sorted(keys + [x for x in strong if x[0] != "access"], key=lambda x: x[1])
+    ids_all = ids + [x for x in strong if x[0] == "access"]
+    keys_all = keys + [x for x in strong if x[0] != "access"]
     if not ids_all or not keys_all:
         return []
     ends = [m.start() for m in SCOPE_END.finditer(text)]
@@ -89,14 +86,12 @@ def linked_spans(text: str, strong: list[Span], reach: int) -> list[Span]:
             scopes.setdefault(bisect_right(ends, span[1]), ([], [], []))[slot].append(span)
     found: list[Span] = []
     for own_ids, own_keys, hosts in scopes.values():
-        found += [x for x, ok in zip(own_ids, _near(own_ids, own_keys, reach)) if ok and x[0] == "identifier"]
-        found += [x for x, ok in zip(own_keys, _near(own_keys, own_ids, reach)) if ok and x[0] == "secret"]
-        both = zip(hosts, _near(hosts, own_ids, reach), _near(hosts, own_keys, reach))
-        found += [x for x, near_id, near_key in both if near_id and near_key]
+        if own_ids and own_keys:
+            found += [x for x in own_ids + own_keys + hosts if x[0] in ("identifier", "secret", "endpoint")]
     return found
 
 
-def find_secrets(docs: DataFrame, reach: int = 400) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``secrets``: array<struct<kind, start, end>> ordered by start, then kind.
 
     Positions are code points, ends exclusive. Kinds: assign, access and hex (reported
@@ -111,7 +106,7 @@ def find_secrets(docs: DataFrame, reach: int = 400) -> DataFrame:
             out = []
             for text in batch:
                 strong = strong_spans(text) if text else []
-                spans = strong + (linked_spans(text, strong, reach) if text else [])
+                spans = strong + (linked_spans(text, strong) if text else [])
                 spans.sort(key=lambda x: (x[1], KINDS.index(x[0])))
                 out.append([{"kind": k, "start": s, "end": e} for k, s, e in spans])
             yield pd.Series(out, dtype=object)
