@@ -21,7 +21,9 @@ DROPPED = frozenset(
     "nav footer aside form script style noscript template head title button select textarea iframe svg "
     "object canvas dialog menu".split()
 )
-# Words of a class or id that mark an element as one of these.
+# Those of them whose text no reader sees as such.
+UNSEEN = DROPPED - frozenset("nav footer aside form menu dialog".split())
+# Classes, ids and roles that mark an element as one of these. Only whole names count: "has-sidebar" is a page's wrapper.
 DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
     "disqus footer menu nav navbar navigation newsletter notice pagination popup promo related share "
@@ -29,10 +31,36 @@ DROPPED_NAMES = frozenset(
 )
 
 
+COMMENTS = frozenset("comment comments disqus".split())
+
+_CELLS = frozenset("tr tbody thead tfoot".split())
+_ITEMS = _CELLS | {"li", "dt", "dd", "td", "th"}
+_BLOCKS = frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 "
+    "h4 h5 h6 header hgroup hr main menu nav ol p pre search section table ul".split()
+)
+_LISTS, _TABLES = frozenset(("ul", "ol", "menu")), frozenset(("table",))
+# Elements that need no end tag: the start tags that end them, and the elements around them, whose end does too.
+OPEN_ENDED = {
+    "p": (_BLOCKS | _ITEMS, _BLOCKS - {"p", "hr"} | _ITEMS | {"body", "html"}),
+    "li": (frozenset(("li",)), _LISTS),
+    "dt": (frozenset(("dt", "dd")), frozenset(("dl",))),
+    "dd": (frozenset(("dt", "dd")), frozenset(("dl",))),
+    "tr": (_CELLS, _TABLES),
+    "td": (_CELLS | {"td", "th"}, _TABLES),
+    "th": (_CELLS | {"td", "th"}, _TABLES),
+    "head": (_BLOCKS | _ITEMS | INLINE, frozenset(("template", "noscript", "html"))),
+}
+
+
 class _Lines(HTMLParser):
-    """Turns parser events into lines: (text, tags, characters in links, article number)."""
+    """Turns parser events into lines: (text, tags, characters in links, article number).
+
+    ``wrappers`` are positions of elements to keep although they look like clutter; None
+    keeps all that may be wrappers.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[tuple[int, int]] | None = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, int]] = []
         self._parts: list[str] = []
@@ -40,6 +68,18 @@ class _Lines(HTMLParser):
         self._articles = self._article = 0
         self._open_articles: list[int] = []
         self._dropped: tuple[str, int] | None = None  # the element being left out and its depth
+        self._nested = 0  # elements open in it that may hold others of its kind
+        self._unseen = 0  # elements open in it whose text no reader sees
+        self._in_link = False
+        self._wrappers = wrappers
+        self._place: tuple[int, int] | None = None  # where it starts, if it may be a wrapper
+        self.seen = 0  # characters outside links, dropped ones included
+        self.held: dict[tuple[int, int], int] = {}  # those of each dropped element that may be a wrapper
+
+    def _drop(self, tag: str, wrapper: bool) -> None:
+        self._dropped = (tag, 1)
+        self._nested, self._unseen = 0, int(tag in UNSEEN)
+        self._place = self.getpos() if wrapper else None
         self._in_link = False
 
     def end_line(self) -> None:
@@ -53,22 +93,31 @@ class _Lines(HTMLParser):
         if tag in ("article", "main") or tag == "body":
             self._dropped = None  # an element left open before the content ends here
         if self._dropped:
-            if tag == self._dropped[0]:
-                self._dropped = (tag, self._dropped[1] + 1)
-            return
+            root = self._dropped[0]
+            starts, around = OPEN_ENDED.get(root, ((), ()))
+            if self._nested or tag not in starts:
+                self._nested += tag in around
+                self._unseen += tag in UNSEEN
+                self._in_link |= tag == "a"
+                if tag == root:
+                    self._dropped = (tag, self._dropped[1] + 1)
+                return
+            self._dropped, self._in_link = None, False
         self._tags += 1
         if tag not in INLINE:
             self.end_line()
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        named = names and not DROPPED_NAMES.isdisjoint(names.replace("-", " ").replace("_", " ").split())
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower().split()
+        named = not DROPPED_NAMES.isdisjoint(names)
+        wrapper = tag == "form" or (tag not in DROPPED and COMMENTS.isdisjoint(names))
+        kept = wrapper and (self._wrappers is None or self.getpos() in self._wrappers)
         if tag in ("article", "main"):
             self._articles += 1
             self._open_articles.append(self._article)
             self._article = self._articles
-        elif tag not in VOID and tag != "body" and (
+        elif tag not in VOID and tag not in ("html", "body") and not kept and (
             tag in DROPPED or named or (tag == "header" and not self._article)
         ):
-            self._dropped = (tag, 1)
+            self._drop(tag, wrapper)
         elif tag == "a":
             self._in_link = True
 
@@ -78,10 +127,18 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self._dropped:
-            if tag == self._dropped[0]:
-                depth = self._dropped[1] - 1
-                self._dropped = (tag, depth) if depth else None
-            return
+            root, depth = self._dropped
+            around = OPEN_ENDED[root][1] if root in OPEN_ENDED else ()
+            self._in_link &= tag != "a"
+            self._unseen -= tag in UNSEEN and self._unseen > 0
+            if tag in around and not self._nested:
+                self._dropped = None  # the element around it ends, which is handled below
+            else:
+                self._nested -= tag in around
+                if tag == root:
+                    ends = not self._nested if around else depth == 1
+                    self._dropped = None if ends else (tag, depth - 1)
+                return
         self._tags += 1
         if tag == "a":
             self._in_link = False
@@ -91,10 +148,14 @@ class _Lines(HTMLParser):
             self._article = self._open_articles.pop()
 
     def handle_data(self, data: str) -> None:
+        size = 0 if self._in_link or (self._dropped and self._unseen) else len(data.strip())
+        self.seen += size
         if not self._dropped:
             self._parts.append(data)
             if self._in_link:
                 self._linked += len(data)
+        elif self._place:
+            self.held[self._place] = self.held.get(self._place, 0) + size
 
 
 def _smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -105,6 +166,25 @@ def _smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
     return total / np.convolve(np.ones(len(values)), kernel)[reach:reach + len(values)]
 
 
+def _lines(html: str) -> list[tuple[str, int, int, int]]:
+    """Lines of a page without clutter; an element with most of the page's text is none.
+
+    Each pass finds the outermost such element. Where many are nested, the last pass keeps
+    every element that may be one, so that no text is lost.
+    """
+    wrappers: frozenset[tuple[int, int]] | None = frozenset()
+    for left in reversed(range(8)):
+        parser = _Lines(wrappers)
+        parser.feed(html)
+        parser.close()
+        parser.end_line()
+        found = {place for place, size in parser.held.items() if 2 * size > parser.seen}
+        if not found:
+            break
+        wrappers = wrappers | found if left > 1 else None
+    return parser.lines
+
+
 def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.5) -> str:
     """Main text of one page; an empty string for NULL, empty or textless pages.
 
@@ -114,11 +194,7 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.5) -> s
     without one, the lines from the cluster's first to its last are, but for link lists,
     with the lines before and after as far as they hold no links.
     """
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_line()
-    lines = parser.lines
+    lines = _lines(html or "")
     if not lines:
         return ""
     own = np.array([len(text) - min(linked, len(text)) for text, _, linked, _ in lines], dtype=float)
