@@ -17,6 +17,7 @@ from pricewise.llm.ngram_join import link_near_duplicates
 from pricewise.llm.quality_model import fit_quality_model, score_quality
 from pricewise.llm.quality_rules import apply_quality_rules
 from pricewise.llm.secrets import find_secrets
+from pricewise.llm.source_audit import audit_sources
 from pricewise.llm.source_mixing import mix_sources, source_rates
 from pricewise.llm.substring_dedup import remove_repeated_passages
 from pricewise.llm.text import read_text_table
@@ -108,3 +109,8 @@ def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the 200-byte passages that occur twice or more, as counts and a digest."""
     cut = remove_repeated_passages(read_text_table(spark, root, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return audit_sources(read_text_table(spark, root, "documents").select("doc_id", "text", "lang", "source"))
