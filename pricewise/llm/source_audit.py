@@ -8,12 +8,12 @@ the counts of the chunk, so no text is tokenised twice.
 from __future__ import annotations
 
 import uuid
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,40 +38,50 @@ def count_chunks(docs: DataFrame, min_docs: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            uses: dict[tuple, Counter] = defaultdict(Counter)
-            holders: dict[str, dict[bytes, list[int]]] = defaultdict(lambda: defaultdict(list))
-            columns = (batch.column(name).to_pylist() for name in ("row", "lang", "source", "text"))
-            for row, lang, source, text in zip(*columns):
-                chunks = text.split()
-                uses[lang, source].update(chunks)
-                found = holders[lang]
-                for chunk in set(chunks):
-                    found[chunk].append(row)
-            for (lang, source), found in uses.items():
-                yield _chunk_rows(lang, source, list(found), n=list(found.values()))
-            for lang, found in holders.items():
-                rows = list(found.values())
-                yield _chunk_rows(
-                    lang, None, list(found), docs=[len(r) for r in rows],
-                    ids=[r if len(r) < min_docs else None for r in rows],
-                )
-
-    return docs.withColumn("text", F.col("text").cast("binary")).mapInArrow(count, CHUNK_COUNTS)
-
-
-def _chunk_rows(lang: str, source: str | None, chunks: list[bytes], n=None, docs=None, ids=None) -> pa.RecordBatch:
-    size = len(chunks)
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([lang] * size, pa.string()),
-            pa.array([source] * size, pa.string()),
-            pa.array(chunks, pa.binary()).cast(pa.string()),
-            pa.array(n or [None] * size, pa.int64()),
-            pa.array(docs or [None] * size, pa.int64()),
-            pa.array(ids or [None] * size, pa.list_(pa.int64())),
-        ],
-        names=["lang", "source", "chunk", "n", "docs", "ids"],
-    )
+            if batch.num_rows:
+                yield from _count_batch(batch.sort_by([("lang", "ascending"), ("source", "ascending")]), min_docs)
+
+    return docs.mapInArrow(count, CHUNK_COUNTS)
+
+
+def _count_batch(batch: pa.RecordBatch, min_docs: int) -> Iterator[pa.RecordBatch]:
+    """The two kinds of rows for texts sorted by language and source."""
+    pieces = pc.ascii_split_whitespace(batch["text"])
+    chunks = pieces.flatten().dictionary_encode()
+    doc = np.repeat(np.arange(len(batch)), pc.list_value_length(pieces).to_numpy(zero_copy_only=False))
+    size = len(batch)
+    places = np.sort(chunks.indices.to_numpy().astype(np.int64) * size + doc)
+    first = _starts(places)
+    code, doc = np.divmod(places[first], size)
+    times = np.diff(first, append=len(places))
+    lang, source = (batch[c].dictionary_encode().indices.to_numpy() for c in ("lang", "source"))
+
+    at = _starts(code, lang[doc], source[doc])
+    if not len(at):
+        return
+    yield _chunk_rows(batch, chunks, code[at], doc[at], source=batch["source"].take(pa.array(doc[at])), n=np.add.reduceat(times, at))
+    at = _starts(code, lang[doc])
+    docs = np.diff(at, append=len(code))
+    rare = np.repeat(docs < min_docs, docs)
+    offsets = np.concatenate([[0], np.cumsum(np.where(docs < min_docs, docs, 0))])
+    ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), batch["row"].take(pa.array(doc[rare])))
+    yield _chunk_rows(batch, chunks, code[at], doc[at], docs=docs, ids=ids)
+
+
+def _starts(*keys: np.ndarray) -> np.ndarray:
+    """Where a run of equal keys begins."""
+    new = np.zeros(len(keys[0]), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(new)
+
+
+def _chunk_rows(batch: pa.RecordBatch, chunks: pa.DictionaryArray, code: np.ndarray, doc: np.ndarray, **given) -> pa.RecordBatch:
+    types = {"source": pa.string(), "n": pa.int64(), "docs": pa.int64(), "ids": pa.list_(pa.int64())}
+    columns = {name: pa.array(given[name], kind) if name in given else pa.nulls(len(code), kind) for name, kind in types.items()}
+    columns |= {"lang": batch["lang"].take(pa.array(doc)), "chunk": chunks.dictionary.take(pa.array(code))}
+    return pa.RecordBatch.from_pydict({name: columns[name] for name in ("lang", "source", "chunk", "n", "docs", "ids")})
 
 
 def count_terms(chunks: DataFrame, min_docs: int) -> DataFrame:
@@ -87,7 +97,7 @@ def count_terms(chunks: DataFrame, min_docs: int) -> DataFrame:
     in_language = F.sum("docs").over(Window.partitionBy("chunk", "lang"))
     no_doc = F.array(F.lit(None).cast("long"))
     uses = (
-        chunks.join(terms.where(F.size("terms") > 0), "chunk")
+        chunks.join(terms, "chunk")
         .withColumn("common", F.col("source").isNull() & (in_language >= min_docs))
         .withColumn("doc", F.explode(F.when(F.col("source").isNotNull() | F.col("common"), no_doc).otherwise(F.col("ids"))))
         .select("lang", "source", "n", "common", "doc", F.explode("terms").alias("term"))
