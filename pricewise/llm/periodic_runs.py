@@ -9,7 +9,7 @@ evenly spaced ones leave one or two periods to try.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pricewise.llm.text import WORD
 
 # Words searched at once; a longer text is searched alone.
-SEQUENCE_WORDS = 300_000
+SEQUENCE_WORDS = 100_000
 RUNS = "array<struct<start:long,length:long,period:long>>"
 
 
@@ -196,6 +196,21 @@ def _search(texts: list[list[str]], rule: RunRule) -> Iterator[tuple[np.ndarray,
         yield own, [w for w, keep in zip(words, kept[start:]) if keep] if len(own) else words
 
 
+def _parts(texts: Iterable[str | None]) -> Iterator[list[list[str]]]:
+    """The words of the texts, in lists of texts that are searched together."""
+    part: list[list[str]] = []
+    size = 0
+    for text in texts:
+        words = WORD.findall(text) if text else []
+        if part and size + len(words) > SEQUENCE_WORDS:
+            yield part
+            part, size = [], 0
+        part.append(words)
+        size += len(words)
+    if part:
+        yield part
+
+
 def collapse_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     """Add ``n_words``, ``runs`` and ``collapsed`` to texts.
 
@@ -208,15 +223,8 @@ def collapse_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     @F.pandas_udf(f"struct<n_words:long,runs:{RUNS},collapsed:string>")
     def collapse(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [WORD.findall(text) if text else [] for text in batch]
             done: list[tuple] = []
-            while len(done) < len(texts):
-                part, size = [], 0
-                for words in texts[len(done):]:
-                    if part and size + len(words) > SEQUENCE_WORDS:
-                        break
-                    part.append(words)
-                    size += len(words)
+            for part in _parts(batch):
                 for words, (runs, kept) in zip(part, _search(part, rule)):
                     named = [dict(zip(("start", "length", "period"), run)) for run in runs.tolist()]
                     done.append((len(words), named, " ".join(kept)))

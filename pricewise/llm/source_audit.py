@@ -7,6 +7,7 @@ the counts of the chunk, so no text is tokenised twice.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -17,55 +18,55 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewise.llm.text import ascii_lower
+from pricewise.llm.text import ASCII_LOWER
 from pricewise.sources.checkpoints import checkpoint_root
 from pricewise.sources.files import write_new_table
 
 # Letters A-Z and a-z and everything beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-CHUNK_COUNTS = "lang string, source string, chunk string, n long, docs long, ids array<long>"
-SHARE_OF = 1_000_000_000
+TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+# Stands for the documents of a chunk that too many have to list them.
+MANY = -1
 BLOCK_CELLS = 1_000_000
 
 
 def count_chunks(docs: DataFrame, min_docs: int) -> DataFrame:
-    """Chunk counts of each Arrow batch of (row, lang, source, text), as two kinds of rows.
+    """How often each chunk of the texts occurs, from (row, lang, source, text).
 
-    Rows with a source hold the occurrences ``n`` of a chunk there. Rows without one hold
-    the number of ``docs`` of the language that have the chunk, and which they are if
-    fewer than ``min_docs``.
+    Each Arrow batch gives a row per document for chunks that few of its documents have,
+    and a row per source without ``doc`` for the others. ``docs`` is the number of
+    documents that a row stands for.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield from _count_batch(batch.sort_by([("lang", "ascending"), ("source", "ascending")]), min_docs)
+                yield _count_batch(batch.sort_by([("lang", "ascending"), ("source", "ascending")]), min_docs)
 
-    return docs.mapInArrow(count, CHUNK_COUNTS)
+    return docs.mapInArrow(count, "lang string, source string, chunk string, n long, docs long, doc long")
 
 
-def _count_batch(batch: pa.RecordBatch, min_docs: int) -> Iterator[pa.RecordBatch]:
-    """The two kinds of rows for texts sorted by language and source."""
+def _count_batch(batch: pa.RecordBatch, min_docs: int) -> pa.RecordBatch:
+    """Chunk counts of texts that are sorted by language and source."""
     pieces = pc.ascii_split_whitespace(batch["text"])
     chunks = pieces.flatten().dictionary_encode()
     doc = np.repeat(np.arange(len(batch)), pc.list_value_length(pieces).to_numpy(zero_copy_only=False))
-    size = len(batch)
-    places = np.sort(chunks.indices.to_numpy().astype(np.int64) * size + doc)
+    places = np.sort(chunks.indices.to_numpy().astype(np.int64) * len(batch) + doc)
     first = _starts(places)
-    code, doc = np.divmod(places[first], size)
+    code, doc = np.divmod(places[first], len(batch))
     times = np.diff(first, append=len(places))
-    lang, source = (batch[c].dictionary_encode().indices.to_numpy() for c in ("lang", "source"))
-
-    at = _starts(code, lang[doc], source[doc])
-    if not len(at):
-        return
-    yield _chunk_rows(batch, chunks, code[at], doc[at], source=batch["source"].take(pa.array(doc[at])), n=np.add.reduceat(times, at))
-    at = _starts(code, lang[doc])
-    docs = np.diff(at, append=len(code))
-    rare = np.repeat(docs < min_docs, docs)
-    offsets = np.concatenate([[0], np.cumsum(np.where(docs < min_docs, docs, 0))])
-    ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), batch["row"].take(pa.array(doc[rare])))
-    yield _chunk_rows(batch, chunks, code[at], doc[at], docs=docs, ids=ids)
+    lang, source = (batch[c].dictionary_encode().indices.to_numpy()[doc].astype(np.int64) for c in ("lang", "source"))
+    holders = np.diff(_starts(code, lang), append=len(code))
+    rare = np.repeat(holders < min_docs, holders)
+    at = _starts(code, lang, np.where(rare, doc, -1 - source))
+    chosen = pa.array(doc[at])
+    return pa.RecordBatch.from_pydict({
+        "lang": batch["lang"].take(chosen),
+        "source": batch["source"].take(chosen),
+        "chunk": chunks.dictionary.take(pa.array(code[at])),
+        "n": np.add.reduceat(times, at) if len(at) else times,
+        "docs": np.diff(at, append=len(code)),
+        "doc": pc.if_else(pa.array(rare[at]), batch["row"].take(chosen), pa.scalar(None, pa.int64())),
+    })
 
 
 def _starts(*keys: np.ndarray) -> np.ndarray:
@@ -77,40 +78,46 @@ def _starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _chunk_rows(batch: pa.RecordBatch, chunks: pa.DictionaryArray, code: np.ndarray, doc: np.ndarray, **given) -> pa.RecordBatch:
-    types = {"source": pa.string(), "n": pa.int64(), "docs": pa.int64(), "ids": pa.list_(pa.int64())}
-    columns = {name: pa.array(given[name], kind) if name in given else pa.nulls(len(code), kind) for name, kind in types.items()}
-    columns |= {"lang": batch["lang"].take(pa.array(doc)), "chunk": chunks.dictionary.take(pa.array(code))}
-    return pa.RecordBatch.from_pydict({name: columns[name] for name in ("lang", "source", "chunk", "n", "docs", "ids")})
+def split_chunks(chunks: DataFrame) -> DataFrame:
+    """The rows of ``chunks``, sorted by chunk, with each of its terms instead of the chunk.
+
+    Each distinct chunk is split once, or once per Arrow batch where its rows span several.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chunk = batch["chunk"].dictionary_encode()
+            terms = pa.array([_terms(c) for c in chunk.dictionary.to_pylist()], pa.list_(pa.string())).take(chunk.indices)
+            rows = batch.take(pc.list_parent_indices(terms))
+            yield pa.RecordBatch.from_arrays(
+                [rows["lang"], terms.flatten(), *(rows[c] for c in ("source", "n", "doc"))],
+                names=["lang", "term", "source", "n", "doc"],
+            )
+
+    return chunks.mapInArrow(split, "lang string, term string, source string, n long, doc long")
+
+
+def _terms(chunk: str) -> list[str]:
+    return TERM.findall(chunk.translate(ASCII_LOWER))
 
 
 def count_terms(chunks: DataFrame, min_docs: int) -> DataFrame:
-    """(lang, term, total, sources, counts) of terms in at least ``min_docs`` documents of their language.
+    """(lang, term, source, total, n) of terms in at least ``min_docs`` documents of their language.
 
     The documents of a chunk differ from batch to batch, so their numbers add up. A term
-    that shares a chunk of ``min_docs`` documents needs no closer look; only for terms of
-    rarer chunks are the documents themselves told apart.
+    of a chunk in ``min_docs`` documents needs no closer look; only for terms of rarer
+    chunks are the documents themselves told apart.
     """
-    terms = chunks.select("chunk").distinct().select(
-        "chunk", F.regexp_extract_all(ascii_lower(F.col("chunk")), F.lit(TERM), F.lit(0)).alias("terms")
-    )
     in_language = F.sum("docs").over(Window.partitionBy("chunk", "lang"))
-    no_doc = F.array(F.lit(None).cast("long"))
-    uses = (
-        chunks.join(terms, "chunk")
-        .withColumn("common", F.col("source").isNull() & (in_language >= min_docs))
-        .withColumn("doc", F.explode(F.when(F.col("source").isNotNull() | F.col("common"), no_doc).otherwise(F.col("ids"))))
-        .select("lang", "source", "n", "common", "doc", F.explode("terms").alias("term"))
-        .groupBy("lang", "term", "source", "doc")
-        .agg(F.sum("n").alias("n"), F.max("common").alias("common"))
-    )
-    in_sources = F.collect_list(F.when(F.col("source").isNotNull(), F.struct("source", "n")))
-    return (
-        uses.groupBy("lang", "term")
-        .agg(F.sum("n").alias("total"), F.count("doc").alias("docs"), F.max("common").alias("common"), in_sources.alias("c"))
-        .where(F.col("common") | (F.col("docs") >= min_docs))
-        .select("lang", "term", "total", F.col("c.source").alias("sources"), F.col("c.n").alias("counts"))
+    spread = chunks.repartition("chunk").withColumn("in_language", in_language)
+    known = spread.withColumn("doc", F.when(F.col("in_language") < min_docs, F.col("doc")).otherwise(MANY))
+    uses = split_chunks(known).groupBy("lang", "term", "source", "doc").agg(F.sum("n").alias("n"))
+    # Both sides of the join need the same columns of ``uses``, which is so computed once.
+    spread_of_terms = uses.groupBy("lang", "term").agg(
+        F.sum(F.when(F.col("doc") == MANY, min_docs).otherwise(1)).alias("docs"), F.sum("n").alias("total")
     )
+    kept = spread_of_terms.where(F.col("docs") >= min_docs)
+    return uses.join(kept, ["lang", "term"]).groupBy("lang", "term", "source", "total").agg(F.sum("n").alias("n"))
 
 
 def shares(counts: np.ndarray, totals: np.ndarray, terms: int) -> np.ndarray:
@@ -186,12 +193,12 @@ def audit_sources(docs: DataFrame, min_docs: int = 10, top: int = 10) -> DataFra
     folder = f"{checkpoint_root(spark)}/source_audit/{uuid.uuid4().hex}"
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    chunks = write_new_table(count_chunks(numbered, min_docs), f"{folder}/chunks")
-    kept = write_new_table(count_terms(chunks, min_docs), f"{folder}/terms")
-
-    used = kept.select("lang", F.explode(F.arrays_zip("sources", "counts")).alias("u"))
-    totals = used.groupBy("lang", F.col("u.sources").alias("source")).agg(F.sum("u.counts").alias("total"))
-    sizes = kept.groupBy("lang").agg(F.count("*").alias("terms"))
+    uses = write_new_table(count_terms(count_chunks(numbered, min_docs), min_docs), f"{folder}/terms")
+    totals = uses.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    kept = uses.groupBy("lang", "term", "total").agg(F.collect_list(F.struct("source", "n")).alias("c")).select(
+        "lang", "term", "total", F.col("c.source").alias("sources"), F.col("c.n").alias("counts")
+    )
+    sizes = uses.groupBy("lang").agg(F.count_distinct("term").alias("terms"))
     groups = texts.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(sizes, "lang", "left")
     groups = groups.fillna(0, ["total", "terms"])
     known = groups.toPandas().sort_values(["lang", "source"])

@@ -1,7 +1,7 @@
 """Encode texts with a given byte-pair vocabulary, and decode them again.
 
-The words of many texts go into one trie. A word's encoding ends in a token that fits the
-encoding of the letters before it, so a walk down the trie finds the last token of every
+The distinct words of many texts form a trie. A word's encoding ends in the token that fits
+the encoding of the letters before it, so a walk down the trie finds the last token of a
 prefix once, however many words begin with it.
 """
 
@@ -11,7 +11,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 from math import inf
 
 import pandas as pd
@@ -21,9 +21,7 @@ from tokenizers import Tokenizer
 
 # A task forgets its words beyond so many and encodes them anew when they come up again.
 REMEMBERED_CHUNKS = 500_000
-# Words in a trie at a time; in sorted order, so that shared prefixes stay together.
-TRIE_WORDS = 50_000
-END = ""
+TEXTS_AT_ONCE = 500
 
 
 class Merges:
@@ -63,47 +61,60 @@ class Merges:
         return parts is None or (all(map(self.whole, parts)) and self._fits(*parts, allowed=parts))
 
 
-def encode_words(words: Iterable[str], merges: Merges) -> dict[str, list[int]]:
-    """Token ids of each word."""
-    trie: dict = {}
+def encode_words(words: list[str], merges: Merges) -> dict[str, list[int]]:
+    """Token ids of each of ``words``, which are sorted and distinct.
+
+    In sorted order, the words are a trie walked depth first: each goes down from the last
+    letter that it shares with the word before. Of the prefixes on the way down, those that
+    an encoding needs keep their last token until the walk leaves them.
+    """
+    encoded, above = {}, ""
+    path: list[str | None] = [""]
     for word in words:
-        node = trie
-        for letter in word:
-            node = node.setdefault(letter, {})
-        node[END] = word
-    encoded = {}
-    # The last token of each prefix of the current path, and the number of its letters.
-    path: list[tuple[str, int]] = [("", 0)]
-    todo = [(trie, 0, "")]
-    while todo:
-        node, depth, tail = todo.pop()
-        del path[max(depth, 1):]
-        if END in node and depth:
-            token, size = _last_token(path, tail, merges.suffix, merges)
-            ids, at = [merges.ids[token]], depth - size
-            while at:
-                token, size = path[at]
-                ids.append(merges.ids[token])
-                at -= size
-            encoded[node[END]] = ids[::-1]
-        if depth:
-            path.append(_last_token(path, tail, "", merges) if len(node) > (END in node) else ("", 0))
-        for letter, child in node.items():
-            if letter != END:
-                todo.append((child, depth + 1, (tail + letter)[-merges.longest:]))
+        shared = _shared_letters(above, word)
+        del path[shared + 1:]
+        path += [None] * (len(word) - shared)
+        token = _last_token(word, len(word), merges.suffix, path, merges)
+        ids, at = [merges.ids[token]], len(word) + len(merges.suffix) - len(token)
+        while at:
+            ids.append(merges.ids[path[at]])
+            at -= len(path[at])
+        encoded[word], above = ids[::-1], word
     return encoded
 
 
-def _last_token(path: list[tuple[str, int]], tail: str, suffix: str, merges: Merges) -> tuple[str, int]:
-    """The token that ends the encoding of a prefix with the letters ``tail`` and ``suffix`` at its end."""
-    for start in range(len(tail)):
-        token = tail[start:] + suffix
-        if token in merges.ids and merges.whole(token):
-            size = len(tail) - start
-            before = path[len(path) - size][0]
-            if not before or merges.fits(before, token):
-                return token, size
-    raise ValueError(f"the vocabulary has no token for {tail[-1]!r}")
+def _shared_letters(a: str, b: str) -> int:
+    count = 0
+    for x, y in zip(a, b):
+        if x != y:
+            break
+        count += 1
+    return count
+
+
+def _last_token(word: str, end: int, suffix: str, path: list[str | None], merges: Merges) -> str:
+    """The token that ends the encoding of the first ``end`` letters of ``word`` and ``suffix``.
+
+    It is the one that can follow the encoding of the letters before it. Prefixes that this
+    needs are settled first, the shortest ones at the bottom of the stack.
+    """
+    todo = [(end, suffix, max(0, end - merges.longest))]
+    while True:
+        end, suffix, start = todo.pop()
+        for start in range(start, end):
+            token = word[start:end] + suffix
+            if token in merges.ids and merges.whole(token):
+                before = path[start]
+                if before is None:
+                    todo += [(end, suffix, start), (start, "", max(0, start - merges.longest))]
+                    break
+                if not before or merges.fits(before, token):
+                    if not todo:
+                        return token
+                    path[end] = token
+                    break
+        else:
+            raise ValueError(f"the vocabulary has no token for {word[end - 1]!r}")
 
 
 class ChunkCoder:
@@ -128,19 +139,22 @@ class ChunkCoder:
                 out += [word for word, _ in self._cut.pre_tokenize_str(self._normal.normalize_str(piece))]
         return out
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        chunks = [text.encode().split() if text else [] for text in texts]
-        if len(self._known) > REMEMBERED_CHUNKS:
-            self._known = {}
-        new = {chunk: self._words(chunk) for chunk in set(chain.from_iterable(chunks)).difference(self._known)}
-        words = sorted({w for words in new.values() for w in words if isinstance(w, str)})
-        coded: dict[str, list[int]] = {}
-        for start in range(0, len(words), TRIE_WORDS):
-            coded |= encode_words(words[start:start + TRIE_WORDS], self._merges)
-        for chunk, words in new.items():
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The token ids of each text, a few texts at a time."""
+        for part in batched(texts, TEXTS_AT_ONCE):
+            chunks = [text.encode().split() if text else [] for text in part]
+            self._learn(set(chain.from_iterable(chunks)).difference(self._known))
+            for of_text in chunks:
+                yield b"".join(map(self._known.__getitem__, of_text))
+            if len(self._known) > REMEMBERED_CHUNKS:
+                self._known = {}
+
+    def _learn(self, chunks: set[bytes]) -> None:
+        cut = {chunk: self._words(chunk) for chunk in chunks}
+        coded = encode_words(sorted({w for words in cut.values() for w in words if isinstance(w, str)}), self._merges)
+        for chunk, words in cut.items():
             ids = chain.from_iterable([w] if isinstance(w, int) else coded[w] for w in words)
             self._known[chunk] = b"".join(i.to_bytes(4, "little") for i in ids)
-        return [b"".join(map(self._known.__getitem__, of_text)) for of_text in chunks]
 
 
 def encode_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -157,7 +171,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         coder = ChunkCoder(vocabulary)
         for texts in batches:
-            yield pd.Series(coder.encode(texts), dtype=object)
+            yield pd.Series(list(coder.encode(texts)), dtype=object)
 
     return docs.withColumn("token_ids", encode("text")).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 

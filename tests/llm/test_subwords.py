@@ -45,7 +45,7 @@ def test_same_ids_and_text_as_the_library(spark, path, library):
 
 
 def test_random_words_in_small_tries_and_after_forgetting(path, library, monkeypatch):
-    monkeypatch.setattr(subwords, "TRIE_WORDS", 700)
+    monkeypatch.setattr(subwords, "TEXTS_AT_ONCE", 70)
     monkeypatch.setattr(subwords, "REMEMBERED_CHUNKS", 3000)
     rng = random.Random(2)
     texts = [" ".join("".join(rng.choices("aabcdeeinorst'é1", k=rng.randint(1, 25))) for _ in range(20)) for _ in range(600)]
