@@ -22,7 +22,7 @@ from pricewise.llm.secrets import find_secrets
 from pricewise.llm.source_audit import audit_sources
 from pricewise.llm.source_mixing import mix_sources, source_rates
 from pricewise.llm.substring_dedup import remove_repeated_passages
-from pricewise.llm.subwords import decode_texts, encode_texts
+from pricewise.llm.subwords import encode_texts
 from pricewise.llm.text import read_text_table
 
 
@@ -123,7 +123,7 @@ def subword_encoding(spark: SparkSession, root: str, tokenizer_dir: str | None =
     """Every document encoded with a byte-pair vocabulary and decoded again, as counts and digests."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoded = encode_texts(read_text_table(spark, root, "documents").select("doc_id", "text"), vocabulary)
-    return decode_texts(encoded, vocabulary).select(
+    return encoded.select(
         "doc_id", "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),

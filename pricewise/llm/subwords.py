@@ -24,17 +24,21 @@ REMEMBERED_CHUNKS = 500_000
 TEXTS_AT_ONCE = 500
 
 
+def coded_id(number: int) -> bytes:
+    return number.to_bytes(4, "little")
+
+
 class Merges:
     """Tokens of a vocabulary, the merge that made each, and which of them can be neighbours."""
 
     def __init__(self, model: dict):
-        self.ids: dict[str, int] = model["vocab"]
+        self.coded = {token: coded_id(i) for token, i in model["vocab"].items()}
         self.suffix: str = model["end_of_word_suffix"] or ""
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self._rank = {pair: rank for rank, pair in enumerate(pairs)}
         self._parts = {left + right: (left, right) for left, right in pairs}
-        self.longest = max(map(len, self.ids))
-        self.fits = lru_cache(1 << 18)(self._fits)
+        self.longest = max(map(len, self.coded))
+        self.fits = lru_cache(1 << 17)(self._fits)
         self.whole = lru_cache(None)(self._whole)
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
@@ -61,8 +65,8 @@ class Merges:
         return parts is None or (all(map(self.whole, parts)) and self._fits(*parts, allowed=parts))
 
 
-def encode_words(words: list[str], merges: Merges) -> dict[str, list[int]]:
-    """Token ids of each of ``words``, which are sorted and distinct.
+def encode_words(words: list[str], merges: Merges) -> dict[str, bytes]:
+    """Token ids of each of ``words``, which are sorted and distinct, as little-endian 32-bit integers.
 
     In sorted order, the words are a trie walked depth first: each goes down from the last
     letter that it shares with the word before. Of the prefixes on the way down, those that
@@ -75,11 +79,11 @@ def encode_words(words: list[str], merges: Merges) -> dict[str, list[int]]:
         del path[shared + 1:]
         path += [None] * (len(word) - shared)
         token = _last_token(word, len(word), merges.suffix, path, merges)
-        ids, at = [merges.ids[token]], len(word) + len(merges.suffix) - len(token)
+        coded, at = merges.coded[token], len(word) + len(merges.suffix) - len(token)
         while at:
-            ids.append(merges.ids[path[at]])
+            coded = merges.coded[path[at]] + coded
             at -= len(path[at])
-        encoded[word], above = ids[::-1], word
+        encoded[word], above = coded, word
     return encoded
 
 
@@ -103,7 +107,7 @@ def _last_token(word: str, end: int, suffix: str, path: list[str | None], merges
         end, suffix, start = todo.pop()
         for start in range(start, end):
             token = word[start:end] + suffix
-            if token in merges.ids and merges.whole(token):
+            if token in merges.coded and merges.whole(token):
                 before = path[start]
                 if before is None:
                     todo += [(end, suffix, start), (start, "", max(0, start - merges.longest))]
@@ -117,27 +121,18 @@ def _last_token(word: str, end: int, suffix: str, path: list[str | None], merges
             raise ValueError(f"the vocabulary has no token for {word[end - 1]!r}")
 
 
-class ChunkCoder:
-    """Encodes the pieces of text between white space, each once."""
+class TextCoder:
+    """Encodes texts, each distinct piece between white space once, and decodes them."""
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
         library = Tokenizer.from_str(vocabulary)
         self._normal, self._cut = library.normalizer, library.pre_tokenizer
         self._merges = Merges(spec["model"])
-        self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self._special = {t["content"]: coded_id(t["id"]) for t in spec["added_tokens"]}
         self._split = re.compile("(" + "|".join(map(re.escape, self._special)) + ")" if self._special else "(?!)()")
         self._known: dict[bytes, bytes] = {}
-
-    def _words(self, chunk: bytes) -> list[str | int]:
-        """The words of a chunk, and ids for special tokens."""
-        out: list[str | int] = []
-        for piece in self._split.split(chunk.decode()):
-            if piece in self._special:
-                out.append(self._special[piece])
-            elif piece:
-                out += [word for word, _ in self._cut.pre_tokenize_str(self._normal.normalize_str(piece))]
-        return out
+        self._tokens = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The token ids of each text, a few texts at a time."""
@@ -149,51 +144,46 @@ class ChunkCoder:
             if len(self._known) > REMEMBERED_CHUNKS:
                 self._known = {}
 
+    def decode(self, token_ids: bytes | None) -> str:
+        return " ".join(map(self._tokens.__getitem__, memoryview(token_ids or b"").cast("I")))
+
+    def _words(self, chunk: bytes) -> list[str | bytes]:
+        """The words of a chunk, and the ids of special tokens."""
+        out: list[str | bytes] = []
+        for piece in self._split.split(chunk.decode()):
+            if piece in self._special:
+                out.append(self._special[piece])
+            elif piece:
+                out += [word for word, _ in self._cut.pre_tokenize_str(self._normal.normalize_str(piece))]
+        return out
+
     def _learn(self, chunks: set[bytes]) -> None:
         cut = {chunk: self._words(chunk) for chunk in chunks}
         coded = encode_words(sorted({w for words in cut.values() for w in words if isinstance(w, str)}), self._merges)
         for chunk, words in cut.items():
-            ids = chain.from_iterable([w] if isinstance(w, int) else coded[w] for w in words)
-            self._known[chunk] = b"".join(i.to_bytes(4, "little") for i in ids)
+            self._known[chunk] = b"".join([coded.get(w, w) for w in words])
 
 
 def encode_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
-    """Add ``token_ids``, the ids of each text as little-endian 32-bit integers, and ``n_tokens``.
+    """Add ``token_ids``, the ids of each text as little-endian 32-bit integers, ``n_tokens`` and ``decoded``.
 
     ``vocabulary_path`` is a ``tokenizers`` file of a byte-level BPE model that drops white
     space. It is read once, on the driver, and sent with the job. No start or end marks are
-    added; their names within a text become their ids, as in the library. A NULL or empty
-    text has no tokens. Columns of these two names are replaced, others pass through.
+    added; their names within a text become their ids, as in the library. ``decoded`` is
+    made from the ids alone: the tokens joined by spaces, word-end marks included, which is
+    what the library gives for a file without a decoder. A NULL or empty text has no
+    tokens. Columns of these names are replaced, others pass through.
     """
-    vocabulary = _read(vocabulary_path)
+    with open(vocabulary_path, encoding="utf-8") as file:
+        vocabulary = file.read()
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = ChunkCoder(vocabulary)
+    @F.pandas_udf("struct<token_ids:binary,decoded:string>")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        coder = TextCoder(vocabulary)
         for texts in batches:
-            yield pd.Series(list(coder.encode(texts)), dtype=object)
-
-    return docs.withColumn("token_ids", encode("text")).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
-
-
-def decode_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
-    """Add ``decoded``, the tokens of ``token_ids`` joined by spaces, word-end marks included.
-
-    This is what the library gives for a vocabulary file without a decoder. NULL
-    ``token_ids`` are read as none.
-    """
-    vocabulary = _read(vocabulary_path)
-
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        spec = json.loads(vocabulary)
-        tokens = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
-        for texts in batches:
-            yield pd.Series([" ".join(map(tokens.__getitem__, memoryview(ids or b"").cast("I"))) for ids in texts], dtype=object)
-
-    return docs.withColumn("decoded", decode("token_ids"))
-
+            ids = list(coder.encode(texts))
+            yield pd.DataFrame({"token_ids": ids, "decoded": [coder.decode(i) for i in ids]})
 
-def _read(path: str) -> str:
-    with open(path, encoding="utf-8") as file:
-        return file.read()
+    coded = docs.withColumn("decoded", encode("text"))
+    coded = coded.withColumns({name: F.col(f"decoded.{name}") for name in ("token_ids", "decoded")})
+    return coded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from pricewise.llm import subwords
-from pricewise.llm.subwords import ChunkCoder, decode_texts, encode_texts
+from pricewise.llm.subwords import TextCoder, encode_texts
 
 ODD = [
     None, "", " \n\t ", "Hello  World's don't 123", "x<|endoftext|>y <|startoftext|><|endoftext|>", "<|ENDOFTEXT|>'s",
@@ -35,8 +35,8 @@ def library(path) -> Tokenizer:
 def test_same_ids_and_text_as_the_library(spark, path, library):
     schema = "doc_id long, text string, n_tokens string, words string"
     rows = [(i, text, "old", "w") for i, text in enumerate(ODD + ODD)]
-    found = decode_texts(encode_texts(spark.createDataFrame(rows, schema).repartition(3), path), path)
-    assert found.columns == ["doc_id", "text", "n_tokens", "words", "token_ids", "decoded"]
+    found = encode_texts(spark.createDataFrame(rows, schema).repartition(3), path)
+    assert found.columns == ["doc_id", "text", "n_tokens", "words", "decoded", "token_ids"]
     assert found.count() == len(rows)
     for row in found.collect():
         ids = library.encode(row.text or "", add_special_tokens=False).ids
@@ -50,7 +50,7 @@ def test_random_words_in_small_tries_and_after_forgetting(path, library, monkeyp
     rng = random.Random(2)
     texts = [" ".join("".join(rng.choices("aabcdeeinorst'é1", k=rng.randint(1, 25))) for _ in range(20)) for _ in range(600)]
     with open(path, encoding="utf-8") as file:
-        coder = ChunkCoder(file.read())
+        coder = TextCoder(file.read())
     for part in (texts[:300], texts[200:], texts[:50]):
         expected = library.encode_batch(part, add_special_tokens=False)
         assert [np.frombuffer(ids, "<u4").tolist() for ids in coder.encode(part)] == [e.ids for e in expected]
@@ -58,4 +58,4 @@ def test_random_words_in_small_tries_and_after_forgetting(path, library, monkeyp
 
 def test_empty_table(spark, path):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert decode_texts(encode_texts(docs, path), path).collect() == []
+    assert encode_texts(docs, path).collect() == []
