@@ -17,7 +17,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.operators import competitors, curves, features, impact, pricing, sales, signals
+from pricewise.operators import competitors, curves, features, impact, market, pricing, sales, signals
 from pricewise.plans.workspace import Workspace
 from pricewise.settings import DEFAULT_RULES, PricingRules
 from pricewise.sources.schemas import DERIVED_SCHEMAS, columns
@@ -26,6 +26,10 @@ from pricewise.sources.tables import read_inputs
 log = logging.getLogger(__name__)
 
 PRICING_INPUTS = ["order_lines", "purchase_orders", "competitor_prices", "stock_levels"]
+MARKET_AS_OF = columns(
+    "product_id string, date date, units_sold bigint, price double, intel_id bigint, competitor_price double, "
+    "observed_at timestamp_ntz, age_days int, price_gap double"
+)
 QUOTE_COLUMNS = (
     "request_id bigint, product_id string, status string, current_price double, optimal_price double, "
     "predicted_demand double, optimal_revenue double, decision string, price_change_pct double, "
@@ -113,6 +117,17 @@ def price_gap_percentage(spark: SparkSession, root: str) -> DataFrame:
     return features.price_gap_percentage(run.daily_sales(), run.competitor_average())
 
 
+def market_as_of_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return daily sales with the newest competitor price known on each day."""
+    run = PricingRun(spark, root)
+    table = run.workspace.write(
+        "market_as_of_prices", market.market_as_of(run.daily_sales(), run.inputs.competitor_prices), MARKET_AS_OF
+    )
+    if table.groupBy("product_id", "date").count().where("count > 1").limit(1).count():
+        raise ValueError("market_as_of_prices holds a product and date twice")
+    return table
+
+
 def pricing_features_build(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the per-product, per-day pricing features."""
     return PricingRun(spark, root).pricing_features()
