@@ -33,7 +33,7 @@ def _over(agg: Column, window: WindowSpec | None) -> Column:
     return agg.over(window) if window is not None else agg
 
 
-def stable_sum(x, window: WindowSpec | None = None) -> Column:
+def stable_sum(x, window: WindowSpec | None = None, weight=None) -> Column:
     """Sum of doubles rounded once from the exact total, so independent of row order.
 
     A plain floating-point sum depends on the order rows meet, which varies with
@@ -43,21 +43,23 @@ def stable_sum(x, window: WindowSpec | None = None) -> Column:
     to the nearest double. Exact for magnitudes from 2^-8 up to 2^43 (finer bits
     below 2^-60 are dropped, still deterministically). Larger magnitudes are
     added as a plain double sum, and NaN or infinite values give NaN or
-    infinity as ordinary floating-point addition would.
+    infinity as ordinary floating-point addition would. With an integer ``weight``,
+    each value counts so many times.
     """
     x = _col(x)
+    times = (lambda part: part) if weight is None else (lambda part: part * _col(weight))
     infinite = F.abs(x) == F.lit(float("inf"))
     exact_range = ~F.isnan(x) & (F.abs(x) < F.lit(_TWO_43))
     v = F.when(exact_range, x)
     whole = F.floor(v)
-    rest, total = v - whole, _over(F.sum(whole), window).cast("decimal(38,0)")
+    rest, total = v - whole, _over(F.sum(times(whole)), window).cast("decimal(38,0)")
     for _ in range(4):
         rest = rest * F.lit(_TWO_15)
         part = F.floor(rest)
         rest = rest - part
-        total = (total * F.lit(2 ** 15).cast("decimal(5,0)") + _over(F.sum(part), window)).cast("decimal(38,0)")
+        total = (total * F.lit(2 ** 15).cast("decimal(5,0)") + _over(F.sum(times(part)), window)).cast("decimal(38,0)")
     exact = F.coalesce(total.cast("double") / F.lit(_TWO_60), F.lit(0.0))
-    large = F.coalesce(_over(F.sum(F.when(~exact_range & ~F.isnan(x) & ~infinite, x)), window), F.lit(0.0))
+    large = F.coalesce(_over(F.sum(F.when(~exact_range & ~F.isnan(x) & ~infinite, times(x))), window), F.lit(0.0))
     nans = _over(F.count_if(F.isnan(x)), window)
     pos_inf = _over(F.count_if(infinite & (x > 0)), window)
     neg_inf = _over(F.count_if(infinite & (x < 0)), window)
@@ -70,13 +72,13 @@ def stable_sum(x, window: WindowSpec | None = None) -> Column:
     )
 
 
-def stable_avg(x, window: WindowSpec | None = None) -> Column:
+def stable_avg(x, window: WindowSpec | None = None, weight=None) -> Column:
     """Mean of doubles from ``stable_sum``; NULL when there are no non-NULL values.
 
     Dividing the rounded sum can leave the range of the values by a last digit, so the
     mean is kept within it: equal values have exactly their own value as mean.
     """
     x = _col(x)
-    n = _over(F.count(x), window)
+    n = _over(F.count(x) if weight is None else F.sum(F.when(x.isNotNull(), _col(weight))), window)
     low, high = _over(F.min(x), window), _over(F.max(x), window)
-    return F.when(n > 0, F.greatest(low, F.least(high, stable_sum(x, window) / n)))
+    return F.when(n > 0, F.greatest(low, F.least(high, stable_sum(x, window, weight) / n)))

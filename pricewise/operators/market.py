@@ -12,8 +12,9 @@ def usable(price: Column, seen: Column) -> Column:
 
 
 def newest_observation() -> Column:
-    """Aggregate: the observation with the latest ``timestamp``, of equals the largest ``intel_id``."""
-    return F.max(F.struct("timestamp", "intel_id", "competitor_price"))
+    """Aggregate: the usable observation with the latest ``timestamp``, of equals the largest ``intel_id``."""
+    seen = F.struct("timestamp", "intel_id", "competitor_price")
+    return F.max(F.when(usable(F.col("competitor_price"), F.col("timestamp")), seen))
 
 
 def market_as_of(daily: DataFrame, competitor_prices: DataFrame) -> DataFrame:
@@ -54,14 +55,13 @@ def latest_price(daily: DataFrame) -> DataFrame:
     return daily.groupBy("product_id").agg(F.max_by("price", "date").alias("own_price"))
 
 
-def undercut(newest: DataFrame, own_prices: DataFrame, margin: float) -> DataFrame:
-    """Products whose newest observation (``seen``) lies more than ``margin`` below their own price."""
-    gap = F.col("own_price") - F.col("seen.competitor_price")
-    return newest.join(own_prices, "product_id").where(gap > margin).select(
+def undercut(newest: DataFrame, own_prices: DataFrame) -> DataFrame:
+    """How far each product's newest observation (``seen``) lies below its own price, NULL without either."""
+    return newest.join(own_prices, "product_id", "left").select(
         "product_id",
         "own_price",
         "seen.intel_id",
         "seen.competitor_price",
         F.col("seen.timestamp").alias("observed_at"),
-        gap.alias("undercut"),
+        (F.col("own_price") - F.col("seen.competitor_price")).alias("undercut"),
     )

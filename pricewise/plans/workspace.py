@@ -10,8 +10,10 @@ Writes are append-only. Each write of table ``name`` goes to a new folder
 ``<name>/run=<id>`` and is then committed by a one-row marker file under
 ``_commits/<name>/`` holding the folder and a fingerprint of the inputs (file
 paths, sizes, modification times) and the rules. The folder is keyed by a
-hash of the library's source, so a new version of the code never reads
-tables or stream state written by an old one. The current table is the
+hash of the code that computes the tables, so a new version never reads
+tables written by an old one. What streams and merges have built up must
+outlive such changes and lies apart, keyed by the number of its format.
+The current table is the
 latest commit, so a reader never sees a half-written
 table and nothing is ever deleted. A later run with the same fingerprint
 reads the committed table instead of recomputing it, so a stopped job
@@ -24,8 +26,9 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
-from collections.abc import Callable
-from pathlib import Path
+from collections.abc import Callable, Iterator
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,13 +43,24 @@ from pricewise.sources.tables import table_path
 REUSE_CONF = "spark.pricewise.reuseStages"
 
 
+# Raise by one when stored state can no longer be read by new code; streams then start over.
+STATE_FORMAT = 2
+
+
+def _sources(folder: Traversable) -> Iterator[Traversable]:
+    for item in sorted(folder.iterdir(), key=lambda i: i.name):
+        if item.is_dir():
+            yield from _sources(item)
+        elif item.name.endswith(".py"):
+            yield item
+
+
 def _code_version() -> str:
-    """Hash of the package's source files: outputs of other code are never reused."""
-    package = Path(__file__).resolve().parent.parent
-    h = hashlib.sha1()
-    for path in sorted(package.rglob("*.py")):
-        h.update(str(path.relative_to(package)).encode())
-        h.update(path.read_bytes())
+    """Hash of the code behind the tables: outputs of other code are never reused."""
+    h = hashlib.sha1(resources.files("pricewise").joinpath("settings.py").read_bytes())
+    for part in ("functions", "operators", "plans", "sources"):
+        for source in _sources(resources.files("pricewise") / part):
+            h.update(source.read_bytes())
     return h.hexdigest()[:12]
 
 
@@ -84,6 +98,7 @@ class Workspace:
         self.root = root
         key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
         self.folder = f"{checkpoint_root(spark)}/pricewise/v{LIBRARY_VERSION}/{key}"
+        self._state = f"{checkpoint_root(spark)}/pricewise/state{STATE_FORMAT}/{key}"
         self.reuse = spark.conf.get(REUSE_CONF, "true").lower() == "true"
         self._tables = tables
         self._rules = rules
@@ -96,9 +111,9 @@ class Workspace:
             self._fingerprint = hashlib.sha1(f"{base}|{self._rules!r}".encode()).hexdigest()
         return self._fingerprint
 
-    def path(self, name: str) -> str:
-        """A folder under this workspace for state the jobs own (streams, merges, models)."""
-        return f"{self.folder}/{name}"
+    def state_path(self, name: str) -> str:
+        """A folder for state that streams and merges build up over many runs."""
+        return f"{self._state}/{name}"
 
     def _commits(self, name: str) -> str:
         return f"{self.folder}/_commits/{name}"

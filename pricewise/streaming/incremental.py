@@ -1,28 +1,35 @@
-"""Incremental maintenance of daily sales as order lines and order versions arrive.
-
-The state is three tables: the distinct countable order lines seen so far,
-the current version of every order seen so far, and the daily table. A batch
-of new lines and new order versions changes the daily rows of a bounded set
-of (product, day) keys: those of the new lines, and those of the lines of
-orders whose current version moved (under both the old and the new date).
-Only those keys are recomputed and merged; every other daily row is kept.
-After all rows have arrived, in any batching, the daily table equals the
-batch build over the whole input.
+"""Daily sales kept up to date as order lines and order versions arrive.
+
+Lines and the current version of each order are stored by order. A batch can only change
+the dates of the lines that it brings and of the orders that it names, so each of those
+lines is taken from its old day and counted on its new one. What a day holds is kept as the
+number of lines per price: such counts can be added and subtracted exactly, which a mean
+price can't. After all rows have arrived, in any batching, the daily table equals one
+built from the whole input.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.operators.sales import daily_from_lines
+from pricewise.functions import stable_avg
 from pricewise.sources.schemas import DERIVED_SCHEMAS, columns
+from pricewise.streaming.state import TableSet
+
+LINES = columns("order_id string, order_item_id bigint, product_id string, price double")
+VERSIONS = columns("order_id string, recorded_at timestamp_ntz, purchase_ts timestamp_ntz")
+DAY_PRICES = columns("product_id string, date date, price double, n_lines bigint")
+PRODUCT_IDS = columns("product_id string, product_seq bigint")
 
-LINE_STORE = columns("order_id string, order_item_id bigint, product_id string, price double")
-ORDER_STORE = columns("order_id string, recorded_at timestamp_ntz, purchase_ts timestamp_ntz")
-DAILY = DERIVED_SCHEMAS["daily_sales"]
+
+def sales_tables(spark: SparkSession, folder: str) -> TableSet:
+    schemas = {
+        "lines": LINES, "versions": VERSIONS, "day_prices": DAY_PRICES,
+        "daily_sales": DERIVED_SCHEMAS["daily_sales"], "product_ids": PRODUCT_IDS,
+    }
+    keys = {"lines": "order_id", "versions": "order_id", "day_prices": "product_id", "daily_sales": "product_id"}
+    return TableSet(spark, folder, schemas, keys)
 
 
 def countable_lines(lines: DataFrame) -> DataFrame:
@@ -41,64 +48,65 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class BatchResult:
-    """Outcome of one merged batch; ``release()`` frees the batch's cached intermediates."""
-
-    added_lines: DataFrame
-    order_store: DataFrame
-    daily: DataFrame
-    keys: DataFrame
-    cached: list[DataFrame] = field(default_factory=list)
-
-    def release(self) -> None:
-        for df in self.cached:
-            df.unpersist()
+def daily_from_day_prices(day_prices: DataFrame) -> DataFrame:
+    return day_prices.groupBy("product_id", "date").agg(
+        F.sum("n_lines").alias("units_sold"),
+        stable_avg("price", weight="n_lines").alias("price"),
+        F.lit("no").alias("promotion_status"),
+    )
 
 
-def apply_batch(
-    line_store: DataFrame,
-    order_store: DataFrame,
-    daily: DataFrame,
-    new_lines: DataFrame,
-    new_versions: DataFrame,
-) -> BatchResult:
-    """Merge one batch: lines to add to the store, the new order store and daily table.
+def merge_batch(
+    tables: TableSet, batch_id: int, new_lines: DataFrame, new_versions: DataFrame, note: str = "", number_products=None
+) -> bool:
+    """Merge new lines and order versions (``order_id, recorded_at, purchase_ts``) and commit.
 
-    ``new_versions`` has ``order_id, recorded_at, purchase_ts``. Batch-sized
-    intermediates are cached, as each feeds several of the written tables.
+    Only the buckets of the batch's orders and of the products whose days change are read
+    and written. Returns False, and commits nothing, if the batch says nothing new.
+    ``number_products`` makes rows for the ``product_ids`` table from new lines.
     """
-    added_lines = countable_lines(new_lines).join(
-        line_store.select("order_id", "order_item_id"), ["order_id", "order_item_id"], "left_anti"
-    ).persist()
-    lines_next = line_store.unionByName(added_lines)
-
-    touched_ids = new_versions.select("order_id").distinct()
-    touched_old = order_store.join(touched_ids, "order_id", "left_semi").persist()
-    touched_new = latest_versions(touched_old.unionByName(new_versions.select(*ORDER_STORE.fieldNames()))).persist()
-    orders_next = order_store.join(touched_ids, "order_id", "left_anti").unionByName(touched_new).persist()
-
-    moved = touched_new.alias("n").join(touched_old.alias("o"), "order_id", "left").filter(
-        ~F.col("n.purchase_ts").eqNullSafe(F.col("o.purchase_ts"))
-    ).select("order_id")
-    affected_orders = moved.unionByName(added_lines.select("order_id")).distinct()
-    affected_lines = lines_next.join(affected_orders, "order_id", "left_semi")
-
-    def keyed(orders: DataFrame) -> DataFrame:
-        return affected_lines.join(orders.filter(F.col("purchase_ts").isNotNull()), "order_id").select(
-            "product_id", F.to_date("purchase_ts").alias("date")
+    cached = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        cached.append(df.persist())
+        return df
+
+    try:
+        arrived = keep(countable_lines(new_lines))
+        versions = keep(latest_versions(new_versions.select(*VERSIONS.fieldNames())))
+        orders = keep(arrived.select("order_id").unionByName(versions.select("order_id")).distinct())
+        order_buckets = tables.touched("lines", orders)
+        lines, known = tables.read("lines", order_buckets), tables.read("versions", order_buckets)
+        added = keep(arrived.join(lines, ["order_id", "order_item_id"], "left_anti"))
+        newest = latest_versions(known.unionByName(versions))
+        if added.isEmpty() and newest.exceptAll(known).isEmpty():
+            return False
+
+        def dated(some_lines: DataFrame, some_versions: DataFrame, n: int) -> DataFrame:
+            return some_lines.join(orders, "order_id", "left_semi").join(some_versions, "order_id").select(
+                "product_id", F.to_date("purchase_ts").alias("date"), "price", F.lit(n).cast("long").alias("n_lines")
+            ).where("date IS NOT NULL")
+
+        all_lines = lines.unionByName(added)
+        moved = dated(lines, known, -1).unionByName(dated(all_lines, newest, 1))
+        moved = keep(moved.groupBy("product_id", "date", "price").agg(F.sum("n_lines").alias("n_lines")).where("n_lines != 0"))
+        product_buckets = tables.touched("day_prices", moved)
+        day_prices = keep(
+            tables.read("day_prices", product_buckets).unionByName(moved)
+            .groupBy("product_id", "date", "price").agg(F.sum("n_lines").alias("n_lines")).where("n_lines > 0")
         )
-
-    # Keys the affected lines counted under before (old versions) and count under now.
-    keys = keyed(touched_old).unionByName(keyed(orders_next.join(affected_orders, "order_id", "left_semi"))).distinct()
-    keys = keys.persist()
-
-    candidate_lines = lines_next.join(keys.select("product_id").distinct(), "product_id", "left_semi")
-    dated = candidate_lines.join(orders_next.filter(F.col("purchase_ts").isNotNull()), "order_id").select(
-        "order_id", "order_item_id", "product_id", "price", F.to_date("purchase_ts").alias("date")
-    )
-    recomputed = daily_from_lines(dated.join(keys, ["product_id", "date"], "left_semi"))
-    daily_next = daily.join(keys, ["product_id", "date"], "left_anti").unionByName(recomputed)
-    return BatchResult(
-        added_lines, orders_next, daily_next, keys, [added_lines, touched_old, touched_new, keys, orders_next]
-    )
+        tables.commit(
+            batch_id,
+            {
+                "lines": (order_buckets, all_lines),
+                "versions": (order_buckets, newest),
+                "day_prices": (product_buckets, day_prices),
+                "daily_sales": (product_buckets, daily_from_day_prices(day_prices)),
+            },
+            note,
+            {"product_ids": number_products(tables.read("product_ids"), added)} if number_products else None,
+        )
+        return True
+    finally:
+        for df in cached:
+            df.unpersist()

@@ -15,49 +15,42 @@ from pricewise.operators.orders import ORDER_COLUMNS, normalise_status
 from pricewise.operators.ordering import with_global_position
 from pricewise.operators.sales import epoch_day
 from pricewise.plans.workspace import Workspace
-from pricewise.sources.schemas import DERIVED_SCHEMAS, INPUT_SCHEMAS, columns
+from pricewise.sources.schemas import INPUT_SCHEMAS
 from pricewise.sources.tables import read_inputs
-from pricewise.streaming.incremental import DAILY, LINE_STORE, ORDER_STORE, apply_batch
+from pricewise.streaming.incremental import merge_batch, sales_tables
 from pricewise.streaming.state import TableSet
 from pricewise.streaming.streams import _run, stream_source
 
 ORDERS = INPUT_SCHEMAS["purchase_orders"]
-PRODUCT_IDS = columns("product_id string, product_seq bigint")
-SALES_HISTORY = DERIVED_SCHEMAS["sales_history"]
 
 
 def merge_order_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Current-state orders after applying a batch of versions.
+    """Current version of each order in ``current`` and ``batch``.
 
-    Only orders named in the batch are recomputed; the latest ``recorded_at``
-    wins, so applying versions in any order, in any batching or twice gives
-    the same table, and an older version never replaces a newer one.
+    The latest ``recorded_at`` wins, so applying versions in any order, in any batching or
+    twice gives the same table, and an older version never replaces a newer one.
     """
     batch = batch.select(*ORDER_COLUMNS).withColumn("order_status", normalise_status(F.col("order_status")))
-    ids = batch.select("order_id").distinct()
     others = [c for c in ORDER_COLUMNS if c not in ("order_id", "recorded_at")]
-    touched = current.join(ids, "order_id", "left_semi").unionByName(batch)
-    latest = touched.groupBy("order_id").agg(F.max(F.struct("recorded_at", *others)).alias("v")).select(
-        "order_id", *[F.col(f"v.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"]
-    )
-    return current.join(ids, "order_id", "left_anti").unionByName(latest.select(*ORDER_COLUMNS))
+    latest = current.unionByName(batch).groupBy("order_id").agg(F.max(F.struct("recorded_at", *others)).alias("v"))
+    return latest.select("order_id", *[F.col(f"v.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"])
 
 
 def maintain_orders(source: DataFrame, tables: TableSet, checkpoint: str) -> DataFrame:
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= tables.committed_batch():
-            return
-        tables.commit(batch_id, {"orders": merge_order_versions(tables.read()["orders"], batch)})
+        if batch_id > tables.committed_batch():
+            buckets = tables.touched("orders", batch)
+            tables.commit(batch_id, {"orders": (buckets, merge_order_versions(tables.read("orders", buckets), batch))})
 
     _run(source.writeStream.foreachBatch(upsert), checkpoint)
-    return tables.read()["orders"]
+    return tables.read("orders")
 
 
 def order_status_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Current-state orders table merged from the stream of recorded order versions."""
     ws = Workspace(spark, root, ["purchase_orders"])
-    tables = TableSet(spark, ws.path("streams/orders"), {"orders": ORDERS})
-    return maintain_orders(stream_source(spark, root, "purchase_orders"), tables, ws.path("streams/orders_checkpoint"))
+    tables = TableSet(spark, ws.state_path("orders"), {"orders": ORDERS}, {"orders": "order_id"})
+    return maintain_orders(stream_source(spark, root, "purchase_orders"), tables, ws.state_path("orders_checkpoint"))
 
 
 def new_product_seq(registry: DataFrame, products: DataFrame) -> DataFrame:
@@ -95,17 +88,13 @@ def sales_history_merge(spark: SparkSession, root: str, unit: str = "year") -> D
     ``recorded_at`` (kept in the commit note), cut into calendar ``unit``
     batches; a batch brings the lines of its orders. The first batch of a run
     also brings lines that arrived for orders merged earlier. Every batch
-    recomputes only the (product, day) rows it touches, and ``sale_id`` is
-    fixed once a key exists, so reruns and restarts neither lose nor double
-    count anything.
+    changes only the days it touches, and ``sale_id`` is fixed once a key
+    exists, so reruns and restarts neither lose nor double count anything.
+    A run without news writes nothing.
     """
     i = read_inputs(spark, root)
     ws = Workspace(spark, root, ["order_lines", "purchase_orders"])
-    tables = TableSet(
-        spark,
-        ws.path("merges/sales_history"),
-        {"line_store": LINE_STORE, "order_store": ORDER_STORE, "daily_sales": DAILY, "product_ids": PRODUCT_IDS},
-    )
+    tables = sales_tables(spark, ws.state_path("sales_history"))
     versions = i.purchase_orders.select(
         "order_id", "recorded_at", F.col("order_purchase_timestamp").alias("purchase_ts")
     )
@@ -121,25 +110,13 @@ def sales_history_merge(spark: SparkSession, root: str, unit: str = "year") -> D
         if end is not None:
             in_batch = in_batch & (F.col("recorded_at") < F.lit(end))
         batch_versions = pending.filter(in_batch)
-        state = tables.read()
         batch_lines = i.order_lines.join(batch_versions.select("order_id").distinct(), "order_id", "left_semi")
-        if k == 0:
-            known = state["order_store"].select("order_id")
-            batch_lines = batch_lines.unionByName(i.order_lines.join(known, "order_id", "left_semi"))
+        if k == 0 and merged_until:
+            earlier = i.order_lines.join(tables.read("versions"), "order_id", "left_semi")
+            stored = tables.read("lines").select("order_id", "order_item_id")
+            batch_lines = batch_lines.unionByName(earlier.join(stored, ["order_id", "order_item_id"], "left_anti"))
         last = batch_versions.agg(F.max("recorded_at")).first()[0]
-        result = apply_batch(
-            state["line_store"], state["order_store"], state["daily_sales"], batch_lines, batch_versions
-        )
-        batch_id += 1
-        tables.commit(
-            batch_id,
-            {"order_store": result.order_store, "daily_sales": result.daily},
-            note=last.isoformat(sep=" ") if last else merged_until,
-            appends={
-                "line_store": result.added_lines,
-                "product_ids": new_product_seq(state["product_ids"], result.added_lines),
-            },
-        )
-        result.release()
-    state = tables.read()
-    return with_sale_ids(state["daily_sales"], state["product_ids"])
+        note = last.isoformat(sep=" ") if last else merged_until
+        if merge_batch(tables, batch_id + 1, batch_lines, batch_versions, note, new_product_seq):
+            batch_id += 1
+    return with_sale_ids(tables.read("daily_sales"), tables.read("product_ids"))

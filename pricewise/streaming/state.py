@@ -1,13 +1,12 @@
 """Tables that change batch by batch, committed together with the batch they reflect.
 
-A ``TableSet`` keeps a few related tables (for example a store of order
-lines, a store of current order versions and the daily table derived from
-them). Applying a batch writes the changed tables to new folders and then one
-marker naming every table's folder, the batch id and a free-form note (such
-as the last merged timestamp). The latest marker is the current state, so a
-batch is applied all or nothing; a re-delivered batch id at or below the
-committed one is skipped, which makes re-runs and restarts exactly-once.
-Nothing is deleted.
+A ``TableSet`` keeps a few related tables. A table with a key is cut into buckets by the
+key's hash, and a batch writes only the buckets in which something changes; other tables
+grow by appended parts. Everything goes to new folders, followed by one marker that names
+every table's folders, the batch id and a free-form note (such as the last merged
+timestamp). The latest marker is the current state, so a batch is applied all or nothing;
+a re-delivered batch id at or below the committed one is skipped, which makes re-runs and
+restarts exactly-once. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -20,16 +19,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricewise.plans.workspace import new_run_id
-from pricewise.sources.files import write_new_table
+from pricewise.sources.files import conform, write_new_table
 
 _MARKER_SCHEMA = "run_id string, batch_id bigint, note string, paths string"
 
 
 class TableSet:
-    def __init__(self, spark: SparkSession, folder: str, schemas: dict[str, StructType]):
+    """Tables of the given ``schemas``; those in ``keys`` are bucketed by that column.
+
+    ``buckets`` is fixed for the life of the state: choose it so that a bucket of the
+    largest table suits a few tasks.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schemas: dict[str, StructType], keys: dict[str, str], buckets: int = 32
+    ):
         self.spark = spark
         self.folder = folder
         self.schemas = schemas
+        self.keys = keys
+        self.buckets = buckets
 
     def _markers(self) -> str:
         return f"{self.folder}/_commits"
@@ -50,41 +59,54 @@ class TableSet:
         row = self.latest()
         return None if row is None else row["note"]
 
-    def read(self) -> dict[str, DataFrame]:
-        """Current tables; empty tables of the declared schemas before the first commit."""
+    def _paths(self) -> dict[str, dict[str, str]]:
+        """Folder of every bucket, or appended part, of every table."""
         row = self.latest()
-        paths = {} if row is None else json.loads(row["paths"])
-        out = {}
-        for name, schema in self.schemas.items():
-            if paths.get(name):
-                out[name] = self.spark.read.schema(schema).parquet(*paths[name])
-            else:
-                out[name] = self.spark.createDataFrame([], schema)
-        return out
+        return {} if row is None else json.loads(row["paths"])
+
+    def _bucket(self, key: str) -> F.Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def touched(self, name: str, changes: DataFrame) -> list[int]:
+        """Buckets of table ``name`` that hold the keys of ``changes``."""
+        found = changes.select(self._bucket(self.keys[name]).alias("bucket")).distinct().collect()
+        return sorted(r["bucket"] for r in found)
+
+    def read(self, name: str, buckets: list[int] | None = None) -> DataFrame:
+        """The current table, or only the given ``buckets`` of it."""
+        parts = self._paths().get(name, {})
+        chosen = [path for part, path in parts.items() if buckets is None or int(part) in buckets]
+        if not chosen:
+            return self.spark.createDataFrame([], self.schemas[name])
+        return self.spark.read.schema(self.schemas[name]).parquet(*chosen)
 
     def commit(
         self,
         batch_id: int,
-        tables: dict[str, DataFrame],
+        rewritten: dict[str, tuple[list[int], DataFrame]],
         note: str = "",
-        appends: dict[str, DataFrame] | None = None,
-    ) -> dict[str, DataFrame]:
-        """Commit ``batch_id``: ``tables`` replace their versions, ``appends`` add a part.
-
-        An appended table is the union of its parts, so an ever-growing store
-        is never rewritten; other tables keep their current version.
-        """
-        row = self.latest()
-        paths = {} if row is None else json.loads(row["paths"])
-        run_id = new_run_id()
-        for name, df in tables.items():
+        appended: dict[str, DataFrame] | None = None,
+    ) -> None:
+        """Commit ``batch_id``: all rows of the rewritten buckets of each table, and appended parts."""
+        paths, run_id = self._paths(), new_run_id()
+        for name, (buckets, df) in rewritten.items():
             path = f"{self.folder}/{name}/run={run_id}"
-            write_new_table(df, path, self.schemas[name])
-            paths[name] = [path]
-        for name, df in (appends or {}).items():
+            rows = conform(df, self.schemas[name]).withColumn("bucket", self._bucket(self.keys[name]))
+            rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+            stored = self.spark.read.schema("bucket int").parquet(path).distinct().collect()
+            kept = {part: old for part, old in paths.get(name, {}).items() if int(part) not in buckets}
+            paths[name] = kept | {str(r["bucket"]): f"{path}/bucket={r['bucket']}" for r in stored}
+        for name, df in (appended or {}).items():
             path = f"{self.folder}/{name}/run={run_id}"
             write_new_table(df, path, self.schemas[name])
-            paths[name] = list(paths.get(name, [])) + [path]
+            parts = paths.setdefault(name, {})
+            parts[str(len(parts))] = path
         marker = self.spark.createDataFrame([(run_id, int(batch_id), note, json.dumps(paths))], _MARKER_SCHEMA)
         marker.coalesce(1).write.json(f"{self._markers()}/{run_id}")
-        return self.read()
+
+    def upsert(self, batch_id: int, name: str, changed: DataFrame, rows: DataFrame) -> None:
+        """Commit ``batch_id``: replace the rows of the keys in ``changed`` by ``rows``, which may have fewer."""
+        key = self.keys[name]
+        buckets = self.touched(name, changed)
+        others = self.read(name, buckets).join(changed.select(key).distinct(), key, "left_anti")
+        self.commit(batch_id, {name: (buckets, others.unionByName(rows))})

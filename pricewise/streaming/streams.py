@@ -14,13 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.functions import stable_avg
+from pricewise.operators import market
+from pricewise.plans.repricing import PricingRun
 from pricewise.plans.workspace import Workspace
+from pricewise.settings import DEFAULT_RULES
 from pricewise.sources.schemas import INPUT_SCHEMAS, columns
 from pricewise.sources.tables import table_path
-from pricewise.streaming.incremental import DAILY, LINE_STORE, ORDER_STORE, apply_batch
+from pricewise.streaming.incremental import VERSIONS, merge_batch, sales_tables
 from pricewise.streaming.state import TableSet
 
 COMPETITOR_AVERAGE = columns("product_id string, competitor_price double")
+ALERTS = columns(
+    "product_id string, own_price double, intel_id bigint, competitor_price double, "
+    "observed_at timestamp_ntz, undercut double"
+)
 
 
 def stream_source(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -49,20 +56,59 @@ def maintain_competitor_average(source: DataFrame, tables: TableSet, checkpoint:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= tables.committed_batch():
             return
-        current = tables.read()["competitor_average"]
-        merged = current.join(batch.select("product_id"), "product_id", "left_anti").unionByName(batch)
-        tables.commit(batch_id, {"competitor_average": merged})
+        tables.upsert(batch_id, "competitor_average", batch, batch)
 
     _run(running.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return tables.read()["competitor_average"]
+    return tables.read("competitor_average")
 
 
 def competitor_average_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-product mean competitor price kept up to date from the scrape stream."""
     ws = Workspace(spark, root, ["competitor_prices"])
-    tables = TableSet(spark, ws.path("streams/competitor_average"), {"competitor_average": COMPETITOR_AVERAGE})
+    tables = competitor_average_tables(spark, ws.state_path("competitor_average"))
     source = stream_source(spark, root, "competitor_prices")
-    return maintain_competitor_average(source, tables, ws.path("streams/competitor_average_checkpoint"))
+    return maintain_competitor_average(source, tables, ws.state_path("competitor_average_checkpoint"))
+
+
+def competitor_average_tables(spark: SparkSession, folder: str) -> TableSet:
+    return TableSet(spark, folder, {"competitor_average": COMPETITOR_AVERAGE}, {"competitor_average": "product_id"})
+
+
+def maintain_undercut_alerts(
+    source: DataFrame, own_prices: DataFrame, tables: TableSet, checkpoint: str, margin: float
+) -> DataFrame:
+    """Keep the products that are undercut by more than ``margin``, from a stream of observations.
+
+    Spark's streaming state holds the newest usable observation per product, so a late,
+    older one changes nothing. Each batch re-judges the products it brought: their alerts
+    are replaced, or withdrawn when the newest observation no longer undercuts.
+    """
+    newest = source.groupBy("product_id").agg(market.newest_observation().alias("seen"))
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > tables.committed_batch():
+            judged = market.undercut(batch, own_prices).persist()
+            tables.upsert(batch_id, "alerts", judged, judged.where(F.col("undercut") > margin))
+            judged.unpersist()
+
+    _run(newest.writeStream.outputMode("update").foreachBatch(judge), checkpoint)
+    return tables.read("alerts")
+
+
+def alert_tables(spark: SparkSession, folder: str) -> TableSet:
+    return TableSet(spark, folder, {"alerts": ALERTS}, {"alerts": "product_id"})
+
+
+def undercut_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Products a competitor undercuts now, kept up to date from the scrape stream."""
+    run = PricingRun(spark, root)
+    return maintain_undercut_alerts(
+        stream_source(spark, root, "competitor_prices"),
+        market.latest_price(run.daily_sales()),
+        alert_tables(spark, run.workspace.state_path("undercut_alerts")),
+        run.workspace.state_path("undercut_alerts_checkpoint"),
+        DEFAULT_RULES.gap_lower_above,
+    )
 
 
 def order_feed(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -89,29 +135,18 @@ def maintain_daily_sales(feed: DataFrame, tables: TableSet, checkpoint: str) ->
         if batch_id <= tables.committed_batch():
             return
         batch.persist()
-        state = tables.read()
         lines = batch.filter(F.col("kind") == "line")
-        versions = batch.filter(F.col("kind") == "order").select(*ORDER_STORE.fieldNames())
-        result = apply_batch(state["line_store"], state["order_store"], state["daily_sales"], lines, versions)
-        tables.commit(
-            batch_id,
-            {"order_store": result.order_store, "daily_sales": result.daily},
-            appends={"line_store": result.added_lines},
-        )
-        result.release()
+        versions = batch.filter(F.col("kind") == "order").select(*VERSIONS.fieldNames())
+        merge_batch(tables, batch_id, lines, versions)
         batch.unpersist()
 
     _run(feed.writeStream.foreachBatch(merge), checkpoint)
-    return tables.read()["daily_sales"]
-
-
-def daily_sales_tables(spark: SparkSession, folder: str) -> TableSet:
-    return TableSet(spark, folder, {"line_store": LINE_STORE, "order_store": ORDER_STORE, "daily_sales": DAILY})
+    return tables.read("daily_sales")
 
 
 def daily_sales_stream(spark: SparkSession, root: str) -> DataFrame:
     """Daily sales kept up to date while order lines and order versions stream in."""
     ws = Workspace(spark, root, ["order_lines", "purchase_orders"])
     feed = order_feed(stream_source(spark, root, "order_lines"), stream_source(spark, root, "purchase_orders"))
-    tables = daily_sales_tables(spark, ws.path("streams/daily_sales"))
-    return maintain_daily_sales(feed, tables, ws.path("streams/daily_sales_checkpoint"))
+    tables = sales_tables(spark, ws.state_path("daily_sales"))
+    return maintain_daily_sales(feed, tables, ws.state_path("daily_sales_checkpoint"))
