@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pricewise.operators.ordering import ranked_top
 
@@ -66,6 +69,34 @@ def salted_fanout_join(
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
+def column_profile(name: str, table: DataFrame) -> DataFrame:
+    """One row per column of ``table``: rows, NULLs, different values and, for text, characters.
+
+    Each column's values are first counted, mostly before the shuffle, so a value that fills
+    a large share of all rows is a single one when values are counted.
+    """
+    parts = []
+    for position, field in enumerate(table.schema, 1):
+        text = isinstance(field.dataType, StringType)
+        chars = F.sum(F.length("value") * F.col("n")) if text else F.lit(None)
+        counted = table.groupBy(F.col(field.name).alias("value")).agg(F.count("*").alias("n"))
+        parts.append(counted.agg(
+            F.lit(name).alias("table_name"),
+            F.lit(field.name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            chars.cast("long").alias("total_chars"),
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def table_digest(df: DataFrame) -> tuple:
+    """Row count and an order-independent sum of row hashes: equal for equal tables."""
+    return tuple(df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
+
+
 def market_wide_join(
     daily: DataFrame, competitor_prices: DataFrame, stock_levels: DataFrame, rows_per_bucket: int = 100_000
 ) -> DataFrame:

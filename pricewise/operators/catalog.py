@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.functions import stable_avg
@@ -10,6 +10,12 @@ from pricewise.operators.orders import dated_order_items
 from pricewise.operators.ordering import ranked_top
 
 
+def category_code(name: str) -> Column:
+    """A category code without outer white space, in lower case, blanks as ``_``; NULL when empty."""
+    code = F.regexp_replace(F.lower(F.regexp_replace(name, r"^\s+|\s+$", "")), " ", "_")
+    return F.when(code != "", code)
+
+
 def categorised_order_lines(
     order_lines: DataFrame,
     purchase_orders: DataFrame,

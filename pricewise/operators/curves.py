@@ -174,3 +174,30 @@ def curve_fit_summary(curves: DataFrame) -> DataFrame:
         F.min("b").alias("min_b"),
         F.max("b").alias("max_b"),
     )
+
+
+def predict_later_sales(split: DataFrame, rules: PricingRules = DEFAULT_RULES) -> DataFrame:
+    """Each test row's units as a curve fitted on its product's train rows predicts them.
+
+    ``split`` is daily sales with a ``split`` of train or test. Products without rows of
+    both kinds are left out. ``mean_units``, the train rows' mean, is what a curve must beat.
+    """
+    train, test = (split.where(F.col("split") == part) for part in ("train", "test"))
+    history = train.groupBy("product_id").agg(F.count("*").alias("train_days"), F.avg("units_sold").alias("mean_units"))
+    fitted = demand_curves(train, rules).select("product_id", "a", "b").join(history, "product_id")
+    units = F.greatest(F.lit(0.0), F.col("a") * F.pow("price", "b"))
+    return test.join(fitted, "product_id").select(
+        "product_id", "date", "units_sold", units.alias("prediction"), "mean_units", "train_days"
+    )
+
+
+def backtest_report(predictions: DataFrame) -> DataFrame:
+    """Sums and mean absolute errors of ``predict_later_sales`` per product."""
+    return predictions.groupBy("product_id").agg(
+        F.max("train_days").alias("train_days"),
+        F.count("*").alias("test_days"),
+        F.sum("units_sold").alias("actual_units"),
+        F.sum("prediction").alias("predicted_units"),
+        F.avg(F.abs(F.col("units_sold") - F.col("prediction"))).alias("mae"),
+        F.avg(F.abs(F.col("units_sold") - F.col("mean_units"))).alias("baseline_mae"),
+    )

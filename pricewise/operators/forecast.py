@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from pricewise.functions import round_float, safe_div, stable_avg
 from pricewise.operators.features import day_on_day_elasticity
-from pricewise.operators.ordering import with_global_position
+from pricewise.operators.ordering import with_global_position, with_running_total
 from pricewise.sources.checkpoints import checkpoint_root
 
 FEATURES = ["units_sold", "price", "price_elasticity", "inventory_velocity", "price_gap", "demand_trend"]
 LABEL = "units_sold_next_7_days"
 DESCRIBED = ["price", "price_elasticity", "inventory_velocity", "price_gap", "demand_trend"]
+SAME_PRICE = 1e-12
 CORRELATED = DESCRIBED + [LABEL]
 # Fixed, since the trees depend on how rows are dealt out and must not change with the cluster.
 FOREST_PARTITIONS = 32
@@ -28,14 +29,22 @@ FOREST_PARTITIONS = 32
 
 def training_dataset(
     daily: DataFrame, competitor_avg: DataFrame, stock_levels: DataFrame, window_rows: int = 7
+) -> DataFrame:
+    """The rows of ``demand_features`` that have every feature and the label."""
+    return demand_features(daily, competitor_avg, stock_levels, window_rows).dropna(subset=FEATURES + [LABEL])
+
+
+def demand_features(
+    daily: DataFrame, competitor_avg: DataFrame, stock_levels: DataFrame, window_rows: int = 7
 ) -> DataFrame:
     """Six demand features per product and day with next-week units as the label.
 
     ``price_gap`` uses the all-time competitor average (NULL without one);
     ``inventory_velocity`` is the trailing mean units over current stock
     (stock 0 counts as 1), rounded to 3 decimals; elasticity and demand trend
-    are 0 where undefined. The label sums the next ``window_rows`` rows and
-    is NULL unless all exist. Rows with any NULL feature or label are dropped.
+    are 0 where undefined. A mean price that moves by less than ``SAME_PRICE`` of
+    itself did not change; dividing by such a difference would give huge elasticities.
+    The label sums the next ``window_rows`` rows and is NULL unless all exist.
     """
     n = window_rows
     w = Window.partitionBy("product_id").orderBy("date")
@@ -47,6 +56,8 @@ def training_dataset(
         .join(stock_levels.select("product_id", "current_stock"), "product_id", "left")
     )
     units = F.col("units_sold").cast("double")
+    before = F.lag("price").over(w)
+    same_price = F.abs(F.col("price") - before) <= F.lit(SAME_PRICE) * before
     stats = rows.select(
         "product_id",
         "date",
@@ -56,13 +67,13 @@ def training_dataset(
         "current_stock",
         F.avg("units_sold").over(trailing).alias("_r7"),
         F.lag(units).over(w).alias("_u0"),
-        F.lag("price").over(w).alias("_p0"),
+        F.when(same_price, F.col("price")).otherwise(before).alias("_p0"),
         F.count("units_sold").over(ahead).alias("_ahead_rows"),
         F.sum("units_sold").over(ahead).alias("_ahead_units"),
     )
     stock = F.when(F.col("current_stock") == 0, F.lit(1)).otherwise(F.col("current_stock"))
     with_trend = stats.withColumn("_r7_prev", F.lag("_r7").over(w))
-    features = with_trend.select(
+    return with_trend.select(
         "product_id",
         "date",
         "units_sold",
@@ -77,21 +88,26 @@ def training_dataset(
         ),
         F.when(F.col("_ahead_rows") == n, F.col("_ahead_units")).alias(LABEL),
     )
-    return features.dropna(subset=FEATURES + [LABEL])
 
 
-def ordered_split(df: DataFrame, order: list[Column] | None = None, train_fraction: float = 0.7) -> DataFrame:
-    """``split`` = train for the first ``floor(n * fraction)`` rows in time order, else test.
+def ordered_split(df: DataFrame, train_fraction: float = 0.7) -> DataFrame:
+    """``split`` = train for the first ``floor(n * fraction)`` rows by date, then product, else test.
 
-    Positions come from a distributed range sort (no single-task window).
+    Counts per date say on which date the cut falls; only that date's rows are put in order
+    to find the last product before it, so the table itself is never sorted.
     """
-    order = order or [F.col("date").asc(), F.col("product_id").asc()]
-    n = df.count()
-    cutoff = int(n * train_fraction)
-    positioned = with_global_position(df, order, "_position")
-    return positioned.withColumn(
-        "split", F.when(F.col("_position") <= cutoff, F.lit("train")).otherwise(F.lit("test"))
-    ).drop("_position")
+    by_date = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    dates = df.groupBy("date").agg(F.count("*").alias("n"))
+    size = dates.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    wanted = int(size * train_fraction)
+    earlier = dates.withColumn("earlier", F.coalesce(F.sum("n").over(by_date), F.lit(0)))
+    cut = earlier.where((F.col("earlier") < wanted) & (F.col("earlier") + F.col("n") >= wanted)).first()
+    if cut is None:
+        return df.withColumn("split", F.lit("test"))
+    ranked = with_global_position(df.where(F.col("date") == F.lit(cut["date"])).select("product_id"), [F.asc("product_id")])
+    last = ranked.where(F.col("position") == wanted - cut["earlier"]).first()["product_id"]
+    train = (F.col("date") < F.lit(cut["date"])) | ((F.col("date") == F.lit(cut["date"])) & (F.col("product_id") <= F.lit(last)))
+    return df.withColumn("split", F.when(train, F.lit("train")).otherwise(F.lit("test")))
 
 
 def random_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42, keys=("product_id", "date")) -> DataFrame:
@@ -234,9 +250,9 @@ def _long_format(df: DataFrame, columns: list[str]) -> DataFrame:
 def feature_describe(df: DataFrame, columns: list[str] = DESCRIBED) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact linearly interpolated quartiles.
 
-    Quartiles come from each value's position in a distributed sort of
-    (feature, value): only the few rows at the needed positions are read
-    back, so no task holds a whole column.
+    Equal values are counted before they are put in order, so a value that fills most of a
+    column is one row. Running counts over the ordered values then tell which value lies at
+    a position, and only the few that quartiles need are joined.
     """
     long = _long_format(df, columns)
     summary = long.groupBy("feature").agg(
@@ -246,35 +262,27 @@ def feature_describe(df: DataFrame, columns: list[str] = DESCRIBED) -> DataFrame
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    positioned = with_global_position(long, [F.col("feature").asc(), F.col("value").asc()], "_pos")
-    starts = summary.select(
-        "feature",
-        "count",
-        F.coalesce(
-            F.sum("count").over(Window.orderBy("feature").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_start"),
-    )
-    wanted_rows = []
-    for q in (0.25, 0.5, 0.75):
-        h = (F.col("count") - 1).cast("double") * F.lit(q)
-        lower = F.floor(h)
-        wanted_rows.append(
-            F.struct(F.lit(q).alias("q"), lower.alias("k"), (h - lower).alias("frac"))
-        )
-    wanted = starts.select("feature", "_start", "count", F.explode(F.array(*wanted_rows)).alias("w")).select(
-        "feature", "_start", "count", "w.q", "w.k", "w.frac"
+    counted = long.groupBy("feature", "value").agg(F.count("*").alias("n"))
+    running = with_running_total(counted, [F.asc("feature"), F.asc("value")], "n", "upto")
+    starts = Window.orderBy("feature").rowsBetween(Window.unboundedPreceding, -1)
+    quartiles = F.explode(F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75)])).alias("q")
+    wanted = (
+        summary.select("feature", "count", F.coalesce(F.sum("count").over(starts), F.lit(0)).alias("start"))
+        .select("feature", "count", "start", quartiles)
+        .withColumn("h", (F.col("count") - 1) * F.col("q"))
+        .withColumn("k", F.floor("h"))
     )
-    picks = wanted.select(
-        "feature", "q", "frac", "count",
-        (F.col("_start") + F.col("k") + 1).alias("_p_lo"),
-        F.least(F.col("_start") + F.col("k") + 2, F.col("_start") + F.col("count")).alias("_p_hi"),
+    ends = wanted.select(F.col("feature").alias("of"), "q", (F.col("h") - F.col("k")).alias("frac"), F.explode(F.array(
+        F.struct(F.lit("low").alias("end"), (F.col("start") + F.col("k")).alias("at")),
+        F.struct(F.lit("high").alias("end"), (F.col("start") + F.least(F.col("k") + 1, F.col("count") - 1)).alias("at")),
+    )).alias("e"))
+    holds = (F.col("feature") == F.col("of")) & (F.col("e.at") < F.col("upto")) & (F.col("e.at") >= F.col("upto") - F.col("n"))
+    found = running.join(F.broadcast(ends), holds).groupBy("feature", "q", "frac").agg(
+        F.max(F.when(F.col("e.end") == "low", F.col("value"))).alias("_v_lo"),
+        F.max(F.when(F.col("e.end") == "high", F.col("value"))).alias("_v_hi"),
     )
-    values = positioned.select("_pos", "value")
-    lo_v = values.withColumnRenamed("_pos", "_p_lo").withColumnRenamed("value", "_v_lo")
-    hi_v = values.withColumnRenamed("_pos", "_p_hi").withColumnRenamed("value", "_v_hi")
     quantiles = (
-        picks.join(lo_v, "_p_lo").join(hi_v, "_p_hi")
-        .select("feature", "q", (F.col("_v_lo") + F.col("frac") * (F.col("_v_hi") - F.col("_v_lo"))).alias("v"))
+        found.select("feature", "q", (F.col("_v_lo") + F.col("frac") * (F.col("_v_hi") - F.col("_v_lo"))).alias("v"))
         .groupBy("feature")
         .agg(
             F.max(F.when(F.col("q") == 0.25, F.col("v"))).alias("p25"),
@@ -317,3 +325,24 @@ def feature_correlation_matrix(df: DataFrame, columns: list[str] = CORRELATED) -
         entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
         entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
     return stats.select(F.explode(F.array(*entries)).alias("e")).select("e.col_a", "e.col_b", "e.r")
+
+
+def next_week(rows: DataFrame, model, price_change: float = 0.05) -> DataFrame:
+    """Forecast for the last sales day of each product, at its price and at a changed one.
+
+    ``rows`` are ``demand_features``. Another price changes the gap to competitors by as
+    much and leaves the other features alone. Products whose last day lacks a feature are
+    left out.
+    """
+    last = rows.groupBy("product_id").agg(F.max_by(F.struct("date", *FEATURES), "date").alias("r")).select(
+        "product_id", "r.*"
+    ).dropna(subset=FEATURES)
+    more = F.col("price") * F.lit(price_change)
+    changed = last.withColumns({"price": F.col("price") + more, "price_gap": F.col("price_gap") + more})
+
+    def forecast(df: DataFrame, name: str) -> DataFrame:
+        return model.transform(assembled(df.withColumn(LABEL, F.lit(0)))).select("product_id", F.col("prediction").alias(name))
+
+    return last.select("product_id", "date", "price").join(forecast(last, "forecast_units"), "product_id").join(
+        forecast(changed, "forecast_units_up"), "product_id"
+    )

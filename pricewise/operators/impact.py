@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewise.functions import round_exact, round_float, safe_div, stable_avg, stable_sum
+from pricewise.operators.catalog import category_code
 from pricewise.operators.ordering import ranked_top, with_global_position
 from pricewise.operators.pricing import weekly_demand
 from pricewise.settings import DEFAULT_RULES, PricingRules
 
+DECISIONS = {"increase": "increases", "decrease": "decreases", "hold": "holds"}
+
 IMPACT_COLUMNS = [
     "product_id", "current_price", "optimal_price", "predicted_demand", "optimal_revenue",
     "decision", "demand_signal", "inventory_signal", "competition_signal", "risk_signal",
@@ -89,14 +92,55 @@ def decision_distribution(recs: DataFrame) -> DataFrame:
     ).orderBy(F.col("products").desc(), F.col("decision").asc())
 
 
+def category_impact(impact: DataFrame, catalog_products: DataFrame, category_names: DataFrame) -> DataFrame:
+    """Revenue effect and decisions per product category.
+
+    Codes that differ in case, outer white space, or a blank for ``_`` are one category.
+    It has its English name where there is one, else its code; products without a code or
+    missing from the catalogue are ``uncategorised``. The names are a small fixed table.
+    """
+    codes = catalog_products.select("product_id", category_code("product_category_name").alias("code"))
+    names = category_names.groupBy(category_code("product_category_name").alias("code")).agg(
+        F.min("product_category_name_english").alias("name")
+    )
+    named = impact.join(codes, "product_id", "left").join(F.broadcast(names), "code", "left")
+    sums = named.groupBy(F.coalesce("name", "code", F.lit("uncategorised")).alias("category")).agg(
+        F.count(F.lit(1)).alias("products"),
+        stable_sum("old_revenue").alias("old_revenue"),
+        stable_sum("new_revenue").alias("new_revenue"),
+        *[F.count_if(F.col("decision") == d).alias(name) for d, name in DECISIONS.items()],
+    )
+    change = F.col("new_revenue") - F.col("old_revenue")
+    return sums.select(
+        "category", "products", "old_revenue", "new_revenue", change.alias("revenue_change"),
+        (safe_div(change, F.col("old_revenue")) * 100).alias("lift_pct"), *DECISIONS.values(),
+    )
+
+
+def stock_cover(recs: DataFrame, stock_levels: DataFrame, rules: PricingRules = DEFAULT_RULES) -> DataFrame:
+    """Whether stock serves the demand that each recommended price is expected to create.
+
+    Everything about stock is NULL where it is unknown; a stock of 0 is known.
+    """
+    demand, stock = F.col("predicted_demand"), F.col("current_stock")
+    short = F.when(stock.isNotNull(), F.greatest(demand - stock, F.lit(0.0)))
+    return recs.join(stock_levels.select("product_id", "current_stock"), "product_id", "left").select(
+        "product_id", "decision", "optimal_price", "predicted_demand", "current_stock",
+        safe_div(rules.horizon_days * stock.cast("double"), demand).alias("days_of_cover"),
+        short.alias("short_units"),
+        (short * F.col("optimal_price")).alias("revenue_at_risk"),
+    )
+
+
 def recommendation_summary(recs: DataFrame) -> DataFrame:
     """Products priced, mean predicted demand (2 dp) and mean price change in percent."""
     change = safe_div(F.col("optimal_price") - F.col("current_price"), F.col("current_price")) * F.lit(100.0)
-    return recs.agg(
+    means = recs.agg(
         F.count(F.lit(1)).alias("products"),
-        round_exact(stable_avg("predicted_demand"), 2).alias("avg_predicted_demand"),
+        stable_avg("predicted_demand").alias("demand"),
         F.avg(change).alias("avg_price_change_pct"),
     )
+    return means.select("products", round_exact("demand", 2).alias("avg_predicted_demand"), "avg_price_change_pct")
 
 
 def revenue_movers(impact: DataFrame, k: int = 5) -> DataFrame:

@@ -47,6 +47,20 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     )
 
 
+def with_running_total(df: DataFrame, order: list[Column], amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over this row and all before it in the total order ``order``."""
+    checkpoint_root(df.sparkSession)
+    tagged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy("_part").agg(F.sum(amount).alias("_sum")).select(
+        "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset")
+    )
+    within = F.sum(amount).over(Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    return tagged.withColumn(name, within).join(F.broadcast(offsets), "_part").withColumn(
+        name, F.col(name) + F.col("_offset")
+    ).drop("_part", "_offset")
+
+
 def ranked_top(df: DataFrame, order: list[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their rank 1..k (a top-k, not a full sort)."""
     top = df.orderBy(*order).limit(k)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.functions import round_exact, safe_div
+from pricewise.operators.features import latest_features, with_default_cost
 from pricewise.operators.signals import signal_audit
 from pricewise.settings import DEFAULT_RULES, PricingRules
 
@@ -155,6 +156,28 @@ def price_recommendations(
     )
 
 
+def missing_cost_effect(
+    features: DataFrame, curves: DataFrame, latest: DataFrame, recs: DataFrame, rules: PricingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Prices from a features table without unit costs, beside those that know the costs.
+
+    ``below_floor`` marks prices that would break the margin floor of the known cost.
+    ``latest`` and ``recs`` are the snapshot and recommendations made with known costs.
+    """
+    blind = latest_features(with_default_cost(features, rules))
+    known = latest.select("product_id", F.col("cost_price").alias("known_cost"))
+    known_prices = recs.select("product_id", F.col("optimal_price").alias("known_cost_price"))
+    assumed = blind.select("product_id", F.col("cost_price").alias("assumed_cost"))
+    return (
+        price_recommendations(blind, curves, rules).join(assumed, "product_id").join(known, "product_id")
+        .join(known_prices, "product_id")
+        .select(
+            "product_id", "current_price", "optimal_price", "decision", "assumed_cost", "known_cost", "known_cost_price",
+            (F.col("optimal_price") < F.col("known_cost") * (1 + rules.min_margin)).alias("below_floor"),
+        )
+    )
+
+
 def price_quotes(
     requests: DataFrame, latest: DataFrame, curves: DataFrame, rules: PricingRules = DEFAULT_RULES
 ) -> DataFrame:

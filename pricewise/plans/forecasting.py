@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricewise.operators import competitors, forecast
+from pricewise.operators import competitors, curves, forecast
 from pricewise.plans.repricing import PricingRun
-from pricewise.plans.workspace import new_run_id
 from pricewise.sources.schemas import DERIVED_SCHEMAS, columns
 
 SPLIT_SCHEMA = StructType(DERIVED_SCHEMAS["training_dataset"].fields + columns("split string").fields)
 PREDICTION_SCHEMA = columns(
     "product_id string, date date, units_sold_next_7_days bigint, prediction double"
 )
+NEXT_WEEK = columns(
+    "product_id string, date date, price double, forecast_units double, forecast_units_up double"
+)
+BACKTEST = columns(
+    "product_id string, date date, units_sold bigint, prediction double, mean_units double, train_days bigint"
+)
 
 
 class ForecastRun:
@@ -66,14 +71,21 @@ def forecast_random_split(spark: SparkSession, root: str) -> DataFrame:
     return ForecastRun(spark, root).random().select("product_id", "date", "split")
 
 
+def _saved_model(run: ForecastRun, name: str, train: DataFrame, fit, load):
+    """The saved model of these inputs; it is fitted and saved if there is none yet."""
+    workspace, key = run.workspace, f"models/{name}"
+    if not (workspace.reuse and workspace.is_done(key)):
+        path = workspace.new_path(key)
+        fit(train).save(path)
+        workspace.commit(key, path)
+    return load(workspace.latest_commit(key)["path"])
+
+
 def _fit_and_score(run: ForecastRun, split: DataFrame, name: str, fit, load) -> DataFrame:
     """Fit on train rows, save and reload the model, write test predictions and score them."""
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
-    model = fit(train)
-    path = f"{run.workspace.folder}/models/{name}/run={new_run_id()}"
-    model.save(path)
-    reloaded = load(path)
+    reloaded = _saved_model(run, name, train, fit, load)
     scored = reloaded.transform(forecast.assembled(test)).select(
         "product_id", "date", F.col(forecast.LABEL).cast("long").alias(forecast.LABEL), "prediction"
     )
@@ -97,6 +109,28 @@ def forecast_linear_model(spark: SparkSession, root: str) -> DataFrame:
     return _fit_and_score(run, run.ordered(), "linear_forecast", forecast.linear_forecast_model, LinearRegressionModel.load)
 
 
+def next_week_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units each product sells next week at its price and at one 5% higher, by the saved linear model."""
+    from pyspark.ml.regression import LinearRegressionModel
+
+    run = ForecastRun(spark, root)
+    train = run.ordered().filter(F.col("split") == "train")
+    model = _saved_model(run, "linear_forecast", train, forecast.linear_forecast_model, LinearRegressionModel.load)
+    i = run.pricing.inputs
+    rows = forecast.demand_features(
+        run.pricing.daily_sales(), competitors.competitor_average(i.competitor_prices), i.stock_levels
+    )
+    return run.workspace.write("next_week_forecast", forecast.next_week(rows, model), NEXT_WEEK)
+
+
+def demand_curve_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Error per product of curves fitted on earlier sales, over the later sales they never saw."""
+    run = PricingRun(spark, root)
+    split = forecast.ordered_split(run.daily_sales())
+    predictions = run.workspace.write("demand_curve_backtest", curves.predict_later_sales(split), BACKTEST)
+    return curves.backtest_report(predictions)
+
+
 def forecast_forest_model(spark: SparkSession, root: str) -> DataFrame:
     """Seeded random-forest forecast on the hashed random split; saved, reloaded and scored."""
     from pyspark.ml.regression import RandomForestRegressionModel

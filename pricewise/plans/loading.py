@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pricewise.operators import audits, catalog, competitors, orders, sales
 from pricewise.plans.repricing import PricingRun
 from pricewise.plans.workspace import Workspace
 from pricewise.settings import DEFAULT_RULES
+from pricewise.sources.csv import read_csv
 from pricewise.sources.schemas import DERIVED_SCHEMAS, INPUT_SCHEMAS, columns
 from pricewise.sources.tables import read_inputs
 
@@ -18,6 +20,7 @@ log = logging.getLogger(__name__)
 
 ORDER_INPUTS = ["order_lines", "purchase_orders"]
 PROFILE_INPUTS = ["order_lines", "purchase_orders", "catalog_products", "category_names"]
+FEEDS = ["order_lines", "purchase_orders", "catalog_products", "category_names"]
 LINE_CHECKS = columns(
     "order_id string, order_item_id bigint, product_id string, price double, copies bigint, "
     "date date, reason string"
@@ -110,6 +113,19 @@ def typed_tables_load(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def load_csv_feeds(spark: SparkSession, feeds: str, workspace: Workspace) -> DataFrame:
+    """Load ``<feeds>/<table>.csv`` into typed tables and profile every loaded column.
+
+    The files use the dialect of ``sources.csv``, with or without a byte-order mark.
+    """
+    profiles = []
+    for name in FEEDS:
+        schema = INPUT_SCHEMAS[name]
+        table = workspace.write(f"feed_{name}", read_csv(spark, f"{feeds}/{name}.csv", schema), schema)
+        profiles.append(audits.column_profile(name, table))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stored row count of every raw input table."""
     i = read_inputs(spark, root)

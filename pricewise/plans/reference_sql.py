@@ -366,7 +366,7 @@ training_windows AS (
 ),
 training_features AS (
     SELECT product_id, date, units_sold, price,
-           CASE WHEN u0 IS NULL OR u0 = 0 OR p0 = 0 OR price = p0 THEN 0.0
+           CASE WHEN u0 IS NULL OR u0 = 0 OR p0 = 0 OR abs(price - p0) <= 1e-12 * p0 THEN 0.0
                 ELSE ((units_sold - u0) / u0) / ((price - p0) / p0) END AS price_elasticity,
            round_even(r7 / (CASE WHEN current_stock = 0 THEN 1 ELSE current_stock END)::DOUBLE * 1000, 0) / 1000
                AS inventory_velocity,

@@ -13,13 +13,16 @@ fit, and a stopped run resumes at its first unfinished stage.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.operators import competitors, curves, features, impact, market, pricing, sales, signals
+from pricewise.operators import audits, competitors, curves, features, impact, market, pricing, sales, signals
+from pricewise.operators.ordering import with_global_position
 from pricewise.plans.workspace import Workspace
 from pricewise.settings import DEFAULT_RULES, PricingRules
+from pricewise.sources.csv import read_csv, write_csv
 from pricewise.sources.schemas import DERIVED_SCHEMAS, columns
 from pricewise.sources.tables import read_inputs
 
@@ -249,6 +252,56 @@ def revenue_kpis(spark: SparkSession, root: str) -> DataFrame:
     return impact.revenue_kpis(PricingRun(spark, root).impact())
 
 
+def csv_results_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export features, recommendations and revenue impact as CSV; one row per export.
+
+    An export becomes current only after it was read back and equals its table.
+    """
+    run = PricingRun(spark, root)
+    tables = {
+        "pricing_features": run.pricing_features(), "recommendations": run.recommendations(), "revenue_impact": run.impact()
+    }
+    reports = []
+    for name, table in tables.items():
+        path = run.workspace.new_path(f"exports/{name}")
+        write_csv(table, path)
+        written = read_csv(spark, path, table.schema)
+        if audits.table_digest(written) != audits.table_digest(table):
+            raise ValueError(f"the export of {name} differs from its table")
+        run.workspace.commit(f"exports/{name}", path)
+        header = spark.read.text(path).first()["value"]
+        reports.append(written.agg(
+            F.lit(name).alias("export_name"), F.lit(header).alias("header"), F.count("*").alias("row_count"),
+            F.count_distinct("product_id").alias("product_count"),
+        ))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def missing_cost_effect(spark: SparkSession, root: str) -> DataFrame:
+    """What pricing without a cost column would recommend, and where that breaks the real margin floor."""
+    run = PricingRun(spark, root)
+    features_without_cost = run.pricing_features().drop("cost_price")
+    return pricing.missing_cost_effect(features_without_cost, run.demand_curves(), run.latest(), run.recommendations())
+
+
+def ordered_pricing_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the daily pricing history, numbered without gaps by product and date."""
+    run = PricingRun(spark, root)
+    numbered = with_global_position(run.pricing_base(), [F.asc("product_id"), F.asc("date")])
+    ordered = numbered.select("position", *DERIVED_SCHEMAS["pricing_base"].fieldNames())
+    return run.workspace.write("ordered_pricing_history", ordered.repartitionByRange("position").sortWithinPartitions("position"))
+
+
+def category_revenue_impact(spark: SparkSession, root: str) -> DataFrame:
+    run = PricingRun(spark, root)
+    return impact.category_impact(run.impact(), run.inputs.catalog_products, run.inputs.category_names)
+
+
+def stock_cover_report(spark: SparkSession, root: str) -> DataFrame:
+    run = PricingRun(spark, root)
+    return impact.stock_cover(run.recommendations(), run.inputs.stock_levels)
+
+
 def revenue_movers(spark: SparkSession, root: str) -> DataFrame:
     return impact.revenue_movers(PricingRun(spark, root).impact())
 

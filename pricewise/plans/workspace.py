@@ -143,14 +143,22 @@ class Workspace:
 
     def write(self, name: str, df: DataFrame, schema: StructType | None = None) -> DataFrame:
         """Write ``df`` as a new version of table ``name``, commit it and return a reader."""
-        run_id = new_run_id()
-        path = f"{self.folder}/{name}/run={run_id}"
+        path = self.new_path(name)
         out = write_new_table(df, path, schema)
+        self.commit(name, path)
+        return out
+
+    def new_path(self, name: str) -> str:
+        """A folder for a new version of ``name``, which counts once it is committed."""
+        return f"{self.folder}/{name}/run={new_run_id()}"
+
+    def commit(self, name: str, path: str) -> None:
+        """Make what was written to ``path`` the current version of ``name``."""
+        run_id = path.rpartition("run=")[2]
         fingerprint = self.fingerprint if self.reuse else ""
         self.spark.createDataFrame([(run_id, fingerprint, path)], _COMMIT_SCHEMA).coalesce(1).write.json(
             f"{self._commits(name)}/{run_id}"
         )
-        return out
 
     def stage(self, name: str, build: Callable[[], DataFrame], schema: StructType) -> DataFrame:
         """Table ``name`` from an up-to-date commit if there is one, else built and committed."""
