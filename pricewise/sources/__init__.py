@@ -1,8 +1,9 @@
 """Declared schemas, readers and writers for the engine's tables."""
 
+from pricewise.sources.csv import read_csv, write_csv
 from pricewise.sources.schemas import INPUT_SCHEMAS, DERIVED_SCHEMAS
 from pricewise.sources.tables import InputTables, read_table, read_inputs
-from pricewise.sources.files import conform, csv_scan, csv_export, read_written, write_new_table
+from pricewise.sources.files import conform, read_written, write_new_table
 
 __all__ = [
     "INPUT_SCHEMAS",
@@ -10,8 +11,8 @@ __all__ = [
     "InputTables",
     "read_table",
     "read_inputs",
-    "csv_scan",
-    "csv_export",
+    "read_csv",
+    "write_csv",
     "write_new_table",
     "conform",
     "read_written",

@@ -1,4 +1,4 @@
-"""CSV scans and exports, and whole-table overwrites of Parquet outputs."""
+"""Parquet tables that jobs write and read back."""
 
 from __future__ import annotations
 
@@ -6,19 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV file or folder with a header row and a declared schema.
-
-    A leading UTF-8 byte-order mark in the header is dropped by the reader.
-    """
-    return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
-
-
-def csv_export(df: DataFrame, columns: list[str], path: str, mode: str = "errorifexists") -> None:
-    """Write the chosen columns as CSV with a header (by default only to a new path)."""
-    df.select(*columns).write.mode(mode).option("header", True).csv(path)
-
-
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Cast and order ``df`` to ``schema``."""
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
