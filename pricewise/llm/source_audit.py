@@ -26,15 +26,16 @@ from pricewise.sources.files import write_new_table
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 # Stands for the documents of a chunk that too many have to list them.
 MANY = -1
+CHUNKS = "lang string, chunk string, docs long, sources array<string>, counts array<long>, ids array<long>"
 BLOCK_CELLS = 1_000_000
 
 
 def count_chunks(docs: DataFrame, min_docs: int) -> DataFrame:
     """How often each chunk of the texts occurs, from (row, lang, source, text).
 
-    Each Arrow batch gives a row per document for chunks that few of its documents have,
-    and a row per source without ``doc`` for the others. ``docs`` is the number of
-    documents that a row stands for.
+    Each Arrow batch gives a row per language and chunk with the number of ``docs`` that
+    have it. Its lists hold an entry per document if those are few, else one per source,
+    whose ``doc`` is ``MANY``.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,7 +43,7 @@ def count_chunks(docs: DataFrame, min_docs: int) -> DataFrame:
             if batch.num_rows:
                 yield _count_batch(batch.sort_by([("lang", "ascending"), ("source", "ascending")]), min_docs)
 
-    return docs.mapInArrow(count, "lang string, source string, chunk string, n long, docs long, doc long")
+    return docs.mapInArrow(count, CHUNKS)
 
 
 def _count_batch(batch: pa.RecordBatch, min_docs: int) -> pa.RecordBatch:
@@ -55,17 +56,22 @@ def _count_batch(batch: pa.RecordBatch, min_docs: int) -> pa.RecordBatch:
     code, doc = np.divmod(places[first], len(batch))
     times = np.diff(first, append=len(places))
     lang, source = (batch[c].dictionary_encode().indices.to_numpy()[doc].astype(np.int64) for c in ("lang", "source"))
-    holders = np.diff(_starts(code, lang), append=len(code))
+    first = _starts(code, lang)
+    holders = np.diff(first, append=len(code))
     rare = np.repeat(holders < min_docs, holders)
     at = _starts(code, lang, np.where(rare, doc, -1 - source))
     chosen = pa.array(doc[at])
+    offsets = pa.array(np.append(np.searchsorted(at, first), len(at)), pa.int32())
+    entries = {
+        "sources": batch["source"].take(chosen),
+        "counts": pa.array(np.add.reduceat(times, at) if len(at) else times),
+        "ids": pc.if_else(pa.array(rare[at]), batch["row"].take(chosen), MANY),
+    }
     return pa.RecordBatch.from_pydict({
-        "lang": batch["lang"].take(chosen),
-        "source": batch["source"].take(chosen),
-        "chunk": chunks.dictionary.take(pa.array(code[at])),
-        "n": np.add.reduceat(times, at) if len(at) else times,
-        "docs": np.diff(at, append=len(code)),
-        "doc": pc.if_else(pa.array(rare[at]), batch["row"].take(chosen), pa.scalar(None, pa.int64())),
+        "lang": batch["lang"].take(pa.array(doc[first])),
+        "chunk": chunks.dictionary.take(pa.array(code[first])),
+        "docs": holders,
+        **{name: pa.ListArray.from_arrays(offsets, values) for name, values in entries.items()},
     })
 
 
@@ -79,7 +85,9 @@ def _starts(*keys: np.ndarray) -> np.ndarray:
 
 
 def split_chunks(chunks: DataFrame) -> DataFrame:
-    """The rows of ``chunks``, sorted by chunk, with each of its terms instead of the chunk.
+    """(lang, term, source, doc, n) from the entries of ``chunks``, which are sorted by chunk.
+
+    Where ``common`` is set, documents are no longer told apart.
 
     Each distinct chunk is split once, or once per Arrow batch where its rows span several.
     """
@@ -89,12 +97,18 @@ def split_chunks(chunks: DataFrame) -> DataFrame:
             chunk = batch["chunk"].dictionary_encode()
             terms = pa.array([_terms(c) for c in chunk.dictionary.to_pylist()], pa.list_(pa.string())).take(chunk.indices)
             rows = batch.take(pc.list_parent_indices(terms))
-            yield pa.RecordBatch.from_arrays(
-                [rows["lang"], terms.flatten(), *(rows[c] for c in ("source", "n", "doc"))],
-                names=["lang", "term", "source", "n", "doc"],
-            )
+            entry = pc.list_parent_indices(rows["sources"])
+            uses = pa.table({
+                "lang": rows["lang"].take(entry),
+                "term": terms.flatten().take(entry),
+                "source": rows["sources"].flatten(),
+                "doc": pc.if_else(rows["common"].take(entry), MANY, rows["ids"].flatten()),
+                "n": rows["counts"].flatten(),
+            })
+            merged = uses.group_by(["lang", "term", "source", "doc"], use_threads=False).aggregate([("n", "sum")])
+            yield from merged.rename_columns(uses.column_names).to_batches()
 
-    return chunks.mapInArrow(split, "lang string, term string, source string, n long, doc long")
+    return chunks.mapInArrow(split, "lang string, term string, source string, doc long, n long")
 
 
 def _terms(chunk: str) -> list[str]:
@@ -109,9 +123,8 @@ def count_terms(chunks: DataFrame, min_docs: int) -> DataFrame:
     chunks are the documents themselves told apart.
     """
     in_language = F.sum("docs").over(Window.partitionBy("chunk", "lang"))
-    spread = chunks.repartition("chunk").withColumn("in_language", in_language)
-    known = spread.withColumn("doc", F.when(F.col("in_language") < min_docs, F.col("doc")).otherwise(MANY))
-    uses = split_chunks(known).groupBy("lang", "term", "source", "doc").agg(F.sum("n").alias("n"))
+    spread = chunks.repartition("chunk").withColumn("common", in_language >= min_docs)
+    uses = split_chunks(spread).groupBy("lang", "term", "source", "doc").agg(F.sum("n").alias("n"))
     # Both sides of the join need the same columns of ``uses``, which is so computed once.
     spread_of_terms = uses.groupBy("lang", "term").agg(
         F.sum(F.when(F.col("doc") == MANY, min_docs).otherwise(1)).alias("docs"), F.sum("n").alias("total")
