@@ -10,7 +10,6 @@ block agrees, which passages shared by unrelated texts do not bring about.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,6 +23,8 @@ from pricewise.sources.checkpoints import checkpoint_root
 
 BROADCAST_ROWS = 1_000_000
 SPARE_BLOCKS = 2
+# Kept in a plain dictionary, which reaches executors without the package being installed.
+_classes: dict[int, np.ndarray] = {}
 _LOWER = bytes(range(256)).translate(bytes(ASCII_LOWER.get(i, i) for i in range(256)))
 
 
@@ -41,13 +42,14 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(SubstringHasher(b" ".join(words) + b" ").hashes(starts[: len(last)], last))
 
 
-@lru_cache(maxsize=8)
 def size_classes(percent: int, largest: int = 1 << 34) -> np.ndarray:
     """First size of each class; sizes that can link lie in the same class or neighbouring ones."""
-    bounds = [1]
-    while bounds[-1] < largest:
-        bounds.append((bounds[-1] * 100) // percent + 1)
-    return np.array(bounds)
+    if percent not in _classes:
+        bounds = [1]
+        while bounds[-1] < largest:
+            bounds.append((bounds[-1] * 100) // percent + 1)
+        _classes[percent] = np.array(bounds)
+    return _classes[percent]
 
 
 def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
