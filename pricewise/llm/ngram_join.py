@@ -23,6 +23,7 @@ from pricewise.sources.checkpoints import checkpoint_root
 
 BROADCAST_ROWS = 1_000_000
 SPARE_BLOCKS = 2
+SKETCH_BITS = 512
 # Kept in a plain dictionary, which reaches executors without the package being installed.
 _classes: dict[int, np.ndarray] = {}
 _LOWER = bytes(range(256)).translate(bytes(ASCII_LOWER.get(i, i) for i in range(256)))
@@ -78,20 +79,22 @@ def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def least_agreement(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
-    """Fewest keys that rows of these sizes share if they link.
+def parities(grams: np.ndarray) -> np.ndarray:
+    """Whether each of ``SKETCH_BITS`` groups of columns holds an odd number of n-grams, as 64-bit words.
 
-    The blocks are cut for the largest rows of a class; smaller rows may differ in fewer
-    columns, so more of their blocks agree.
+    Sketches differ in no more bits than the rows differ in columns.
     """
-    bounds = size_classes(percent)
-    low = np.searchsorted(bounds, np.minimum(left, right), side="right") - 1
-    high = np.searchsorted(bounds, np.maximum(left, right), side="right") - 1
-    group = np.where(low == high, high + 1, high)
-    largest_sum = bounds[group] + bounds[group + 1] - 2
-    may_differ = (left + right) * (100 - percent) // (100 + percent)
-    needed = largest_sum * (100 - percent) // (100 + percent) + 1 - may_differ
-    return np.where(100 * np.minimum(left, right) >= percent * np.maximum(left, right), needed, np.iinfo(np.int64).max)
+    odd = np.bincount((grams >> np.uint64(40)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def may_link(left: str, right: str, percent: int) -> Column:
+    """Whether the sizes and sketches of two rows, structs (n, bits), allow a link."""
+    apart = " + ".join(f"bit_count({left}.bits[{i}] ^ {right}.bits[{i}])" for i in range(SKETCH_BITS // 64))
+    return F.expr(
+        f"100 * least({left}.n, {right}.n) >= {percent} * greatest({left}.n, {right}.n)"
+        f" AND {100 + percent} * ({apart}) <= {100 - percent} * ({left}.n + {right}.n)"
+    )
 
 
 def _fingerprint(grams: np.ndarray) -> int:
@@ -105,16 +108,16 @@ def _text_key() -> Column:
 
 
 def _rows(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, text_key, n_shingles, row): ``row`` fingerprints the n-grams, NULL without any."""
+    """(doc_id, text_key, n_shingles, row, bits): ``row`` fingerprints the n-grams, NULL without any."""
 
-    @F.pandas_udf("struct<n:long,row:long>")
+    @F.pandas_udf("struct<n:long,row:long,bits:array<long>>")
     def describe(texts: pd.Series) -> pd.DataFrame:
         grams = [shingles(text, size) for text in texts]
         rows = pd.array([_fingerprint(g) if len(g) else None for g in grams], dtype="Int64")
-        return pd.DataFrame({"n": [len(g) for g in grams], "row": rows})
+        return pd.DataFrame({"n": [len(g) for g in grams], "row": rows, "bits": [parities(g) for g in grams]})
 
     return docs.select("doc_id", _text_key(), describe("text").alias("d")).select(
-        "doc_id", "text_key", F.col("d.n").alias("n_shingles"), F.col("d.row").alias("row")
+        "doc_id", "text_key", F.col("d.n").alias("n_shingles"), F.col("d.row").alias("row"), "d.bits"
     )
 
 
@@ -170,33 +173,34 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     union; ``component_id`` is the smallest doc_id that links reach. Documents without
     words link with nothing. Rows of equal doc_id count as one document with several texts.
 
-    Copies share a row of the matrix. Each row is first compared with one other, of
-    the smallest rows of its blocks the one found in most, which brings most groups of
-    near copies together.
-    Rows that are still apart are then compared if as many of their blocks agree as
-    their sizes demand, so no link is lost.
+    Copies share a row of the matrix. Each row is first compared with one other: of the
+    rows that agree with most others in one of its blocks, the one found in most of its
+    blocks. That brings most groups of near copies together. Rows that share a block but
+    are still apart are compared if their sizes and sketches allow a link, so none is lost.
     """
     checkpoint_root(docs.sparkSession)
     rows = _rows(docs, size).checkpoint()
     by_key = _blocks(docs, size, percent).selectExpr(
-        "key", "row", "min(row) OVER (PARTITION BY key) AS first", "max(row) OVER (PARTITION BY key) AS last"
+        "key", "row", "count(*) OVER (PARTITION BY key) AS members",
+        "min(row) OVER (PARTITION BY key) < max(row) OVER (PARTITION BY key) AS several",
     )
-    shared = by_key.where("first < last").select("key", "row", "first").distinct().checkpoint()
-    @F.pandas_udf("boolean")
-    def reachable(agreeing: pd.Series, left: pd.Series, right: pd.Series) -> pd.Series:
-        return agreeing >= least_agreement(left.to_numpy(), right.to_numpy(), percent)
-
-    def promising(pairs: DataFrame) -> DataFrame:
-        """Those of ``pairs`` (a, b, agreeing) whose sizes allow a link."""
-        sized = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
-        return sized.where(reachable("agreeing", "n_a", "n_b")).select("a", "b").checkpoint()
-
-    sizes = rows.where("row IS NOT NULL").select("row", F.col("n_shingles").alias("n")).distinct()
+    shared = by_key.where("several").select("key", "row", "members").distinct().checkpoint()
+    central = shared.groupBy("row").agg(F.sum("members").alias("weight"))
+    shared = shared.join(central, "row").selectExpr(
+        "key", "row", "max(struct(weight, row)) OVER (PARTITION BY key).row AS first"
+    ).checkpoint()
+
+    sketches = rows.where("row IS NOT NULL").select("row", F.struct(F.col("n_shingles").alias("n"), "bits").alias("sketch"))
+    sketches = sketches.dropDuplicates(["row"]).checkpoint()
     nearest = (
         shared.where("row != first").groupBy("row", "first").agg(F.count("*").alias("agreeing"))
         .groupBy(F.col("row").alias("b")).agg(F.max(F.struct("agreeing", "first")).alias("best"))
     )
-    stars = nearest.select(F.col("best.first").alias("a"), "b").checkpoint()
+    stars = (
+        nearest.select(F.col("best.first").alias("a"), "b")
+        .join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b")
+        .where(may_link("left", "right", percent)).select("a", "b").checkpoint()
+    )
     links = _linked(docs, rows, stars, size, percent).checkpoint()
 
     found = connected_components(links)
@@ -204,13 +208,15 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
         "key", "row", "first", F.coalesce("component", "row").alias("component")
     )
     firsts = placed.where("row = first").select("key", F.col("component").alias("main"))
-    apart = placed.join(firsts, "key").where("component != main")
-    others = placed.select("key", F.col("row").alias("b"), F.col("component").alias("other"))
-    rest = promising(
-        apart.join(others, "key").where("component != other AND (other = main OR row < b)")
-        .groupBy(F.least("row", "b").alias("a"), F.greatest("row", "b").alias("b"))
-        .agg(F.count("*").alias("agreeing"))
+    contested = placed.join(firsts, "key").where("component != main").select("key", "main").distinct()
+    placed = placed.join(contested, "key").join(sketches, "row").checkpoint()
+    apart = placed.where("component != main").select("key", "row", "component", F.col("sketch").alias("left"))
+    others = placed.select("key", "main", F.col("row").alias("b"), F.col("component").alias("other"), F.col("sketch").alias("right"))
+    met = apart.join(
+        others.withColumnRenamed("key", "same"),
+        F.expr("key = same AND component != other AND (other = main OR row < b)") & may_link("left", "right", percent),
     )
+    rest = met.select(F.least("row", "b").alias("a"), F.greatest("row", "b").alias("b")).distinct().checkpoint()
     links = links.unionByName(_linked(docs, rows, rest, size, percent))
 
     found = connected_components(links)
