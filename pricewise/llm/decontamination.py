@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -18,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricewise.sources.checkpoints import checkpoint_root
+
 TOKEN = re.compile(r"\w+")
 MATCH = "array<struct<item_id:long,score:double,question_overlap:double,answer_overlap:double>>"
 
@@ -44,11 +47,24 @@ def _entries(ptr: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.repeat(ptr[keys + 1] - np.cumsum(counts), counts) + np.arange(counts.sum())
 
 
+@dataclass(frozen=True)
+class BenchmarkCounts:
+    """What the weights of terms rest on: all items with words, and the items that hold each term."""
+
+    items: int
+    mean_length: float
+    longest: int
+    holders: dict[str, int]
+
+
 class ItemIndex:
-    """Inverted index of benchmark items: term -> (item, impact), with maxima per block of items."""
+    """Inverted index of benchmark items: term -> (item, impact), with maxima per block of items.
+
+    An index of a part of the benchmark takes the ``counts`` of the whole.
+    """
 
     def __init__(self, items: list[tuple[int, str]], threshold: float, ngram: int, overlap: float,
-                 block: int = 32, k1: float = 1.2, b: float = 0.75):
+                 counts: BenchmarkCounts | None = None, block: int = 32, k1: float = 1.2, b: float = 0.75):
         self.threshold, self.ngram, self.overlap, self.block = threshold, ngram, overlap, block
         words = [tokens(text) for _, text in items]
         kept = sorted((i for i, w in enumerate(words) if w), key=lambda i: (len(words[i]), items[i][0]))
@@ -57,13 +73,16 @@ class ItemIndex:
         self.parts = [self._question_and_answer(items[i][1]) for i in kept]
         self.terms = {t: n for n, t in enumerate(sorted({t for w in words for t in w}))}
         lengths = np.array([len(w) for w in words], dtype=float)
-        self.passage = 2 * int(lengths.max(initial=1))
+        if counts is None:
+            holders = Counter(t for w in words for t in set(w))
+            counts = BenchmarkCounts(len(words), float(lengths.mean()) if words else 1.0, int(lengths.max(initial=1)), holders)
+        self.passage = 2 * counts.longest
 
         rows = [(self.terms[t], i, tf) for i, w in enumerate(words) for t, tf in Counter(w).items()]
         term, item, tf = np.array(sorted(rows), dtype=np.int64).reshape(-1, 3).T
-        df = np.bincount(term, minlength=len(self.terms))
-        idf = np.log1p((len(words) - df + 0.5) / (df + 0.5))
-        norm = k1 * (1 - b + b * lengths / max(lengths.mean(), 1.0)) if len(lengths) else lengths
+        df = np.array([counts.holders[t] for t in self.terms], dtype=float)
+        idf = np.log1p((counts.items - df + 0.5) / (df + 0.5))
+        norm = k1 * (1 - b + b * lengths / counts.mean_length)
         impact = idf[term] * tf * (k1 + 1) / (tf + norm[item])
         impact /= np.bincount(item, impact, minlength=len(words))[item]
         self.item, self.impact, self.ptr = item, impact, _grouped(term, len(self.terms))
@@ -136,21 +155,41 @@ def find_benchmark_items(
     its BM25 score and holds ``overlap`` of the n-grams of both question and answer.
 
     Each pass over the documents carries an index of about ``items_per_index`` items;
-    larger benchmarks take several. Documents and items without words match nothing.
+    larger benchmarks take several, one after the other, with the same term weights.
+    Documents and items without words match nothing.
     Repeated documents give repeated rows; so do repeated items.
     """
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
     passes = max(1, -(-items.count() // items_per_index))
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)))
+    if passes > 1:
+        checkpoint_root(docs.sparkSession)
+
+        @F.pandas_udf("array<string>")
+        def words_of(texts: pd.Series) -> pd.Series:
+            return texts.map(tokens)
+
+        words = items.select("part", words_of("text").alias("words")).where("size(words) > 0")
+        total = words.agg(F.count("*"), F.avg(F.size("words")), F.max(F.size("words"))).first()
+        terms = words.select("part", F.explode(F.array_distinct("words")).alias("term"))
+        holders = terms.groupBy("term").agg(F.count("*").alias("n"), F.collect_set("part").alias("parts")).checkpoint()
+
+    def counts(part: int) -> BenchmarkCounts | None:
+        """Counts over all items, for the terms of one part."""
+        if passes == 1 or not total[0]:
+            return None
+        return BenchmarkCounts(*total, dict(holders.where(F.array_contains("parts", part)).select("term", "n").collect()))
 
     def search(part: int) -> DataFrame:
-        mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part)
-        index = ItemIndex([tuple(row) for row in mine.collect()], threshold, ngram, overlap)
+        mine = items.where(F.col("part") == part).select("item_id", "text")
+        index = ItemIndex([tuple(row) for row in mine.collect()], threshold, ngram, overlap, counts(part))
 
         @F.pandas_udf(MATCH)
         def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for texts in batches:
                 yield pd.Series([index.search(text) for text in texts], dtype=object)
 
-        return docs.select("doc_id", F.explode(find("text")).alias("match")).select("doc_id", "match.*")
+        found = docs.select("doc_id", F.explode(find("text")).alias("match")).select("doc_id", "match.*")
+        return found.checkpoint() if passes > 1 else found
 
     return reduce(DataFrame.unionByName, [search(part) for part in range(passes)])

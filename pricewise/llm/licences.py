@@ -20,13 +20,15 @@ _UNDER = (
     r"(?:the terms of )?(?:either )?(?:of )?|\G (?:and|or) )(?:the |an? )?"
 )
 _GPL = r"gnu general public licen[sc]e "
+_LGPL = r"gnu lesser general public licen[sc]e "
+_AGPL = r"gnu affero general public licen[sc]e "
 _CC = _UNDER + r"(?:cc|creative commons) (?:by|attribution)"
 _NC, _SA, _ND = r" (?:nc|non ?commercial)", r" (?:sa|share ?alike)", r" (?:nd|no ?deriv(?:ative)?s?(?: works)?)"
 
 
-def _gpl_notice(version: int) -> str:
+def _gpl_notice(version: str, name: str = _GPL) -> str:
     return (
-        rf"under the terms of the {_GPL}(?:version {version} as published by the free software foundation"
+        rf"under the terms of the {name}(?:version {version} as published by the free software foundation"
         rf"|as published by the free software foundation (?:either )?version {version})"
     )
 
@@ -39,11 +41,28 @@ SENTENCES = {
     "apache_name": _UNDER + r"apache licen[sc]e (?:version |v ?)?2 0",
     "apache_comply": r"you may not use this (?:file|work) except in compliance with the licen[sc]e",
     "apache_as_is": r"unless required by applicable law or agreed to in writing",
-    "gpl_version_3": _gpl_notice(3),
-    "gpl_version_2": _gpl_notice(2),
+    "gpl_version_3": _gpl_notice("3"),
+    "gpl_version_2": _gpl_notice("2"),
     "gpl3_name": _UNDER + _GPL + r"(?:version |v ?)3",
     "gpl2_name": _UNDER + _GPL + r"(?:version |v ?)2",
     "gpl_redistribute": rf"under the terms of the {_GPL}as published by the free software foundation",
+    "lgpl3": rf"{_gpl_notice('3', _LGPL)}|{_UNDER}{_LGPL}(?:version |v ?)3|{_LGPL}version 3 29 june 2007",
+    "lgpl2_1": rf"{_gpl_notice('2 1', _LGPL)}|{_UNDER}{_LGPL}(?:version |v ?)2 1|{_LGPL}version 2 1 february 1999",
+    "agpl3": rf"{_gpl_notice('3', _AGPL)}|{_UNDER}{_AGPL}(?:version |v ?)3|{_AGPL}version 3 19 november 2007",
+    "isc_grant": (
+        r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby "
+        r"granted provided that the above copyright notice and this permission notice appear in all copies"
+    ),
+    "isc_name": _UNDER + r"isc licen[sc]e",
+    "unlicense_release": r"this is free and unencumbered software released into the public domain",
+    "unlicense_name": _UNDER + r"unlicen[sc]e",
+    "cc0_waiver": r"waived all copyright and related or neighbou?ring rights to",
+    "cc0_name": _UNDER + r"(?:cc0|creative commons (?:cc0|zero))|creative commons legal code cc0 1 0 universal",
+    "epl2": r"under the terms of the eclipse public licen[sc]e (?:version |v ?)?2 0|eclipse public licen[sc]e v 2 0 the accompanying",
+    "epl1": r"under the terms of the eclipse public licen[sc]e (?:version |v ?)?1 0|eclipse public licen[sc]e v 1 0 the accompanying",
+    "boost_grant": r"permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "boost_name": r"(?:distributed|licen[sc]ed|released) under the boost software licen[sc]e version 1 0",
+    "zlib_grant": r"permission is granted to anyone to use this software for any purpose including commercial applications",
     "bsd_redistribute": r"redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_endorse": r"neither the names? of (?:\S+ ){1,40}?may be used to endorse or promote products",
     "as_is": r"software is provided (?:by (?:\S+ ){1,40}?)?as is",
@@ -80,6 +99,20 @@ RULES = (
     LicenceRule("GPL-3.0", ("gpl_version_3",)),
     LicenceRule("GPL-2.0", ("gpl2_name",)),
     LicenceRule("GPL-2.0", ("gpl_version_2",)),
+    LicenceRule("LGPL-3.0", ("lgpl3",)),
+    LicenceRule("LGPL-2.1", ("lgpl2_1",)),
+    LicenceRule("AGPL-3.0", ("agpl3",)),
+    LicenceRule("ISC", ("isc_grant",)),
+    LicenceRule("ISC", ("isc_name",)),
+    LicenceRule("Unlicense", ("unlicense_release",)),
+    LicenceRule("Unlicense", ("unlicense_name",)),
+    LicenceRule("CC0-1.0", ("cc0_waiver",)),
+    LicenceRule("CC0-1.0", ("cc0_name",)),
+    LicenceRule("EPL-2.0", ("epl2",)),
+    LicenceRule("EPL-1.0", ("epl1",)),
+    LicenceRule("BSL-1.0", ("boost_grant",)),
+    LicenceRule("BSL-1.0", ("boost_name",)),
+    LicenceRule("Zlib", ("zlib_grant",)),
     LicenceRule("BSD-3-Clause", ("bsd_redistribute", "bsd_endorse", "as_is")),
     LicenceRule("BSD-2-Clause", ("bsd_redistribute", "as_is")),
     LicenceRule("CC-BY-NC-SA", ("cc_by_nc_sa",)),
@@ -91,7 +124,7 @@ RULES = (
     LicenceRule("MPL-2.0", ("mpl_name",)),
 )
 # Every known sentence holds one of these; texts without any are not searched.
-_HINT = r"licen[sc]|permission|redistribut|applicable|endorse|software|creative|cc.by"
+_HINT = r"licen[sc]|permission|redistribut|applicable|endorse|software|creative|copyright|cc0|cc[^\p{L}\p{N}]+by"
 
 
 def _identifier(sentence: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewise.llm.text import ascii_lower, stripped
+from pricewise.llm.text import ascii_lower, keeps_columns, stripped
 
 
 def _line_hash(line: Column, min_chars: int) -> Column:
@@ -14,6 +14,7 @@ def _line_hash(line: Column, min_chars: int) -> Column:
     return F.when(F.length(key) >= min_chars, F.struct(F.xxhash64(key), F.xxhash64(F.lit(1), key)))
 
 
+@keeps_columns("drop_id", "drop_hashes", "kept_lines")
 def drop_common_lines(
     docs: DataFrame, min_docs: int = 10, min_chars: int = 1, copies_count: bool = True
 ) -> DataFrame:

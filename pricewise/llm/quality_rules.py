@@ -10,7 +10,7 @@ import time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewise.llm.text import let, pieces_of, stripped
+from pricewise.llm.text import keeps_columns, let, pieces_of, stripped
 
 SYMBOLS = "#*$%&|<>"
 
@@ -104,6 +104,7 @@ def ranked_rules(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
     return sorted(rules, key=lambda name: -measured[name][0] / max(measured[name][1] - fixed, 1e-3))
 
 
+@keeps_columns("words", "pieces")
 def apply_quality_rules(
     docs: DataFrame, rules: dict[str, Column] | None = None, sample_rows: int = 2000, seed: int = 7
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewise.llm.text import let
+from pricewise.llm.text import keeps_columns, let
 
 BROADCAST_SOURCES = 10_000
 
@@ -54,6 +54,7 @@ def source_rates(
     return weighted.select("source", F.coalesce(F.col("weight") * scale / F.col("docs"), F.lit(0.0)).alias("rate"))
 
 
+@keeps_columns("rate_source", "cdf", "copies", "shuffle_key")
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 11, partitions: int | None = None) -> DataFrame:
     """Repeat each document a Poisson number of times with its source's mean, and shuffle.
 

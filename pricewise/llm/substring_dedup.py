@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.llm.hashing import SubstringHasher
+from pricewise.llm.text import keeps_columns
 from pricewise.sources.checkpoints import checkpoint_root
 
 ANCHOR = 48
@@ -152,6 +153,7 @@ def _counted(strings: DataFrame, length: int) -> DataFrame:
     return passages.join(repeated, "hash").select("doc", "first", F.col("first").alias("last"))
 
 
+@keeps_columns("doc", "spans", "removal")
 def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     """Add ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` to every document.
 

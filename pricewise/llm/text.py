@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from functools import wraps
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +20,24 @@ def read_text_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def keeps_columns(*helpers: str) -> Callable:
+    """Decorate an operator on documents that uses ``helpers`` as columns of its own.
+
+    Input columns of these names pass through under another name and get theirs back.
+    """
+
+    def decorate(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operator)
+        def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+            aside = {name: f"{name} of the input" for name in docs.columns if name.lower() in helpers}
+            out = operator(docs.withColumnsRenamed(aside), *args, **kwargs)
+            return out.withColumnsRenamed({new: old for old, new in aside.items()})
+
+        return run
+
+    return decorate
+
+
 def stripped(text: Column) -> Column:
     """``text`` without white space at both ends."""
     return F.btrim(text, F.lit(SPACE))
