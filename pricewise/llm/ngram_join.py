@@ -22,7 +22,6 @@ from pricewise.llm.text import ASCII_LOWER
 from pricewise.sources.checkpoints import checkpoint_root
 
 BROADCAST_ROWS = 1_000_000
-SPARE_BLOCKS = 2
 SKETCH_BITS = 512
 # Kept in a plain dictionary, which reaches executors without the package being installed.
 _classes: dict[int, np.ndarray] = {}
@@ -57,8 +56,9 @@ def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the row's column blocks; two rows that link share at least one.
 
     A row is cut for its own size class and the next. Blocks without n-grams say little:
-    with ``SPARE_BLOCKS`` more blocks than needed, rows with no more than so many empty
-    blocks agree in a filled one as well, and only the others give keys for empty blocks.
+    with some spare blocks beyond those needed, rows with no more empty blocks than that
+    agree in a filled one as well, and only the others give keys for empty blocks. Larger
+    rows have more empty blocks, so the spare ones are a share of all.
     """
     bounds = size_classes(percent)
     own = int(np.searchsorted(bounds, len(grams), side="right")) - 1
@@ -66,13 +66,15 @@ def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     keys = []
     for group in (own, own + 1):
         largest_sum = int(bounds[group] + bounds[group + 1]) - 2
-        blocks = largest_sum * (100 - percent) // (100 + percent) + 1 + SPARE_BLOCKS
+        may_differ = largest_sum * (100 - percent) // (100 + percent)
+        spare = 2 + may_differ // 10
+        blocks = may_differ + 1 + spare
         block = (grams % np.uint64(blocks)).astype(np.int64)
         order = np.argsort(block, kind="stable")
         first = np.flatnonzero(np.diff(block[order], prepend=-1))
         filled = block[order][first]
         sums = np.add.reduceat(values[order], first)
-        if blocks - len(filled) > SPARE_BLOCKS:
+        if blocks - len(filled) > spare:
             sums = np.concatenate([sums, np.zeros(blocks - len(filled), np.uint64)])
             filled = np.concatenate([filled, np.setdiff1d(np.arange(blocks), filled)])
         keys.append(mixed(sums ^ mixed(filled.astype(np.uint64) + np.uint64(group << 40))))
