@@ -99,3 +99,10 @@ def test_mean_of_equal_prices_is_that_price(spark):
         .groupBy("n", F.col("price").alias("p")).agg(stable_avg("price").alias("mean"))
     )
     assert means.where("mean != p").count() == 0
+
+
+def test_stable_avg_shuffles_few_sums(spark):
+    df = spark.range(4).select((F.col("id") % 2).alias("k"), F.col("id").cast("double").alias("x"))
+    plan = df.groupBy("k").agg(stable_avg("x"))._jdf.queryExecution().executedPlan().toString()
+    partial = next(line for line in plan.splitlines() if "partial_" in line)
+    assert partial.count("partial_") <= 8, partial
