@@ -332,17 +332,18 @@ def next_week(rows: DataFrame, model, price_change: float = 0.05) -> DataFrame:
 
     ``rows`` are ``demand_features``. Another price changes the gap to competitors by as
     much and leaves the other features alone. Products whose last day lacks a feature are
-    left out.
+    left out. Both forecasts are made on the same row, so the features are computed once.
     """
     last = rows.groupBy("product_id").agg(F.max_by(F.struct("date", *FEATURES), "date").alias("r")).select(
         "product_id", "r.*"
     ).dropna(subset=FEATURES)
-    more = F.col("price") * F.lit(price_change)
-    changed = last.withColumns({"price": F.col("price") + more, "price_gap": F.col("price_gap") + more})
 
-    def forecast(df: DataFrame, name: str) -> DataFrame:
-        return model.transform(assembled(df.withColumn(LABEL, F.lit(0)))).select("product_id", F.col("prediction").alias(name))
+    def with_forecast(df: DataFrame, name: str) -> DataFrame:
+        return model.transform(assembled(df.withColumn(LABEL, F.lit(0)))).drop("features").withColumnRenamed("prediction", name)
 
-    return last.select("product_id", "date", "price").join(forecast(last, "forecast_units"), "product_id").join(
-        forecast(changed, "forecast_units_up"), "product_id"
+    now = with_forecast(last.withColumn("price_now", F.col("price")), "forecast_units")
+    more = F.col("price") * F.lit(price_change)
+    changed = now.withColumns({"price": F.col("price") + more, "price_gap": F.col("price_gap") + more})
+    return with_forecast(changed, "forecast_units_up").select(
+        "product_id", "date", F.col("price_now").alias("price"), "forecast_units", "forecast_units_up"
     )
