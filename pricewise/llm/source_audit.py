@@ -82,6 +82,7 @@ def split_chunks(chunks: DataFrame) -> DataFrame:
     """The rows of ``chunks``, sorted by chunk, with each of its terms instead of the chunk.
 
     Each distinct chunk is split once, or once per Arrow batch where its rows span several.
+    Uses of a term that differ in nothing but their number are added up within a batch.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,10 +90,9 @@ def split_chunks(chunks: DataFrame) -> DataFrame:
             chunk = batch["chunk"].dictionary_encode()
             terms = pa.array([_terms(c) for c in chunk.dictionary.to_pylist()], pa.list_(pa.string())).take(chunk.indices)
             rows = batch.take(pc.list_parent_indices(terms))
-            yield pa.RecordBatch.from_arrays(
-                [rows["lang"], terms.flatten(), *(rows[c] for c in ("source", "n", "doc"))],
-                names=["lang", "term", "source", "n", "doc"],
-            )
+            uses = pa.table({"lang": rows["lang"], "term": terms.flatten(), **{c: rows[c] for c in ("source", "n", "doc")}})
+            summed = uses.group_by(["lang", "term", "source", "doc"], use_threads=False).aggregate([("n", "sum")])
+            yield from summed.rename_columns({"n_sum": "n"}).select(uses.column_names).to_batches()
 
     return chunks.mapInArrow(split, "lang string, term string, source string, n long, doc long")
 
@@ -111,13 +111,15 @@ def count_terms(chunks: DataFrame, min_docs: int) -> DataFrame:
     in_language = F.sum("docs").over(Window.partitionBy("chunk", "lang"))
     spread = chunks.repartition("chunk").withColumn("in_language", in_language)
     known = spread.withColumn("doc", F.when(F.col("in_language") < min_docs, F.col("doc")).otherwise(MANY))
-    uses = split_chunks(known).groupBy("lang", "term", "source", "doc").agg(F.sum("n").alias("n"))
-    # Both sides of the join need the same columns of ``uses``, which is so computed once.
-    spread_of_terms = uses.groupBy("lang", "term").agg(
-        F.sum(F.when(F.col("doc") == MANY, min_docs).otherwise(1)).alias("docs"), F.sum("n").alias("total")
-    )
-    kept = spread_of_terms.where(F.col("docs") >= min_docs)
-    return uses.join(kept, ["lang", "term"]).groupBy("lang", "term", "source", "total").agg(F.sum("n").alias("n"))
+    # All steps that follow work within a term, so one shuffle serves them.
+    uses = split_chunks(known).repartition("lang", "term").groupBy("lang", "term", "source", "doc").agg(F.sum("n").alias("n"))
+    of_term = Window.partitionBy("term", "lang")
+    counted = uses.withColumns({
+        "docs": F.sum(F.when(F.col("doc") == MANY, min_docs).otherwise(1)).over(of_term),
+        "total": F.sum("n").over(of_term),
+    })
+    kept = counted.where(F.col("docs") >= min_docs)
+    return kept.groupBy("lang", "term", "source", "total").agg(F.sum("n").alias("n"))
 
 
 def shares(counts: np.ndarray, totals: np.ndarray, terms: int) -> np.ndarray:

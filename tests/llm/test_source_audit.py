@@ -7,7 +7,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import groupby
 
-from pricewise.llm.source_audit import audit_sources
+from pricewise.llm.source_audit import audit_sources, count_chunks, count_terms
 
 SCHEMA = "doc_id long, text string, lang string, source string, chunk string, row long, term string, n long"
 
@@ -70,3 +70,12 @@ def test_documents_with_rare_spellings_of_one_term_count_once(spark):
 
 def test_empty_table(spark):
     assert audited(spark, []) == []
+
+
+def test_terms_are_counted_in_one_shuffle_after_the_chunks(spark):
+    rows = [(1, "en", "s", "a b a"), (2, "en", "t", "b c")]
+    docs = spark.createDataFrame(rows, "row long, lang string, source string, text string")
+    counted = count_terms(count_chunks(docs, 2), 2)
+    assert [tuple(r) for r in counted.orderBy("source").collect()] == [("en", "b", "s", 2, 1), ("en", "b", "t", 2, 1)]
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
