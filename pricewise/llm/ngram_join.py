@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pricewise.llm.components import connected_components
 from pricewise.llm.hashing import SubstringHasher, mixed
 from pricewise.llm.text import ASCII_LOWER
-from pricewise.sources.checkpoints import checkpoint_root
+from pricewise.sources.checkpoints import checkpoint_root, shuffles_released
 
 BROADCAST_ROWS = 1_000_000
 SKETCH_BITS = 512
@@ -181,6 +181,11 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     are still apart are compared if their sizes and sketches allow a link, so none is lost.
     """
     checkpoint_root(docs.sparkSession)
+    with shuffles_released(docs.sparkSession):
+        return _linked_groups(docs, size, percent)
+
+
+def _linked_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     rows = _rows(docs, size).checkpoint()
     by_key = _blocks(docs, size, percent).selectExpr(
         "key", "row", "count(*) OVER (PARTITION BY key) AS members",
