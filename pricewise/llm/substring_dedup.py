@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pricewise.llm.hashing import SubstringHasher
 from pricewise.llm.text import keeps_columns
-from pricewise.sources.checkpoints import checkpoint_root
+from pricewise.sources.checkpoints import checkpoint_root, shuffles_released
 
 ANCHOR = 48
 MERGE_BYTES = 4_000_000
@@ -59,31 +59,48 @@ def regions_of(data: bytes, length: int) -> tuple[np.ndarray, ...]:
 def repeated_passages(regions: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     """(region, start) of every passage that occurs twice or more in ``regions``.
 
-    Merges the regions' Burrows-Wheeler orders without sorting suffixes. The interleave
-    begins as plain concatenation. Each round moves every entry one byte to the left and
-    deals the entries stably into buckets by that byte, which orders them by one byte
-    more; entries that agree so far form a block. A block of one entry has no equal and
-    leaves. The blocks left after ``length`` rounds are the repeated passages.
+    Merges the Burrows-Wheeler orders of the regions, read backwards, without sorting
+    suffixes. The interleave begins as plain concatenation, one block. Each round moves
+    every entry up to eight bytes to the left. Blocks whose entries agree on these bytes
+    stay as they are; the others are put in order by them and split. A block of one entry
+    has no equal and leaves. The blocks left when ``length`` bytes are read are the
+    repeated passages.
     """
     sizes = np.array([len(r) for r in regions])
     offsets = np.cumsum(sizes) - sizes
     counts = sizes - length + 1
-    data = np.frombuffer(b"".join(regions), np.uint8)
+    data = np.frombuffer(b"".join(regions) + bytes(7), np.uint8)
+    words = np.zeros(len(data) - 7, np.uint64)
+    for i in range(8):
+        words |= data[i:len(words) + i].astype(np.uint64) << np.uint64(8 * i)
     at = np.repeat(offsets - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()) + length
     block = np.zeros(len(at), np.int64)
-    for _ in range(length):
-        at = at - 1
-        byte = data[at]
-        order = np.argsort(byte, kind="stable")
-        at, byte, block = at[order], byte[order], block[order]
+    for read in range(0, length, 8):
+        step = min(8, length - read)
+        at = at - step
+        symbol = words[at] << np.uint64(64 - 8 * step)
+        uneven = np.zeros(block[-1] + 1 if len(block) else 0, bool)
+        uneven[block[1:][(symbol[1:] != symbol[:-1]) & (block[1:] == block[:-1])]] = True
+        mixed = np.flatnonzero(uneven[block])
+        order = mixed[np.lexsort((symbol[mixed], block[mixed]))]
+        at[mixed], symbol[mixed] = at[order], symbol[order]
         new = np.ones(len(at) + 1, bool)
-        new[1:-1] = (byte[1:] != byte[:-1]) | (block[1:] != block[:-1])
+        new[1:-1] = (symbol[1:] != symbol[:-1]) | (block[1:] != block[:-1])
         shared = ~(new[:-1] & new[1:])
         at, block = at[shared], np.cumsum(new[:-1])[shared]
     region = np.searchsorted(offsets, at, side="right") - 1
     return region, at - offsets[region]
 
 
+def joined_starts(region: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(region, first, last) of the stretches of neighbouring ``start`` values in each region."""
+    order = np.lexsort((start, region))
+    region, start = region[order], start[order]
+    new = np.ones(len(start) + 1, bool)
+    new[1:-1] = (region[1:] != region[:-1]) | (start[1:] != start[:-1] + 1)
+    return region[new[:-1]], start[new[:-1]], start[new[1:]]
+
+
 def _runs(docs: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -107,7 +124,7 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _merged(strings: DataFrame, length: int) -> DataFrame:
-    """(doc, first, last) of repeated passages among ``strings`` (anchor, doc, first, bytes).
+    """(doc, first, last) of runs of repeated passages among ``strings`` (anchor, doc, first, bytes).
 
     Regions of one anchor stand together in a partition and are merged in batches that
     never part an anchor.
@@ -115,9 +132,9 @@ def _merged(strings: DataFrame, length: int) -> DataFrame:
 
     def settle(rows: list[pd.DataFrame]) -> pd.DataFrame:
         batch = pd.concat(rows, ignore_index=True)
-        region, start = repeated_passages(batch["bytes"].tolist(), length)
-        first = batch["first"].to_numpy()[region] + start
-        return pd.DataFrame({"doc": batch["doc"].to_numpy()[region], "first": first, "last": first})
+        region, first, last = joined_starts(*repeated_passages(batch["bytes"].tolist(), length))
+        offset = batch["first"].to_numpy()[region]
+        return pd.DataFrame({"doc": batch["doc"].to_numpy()[region], "first": offset + first, "last": offset + last})
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
@@ -164,6 +181,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     Columns of these names are replaced, others pass through.
     """
     checkpoint_root(docs.sparkSession)
+    with shuffles_released(docs.sparkSession):
+        return _without_repeats(docs, length)
+
+
+def _without_repeats(docs: DataFrame, length: int) -> DataFrame:
     keyed = docs.withColumn("doc", F.xxhash64("doc_id", "text"))
     runs = _runs(keyed, length).checkpoint()
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.max("folded").alias("folds"))
