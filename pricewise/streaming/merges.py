@@ -17,7 +17,7 @@ from pricewise.operators.sales import epoch_day
 from pricewise.plans.workspace import Workspace
 from pricewise.sources.schemas import INPUT_SCHEMAS
 from pricewise.sources.tables import read_inputs
-from pricewise.streaming.incremental import merge_batch, sales_tables
+from pricewise.streaming.incremental import merge_batches, sales_tables
 from pricewise.streaming.state import TableSet
 from pricewise.streaming.streams import _run, stream_source
 
@@ -76,9 +76,12 @@ def with_sale_ids(daily: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def recorded_cuts(versions: DataFrame, unit: str = "year") -> list:
-    """Starts of the calendar ``unit`` intervals of ``recorded_at`` present in ``versions``."""
-    starts = versions.select(F.date_trunc(unit, "recorded_at").alias("s")).distinct().orderBy("s").collect()
-    return [r["s"] for r in starts if r["s"] is not None]
+    """Calendar ``unit`` intervals of ``recorded_at`` present in ``versions``: ``start`` and ``last`` time recorded."""
+    return (
+        versions.where("recorded_at IS NOT NULL")
+        .groupBy(F.date_trunc(unit, "recorded_at").cast("string").alias("start"))
+        .agg(F.max("recorded_at").alias("last")).orderBy("last").collect()
+    )
 
 
 def sales_history_merge(spark: SparkSession, root: str, unit: str = "year") -> DataFrame:
@@ -86,11 +89,11 @@ def sales_history_merge(spark: SparkSession, root: str, unit: str = "year") -> D
 
     Each run merges the order versions recorded after the last merged
     ``recorded_at`` (kept in the commit note), cut into calendar ``unit``
-    batches; a batch brings the lines of its orders. The first batch of a run
-    also brings lines that arrived for orders merged earlier. Every batch
+    batches; a batch counts the lines of its orders. The first batch of a run
+    also counts lines that arrived for orders merged earlier. Every batch
     changes only the days it touches, and ``sale_id`` is fixed once a key
     exists, so reruns and restarts neither lose nor double count anything.
-    A run without news writes nothing.
+    A run without news commits nothing.
     """
     i = read_inputs(spark, root)
     ws = Workspace(spark, root, ["order_lines", "purchase_orders"])
@@ -101,22 +104,15 @@ def sales_history_merge(spark: SparkSession, root: str, unit: str = "year") -> D
     merged_until = tables.note()
     pending = versions if not merged_until else versions.filter(F.col("recorded_at") > F.lit(merged_until).cast("timestamp_ntz"))
     cuts = recorded_cuts(pending, unit)
-    batch_id = tables.committed_batch()
-    if not cuts and merged_until:
-        cuts = [None]  # no new order versions, but lines of known orders may have arrived
-    for k, start in enumerate(cuts):
-        end = cuts[k + 1] if k + 1 < len(cuts) else None
-        in_batch = F.col("recorded_at") >= F.lit(start) if start is not None else F.lit(False)
-        if end is not None:
-            in_batch = in_batch & (F.col("recorded_at") < F.lit(end))
-        batch_versions = pending.filter(in_batch)
-        batch_lines = i.order_lines.join(batch_versions.select("order_id").distinct(), "order_id", "left_semi")
-        if k == 0 and merged_until:
-            earlier = i.order_lines.join(tables.read("versions"), "order_id", "left_semi")
-            stored = tables.read("lines").select("order_id", "order_item_id")
-            batch_lines = batch_lines.unionByName(earlier.join(stored, ["order_id", "order_item_id"], "left_anti"))
-        last = batch_versions.agg(F.max("recorded_at")).first()[0]
-        note = last.isoformat(sep=" ") if last else merged_until
-        if merge_batch(tables, batch_id + 1, batch_lines, batch_versions, note, new_product_seq):
-            batch_id += 1
+    if cuts or merged_until:  # without new versions, lines of known orders may have arrived
+        starts = F.array(*[F.lit(c["start"]) for c in cuts]).cast("array<string>")
+        batch = (F.array_position(starts, F.date_trunc(unit, "recorded_at").cast("string")) - 1).cast("int")
+        merge_batches(
+            tables,
+            tables.committed_batch() + 1,
+            i.order_lines,
+            pending.where("recorded_at IS NOT NULL").withColumn("batch", batch),
+            [c["last"].isoformat(sep=" ") for c in cuts] or [merged_until],
+            new_product_seq,
+        )
     return with_sale_ids(tables.read("daily_sales"), tables.read("product_ids"))
